@@ -15,7 +15,7 @@ KEY = ["aircraft_id", "day"]
 
 def training_matrix(util: DataFrame, files: DataFrame, events: DataFrame,
                     drop_last_reading: bool = True, one_row_per_key: bool = False,
-                    horizon_days: int = HORIZON_DAYS) -> DataFrame:
+                    horizon_days: int = HORIZON_DAYS, sensor_means: DataFrame | None = None) -> DataFrame:
     """Per aircraft-day KPIs, mean sensor reading and maintenance label.
 
     Features are every KPI-complete utilization row joined on the exact key
@@ -23,10 +23,13 @@ def training_matrix(util: DataFrame, files: DataFrame, events: DataFrame,
     default reading rule (each file's header, last reading and final empty
     piece dropped); ``False`` keeps every non-blank line. By default a row
     covered by several interruptions is repeated once per interruption;
-    ``one_row_per_key=True`` labels it once instead.
+    ``one_row_per_key=True`` labels it once instead. ``sensor_means`` may
+    pass aircraft-day means computed already (from the same files and rule).
     """
     rule = sensors.DEFAULT_RULE if drop_last_reading else sensors.ALL_LINES_RULE
-    feats = features.daily_features(util, files, rule)
+    if sensor_means is None:
+        sensor_means = sensors.daily_sensor_mean(files, rule)
+    feats = features.join_features(utilization.keyed_kpis(util), sensor_means)
     return labels.attach_labels(feats, events, one_row_per_key, horizon_days).select(*MATRIX_COLUMNS)
 
 

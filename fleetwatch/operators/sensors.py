@@ -164,8 +164,13 @@ def sensor_file_quarantine(files: DataFrame) -> DataFrame:
     ``bad_value``; ``bad_line`` is the position of the first unreadable piece
     for ``bad_value`` and null otherwise.
     """
+    return quarantine_of_parsed(parse_files(files, DEFAULT_RULE))
+
+
+def quarantine_of_parsed(parsed: DataFrame) -> DataFrame:
+    """Quarantine rows from already parsed files (see :func:`parse_files`)."""
     return (
-        parse_files(files, DEFAULT_RULE)
+        parsed
         .where(F.col("reason").isNotNull())
         .select(
             "path",
@@ -195,9 +200,13 @@ def daily_sensor_mean(files: DataFrame, rule: str = DEFAULT_RULE) -> DataFrame:
     them map-side first. Readings dated on another day still count for the
     day in the file name.
     """
+    return daily_mean_of_good(good_files(files, rule))
+
+
+def daily_mean_of_good(good: DataFrame) -> DataFrame:
+    """Aircraft-day means from already parsed good files (see :func:`parse_files`)."""
     return (
-        good_files(files, rule)
-        .groupBy("aircraft_id", "day")
+        good.groupBy("aircraft_id", "day")
         .agg(
             F.sum("total").alias("total"),
             F.sum("n").alias("n_readings"),

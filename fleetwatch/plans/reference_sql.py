@@ -107,23 +107,32 @@ def with_ctes(*ctes: str) -> str:
     return "WITH " + ",".join(c.strip("\n") for c in ctes) + "\n"
 
 
-def matrix_sql(all_lines: bool = False, one_row_per_key: bool = False) -> str:
-    """The labelled matrix: features joined to the horizon marks."""
-    feats = """
+FEATS_CTE = """
 feats AS (
   SELECT k.aircraft_id, k.day, k.FH, k.FC, k.DM, s.SensorAVG
   FROM kpis k JOIN sf_daily s ON k.aircraft_id = s.aircraft_id AND k.day = s.day
 )"""
+
+
+def matrix_ctes(all_lines: bool = False, one_row_per_key: bool = False) -> str:
+    """``WITH`` clause ending in ``tm``, the labelled matrix (features joined to horizon marks)."""
     if one_row_per_key:
         body = """
-SELECT f.aircraft_id, f.day, f.FH, f.FC, f.DM, f.SensorAVG,
-       CASE WHEN m.n_marks IS NOT NULL THEN 'Maintenance' ELSE 'NoMaintenance' END AS Label
-FROM feats f LEFT JOIN mark_counts m ON f.aircraft_id = m.aircraft_id AND f.day = m.day
-"""
+tm AS (
+  SELECT f.aircraft_id, f.day, f.FH, f.FC, f.DM, f.SensorAVG,
+         CASE WHEN m.n_marks IS NOT NULL THEN 'Maintenance' ELSE 'NoMaintenance' END AS Label
+  FROM feats f LEFT JOIN mark_counts m ON f.aircraft_id = m.aircraft_id AND f.day = m.day
+)"""
     else:
         body = """
-SELECT f.aircraft_id, f.day, f.FH, f.FC, f.DM, f.SensorAVG,
-       CASE WHEN m.aircraft_id IS NOT NULL THEN 'Maintenance' ELSE 'NoMaintenance' END AS Label
-FROM feats f LEFT JOIN marks m ON f.aircraft_id = m.aircraft_id AND f.day = m.day
-"""
-    return with_ctes(kept_readings_cte(all_lines), QUALIFYING_CTE, KPIS_CTE, feats) + body
+tm AS (
+  SELECT f.aircraft_id, f.day, f.FH, f.FC, f.DM, f.SensorAVG,
+         CASE WHEN m.aircraft_id IS NOT NULL THEN 'Maintenance' ELSE 'NoMaintenance' END AS Label
+  FROM feats f LEFT JOIN marks m ON f.aircraft_id = m.aircraft_id AND f.day = m.day
+)"""
+    return with_ctes(kept_readings_cte(all_lines), QUALIFYING_CTE, KPIS_CTE, FEATS_CTE, body)
+
+
+def matrix_sql(all_lines: bool = False, one_row_per_key: bool = False) -> str:
+    """The labelled matrix with its keys."""
+    return matrix_ctes(all_lines, one_row_per_key) + "SELECT * FROM tm\n"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Interruptions that make a day's label positive: the monitored subsystem
@@ -43,6 +45,11 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
+    if not configured and spark.sparkContext.master.startswith("local"):
+        # A local session runs on one machine, so a folder of its own is shared
+        # by all its tasks; clusters must name theirs.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fleetwatch-"))
+        configured = spark.sparkContext.getCheckpointDir()
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at a folder that all "
