@@ -16,6 +16,28 @@ NUMBER_PATTERN = r"(?i)^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infi
 READING_TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
 
 
+# The third ';' field of a reading line, as a number padded by white space.
+_WS_CLASS = r"[ \t\r\n\f\x0B]*"
+_NUMBER_BODY = r"[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[iI][nN][fF](?:[iI][nN][iI][tT][yY])?|[nN][aA][nN])"
+THIRD_FIELD_NUMBER = "^[^;]*;[^;]*;" + _WS_CLASS + "(" + _NUMBER_BODY + ")" + _WS_CLASS + "(?:;|$)"
+FIRST_FIELD_TS = "^" + _WS_CLASS + r"([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3})" + _WS_CLASS + "(?:;|$)"
+
+
+def third_field_number(line: Column) -> Column:
+    """The line's third ``;`` field read as a number, null when missing or unreadable.
+
+    One anchored regular expression locates the field, checks that it is a
+    plain decimal number (white space around it ignored) and captures it, so
+    each reading costs a single pass over its text.
+    """
+    return F.nullif(F.regexp_extract(line, THIRD_FIELD_NUMBER, 1), F.lit("")).try_cast("double")
+
+
+def first_field_ts(line: Column) -> Column:
+    """The line's first ``;`` field as a ``yyyy-MM-dd HH:mm:ss.SSS`` timestamp, else null."""
+    return F.nullif(F.regexp_extract(line, FIRST_FIELD_TS, 1), F.lit("")).try_cast("timestamp_ntz")
+
+
 def strip_ws(col: Column) -> Column:
     """Remove white space (including CR) from both ends."""
     return F.btrim(col, F.lit(WHITESPACE))

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatch.functions.days import month_start, parse_ddmmyy
-from fleetwatch.functions.text import strip_ws, to_number, to_reading_ts
+from fleetwatch.functions.text import first_field_ts, strip_ws, third_field_number
 
 DEFAULT_RULE = "default"
 ALL_LINES_RULE = "all_lines"
@@ -96,6 +96,22 @@ def _kept_pieces(content: Column, rule: str) -> Column:
     raise ValueError(f"unknown reading rule {rule!r}")
 
 
+def spread_files(files: DataFrame) -> DataFrame:
+    """Spread file rows over all cores when the scan yields fewer partitions than that.
+
+    Parsing is CPU-bound per file. A large landing area is read in far more
+    splits than there are cores, and nothing moves; a small table stored as
+    one Parquet row group would otherwise be parsed by a single task, so its
+    rows are first dealt round-robin to ``defaultParallelism`` partitions.
+    """
+    if files.isStreaming:
+        return files
+    target = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < target:
+        return files.repartition(target)
+    return files
+
+
 def parse_files(files: DataFrame, rule: str = DEFAULT_RULE, with_ts: bool = False) -> DataFrame:
     """One row per file with its keys, kept readings and readability.
 
@@ -106,13 +122,12 @@ def parse_files(files: DataFrame, rule: str = DEFAULT_RULE, with_ts: bool = Fals
     shuffle, and the file text is dropped as soon as it is split.
     """
     def reading(s: Column) -> Column:
-        fields = F.split(s["piece"], ";")
-        parts = [s["line_no"].alias("line_no"), to_number(F.get(fields, 2)).alias("value")]
+        parts = [s["line_no"].alias("line_no"), third_field_number(s["piece"]).alias("value")]
         if with_ts:
-            parts.append(to_reading_ts(F.get(fields, 0)).alias("ts"))
+            parts.append(first_field_ts(s["piece"]).alias("ts"))
         return F.struct(*parts)
 
-    keyed = with_file_keys(files)
+    keyed = with_file_keys(spread_files(files))
     parsed = keyed.select(
         "path",
         "arrived_at",
@@ -120,13 +135,17 @@ def parse_files(files: DataFrame, rule: str = DEFAULT_RULE, with_ts: bool = Fals
         "day",
         F.transform(_kept_pieces(F.col("content"), rule), reading).alias("readings"),
     )
+    # The summary is produced by a generator over the parsed column: filters on
+    # it stay above the generator, so the per-reading parsing below runs once
+    # per file instead of once more for every filter that mentions it.
     bad_line = F.get(F.filter("readings", lambda r: r["value"].isNull()), 0)["line_no"]
-    summarised = parsed.select(
-        "*",
+    summary = F.struct(
+        F.col("readings").alias("readings"),
         F.size("readings").alias("n"),
         F.aggregate("readings", F.lit(0.0), lambda acc, r: acc + r["value"]).alias("total"),
         bad_line.alias("bad_line"),
     )
+    summarised = parsed.select("path", "arrived_at", "aircraft_id", "day", F.inline(F.array(summary)))
     reason = (
         F.when(F.col("day").isNull(), F.lit(BAD_DAY))
         .when(F.col("n") == 0, F.lit(NO_READINGS))
