@@ -1,0 +1 @@
+"""Structured Streaming versions of the jobs (see :mod:`fleetwatch.streaming.jobs`)."""
