@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,32 +11,28 @@ from pyspark.sql import functions as F
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read every file below ``folder`` (subfolders included) as ``path, content, arrived_at``.
 
-    Each file becomes one row holding its whole text, so a reading's position
-    in its file is known without a row index. ``path`` is the file's location
-    relative to ``folder``; ``arrived_at`` is the file's modification time on
-    storage, the moment it landed.
+    Each file becomes one row holding its whole text (UTF-8), so a reading's
+    position in its file is known without a row index; empty files are rows
+    too. ``path`` is the file's location relative to ``folder``;
+    ``arrived_at`` is the file's modification time on storage, the moment it
+    landed, as wall-clock time of the session time zone.
     """
     root = folder.rstrip("/")
     files = (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(root, wholetext=True)
-        .select(
-            F.col("value").alias("content"),
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_modification_time").alias("modified"),
-        )
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(root)
+        .select("path", "modificationTime", "content")
     )
-    # _metadata.file_path is a URI; keep what follows the landing root.
-    rel = F.regexp_extract("file_path", r"^.*?" + _root_marker(root) + r"/(.*)$", 1)
+    # the binaryFile path is a URI; keep what follows the landing root
+    rel = F.regexp_extract("path", r"^.*?" + _root_marker(root) + r"/(.*)$", 1)
     return files.select(
         F.url_decode(rel).alias("path"),
-        "content",
-        F.col("modified").cast("timestamp_ntz").alias("arrived_at"),
+        F.decode("content", "UTF-8").alias("content"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
     )
 
 
 def _root_marker(root: str) -> str:
     """Regex matching the landing root inside a file URI."""
-    import re
-
-    return re.escape(root.split("://", 1)[-1].lstrip("/"))
+    return re.escape(root.split("://", 1)[-1].lstrip("/").removeprefix("file:").lstrip("/"))
