@@ -27,9 +27,13 @@ EVENT_COLUMNS = (
 
 
 def qualifies(subsystem: str = MONITORED_SUBSYSTEM, kinds: tuple[str, ...] = UNSCHEDULED_KINDS) -> F.Column:
-    """Exact-text test for a qualifying interruption (null-safe: nulls never qualify)."""
-    cond = (F.col("subsystem") == subsystem) & F.col("kind").isin(*kinds) & F.col("starttime").isNotNull()
-    return F.coalesce(cond, F.lit(False))
+    """Exact-text filter for a qualifying interruption.
+
+    Meant for ``where``: a null subsystem or kind makes the condition null,
+    which drops the row, and the plain comparisons reach the Parquet scan as
+    pushed filters (row groups without the monitored subsystem are skipped).
+    """
+    return (F.col("subsystem") == subsystem) & F.col("kind").isin(*kinds) & F.col("starttime").isNotNull()
 
 
 def load_interruptions(events: DataFrame) -> tuple[DataFrame, DataFrame]:

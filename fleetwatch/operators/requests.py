@@ -57,17 +57,19 @@ def key_availability(util: DataFrame, files: DataFrame) -> DataFrame:
     so the result has exactly one row per key seen on either side.
     ``has_utilization`` and ``has_sensor`` tell which side is present.
     """
-    kpis = utilization.keyed_kpis(util)
-    one_util = kpis.groupBy("aircraft_id", "day").agg(F.min(F.struct("FH", "FC", "DM")).alias("u"))
+    # any one KPI row per key: de-duplication keeps whole rows and runs as a
+    # hash aggregation with map-side partial de-duplication
+    kpis = utilization.keyed_kpis(util).select("aircraft_id", "day", "FH", "FC", "DM")
+    one_util = kpis.dropDuplicates(["aircraft_id", "day"]).withColumn("_u", F.lit(True))
     sensor = sensors.daily_sensor_mean(files).select("aircraft_id", "day", "SensorAVG")
     return one_util.join(sensor, ["aircraft_id", "day"], "full_outer").select(
         "aircraft_id",
         "day",
-        F.col("u.FH").alias("FH"),
-        F.col("u.FC").alias("FC"),
-        F.col("u.DM").alias("DM"),
+        "FH",
+        "FC",
+        "DM",
         "SensorAVG",
-        F.col("u").isNotNull().alias("has_utilization"),
+        F.col("_u").isNotNull().alias("has_utilization"),
         F.col("SensorAVG").isNotNull().alias("has_sensor"),
     )
 

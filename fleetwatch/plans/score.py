@@ -63,6 +63,11 @@ def score_one_request(spark: SparkSession, tables_dir: str, aircraft: str | None
     else:
         typed = spark.createDataFrame([(0, aircraft, day_text)], "request_id long, aircraft string, day_text string")
     util, files = read_utilization(spark, tables_dir), read_sensor_files(spark, tables_dir)
+    if aircraft is not None and day_text is not None:
+        # one literal key: the utilization filter reaches the scan, and only files
+        # whose path carries the typed texts are parsed
+        util = util.where(F.col("aircraftid") == aircraft)
+        files = files.where(F.col("path").contains(day_text) & F.col("path").contains(aircraft))
     status_row = req.with_status(typed, req.key_availability(util, files)).select("status").first()
     if status_row is not None and status_row.status == req.OK:
         fitted = model.load_model(f"{latest_training_run(spark, tables_dir)}/model")

@@ -144,3 +144,19 @@ def test_day_labels_count_marks(spark):
                 (1, "XY-ABC", "2020-01-10 09:00:00", "3453", "Delay"))
     row = labels.day_labels(u, ev).first()
     assert (row.n_marks, row.Label) == (2, "Maintenance")
+
+
+def test_score_one_request_with_typed_texts(spark):
+    from fleetwatch.plans import score
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.01")
+    row = spark.read.parquet(f"{folder}/scoring_requests.parquet").orderBy("request_id").first()
+    typed = score.score_one_request(spark, folder, row.aircraft, row.day_text).collect()
+    default = score.score_one_request(spark, folder).collect()
+    assert len(typed) == len(default) == 1
+    assert typed[0] == default[0]
+    missing = score.score_one_request(spark, folder, "ZZ-ZZZ", "010116").collect()
+    assert [(r.status, r.predicted_label) for r in missing] == [("missing_utilization", None)]
+    bad = score.score_one_request(spark, folder, "ZZ-ZZZ", "310216").collect()
+    assert [(r.day, r.status) for r in bad] == [(None, "invalid_request")]
