@@ -84,9 +84,8 @@ def load_sensor_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _kept_pieces(content: Column, rule: str) -> Column:
-    """Array of ``struct(line_no, piece)`` for the pieces a rule keeps."""
-    pieces = F.split(content, "\n")
+def _kept_pieces(pieces: Column, rule: str) -> Column:
+    """Array of ``struct(line_no, piece)`` for the LF pieces a rule keeps."""
     indexed = F.transform(pieces, lambda p, i: F.struct(i.alias("line_no"), p.alias("piece")))
     if rule == DEFAULT_RULE:
         # Python's lines[1:-2]: positions 1 .. size - 3.
@@ -127,13 +126,16 @@ def parse_files(files: DataFrame, rule: str = DEFAULT_RULE, with_ts: bool = Fals
             parts.append(first_field_ts(s["piece"]).alias("ts"))
         return F.struct(*parts)
 
-    keyed = with_file_keys(spread_files(files))
+    # the text is split once, in its own projection, and dropped right after
+    keyed = with_file_keys(spread_files(files)).select(
+        "path", "arrived_at", "aircraft_id", "day", F.split("content", "\n").alias("pieces")
+    )
     parsed = keyed.select(
         "path",
         "arrived_at",
         "aircraft_id",
         "day",
-        F.transform(_kept_pieces(F.col("content"), rule), reading).alias("readings"),
+        F.transform(_kept_pieces(F.col("pieces"), rule), reading).alias("readings"),
     )
     # The summary is produced by a generator over the parsed column: filters on
     # it stay above the generator, so the per-reading parsing below runs once

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from fleetwatch.plans import interruptions, matrix, requests, sensors, train, utilization
+from fleetwatch.plans import interruptions, matrix, requests, sensors, train, trends, utilization
 from tests.conftest import as_multiset, data_dir, duck
 
 CASES = [
@@ -50,6 +50,8 @@ CASES = [
     (train.assemble_features, train.ASSEMBLE_FEATURES_SQL),
     (train.index_label, train.INDEX_LABEL_SQL),
     (train.split_by_key_hash, train.SPLIT_BY_KEY_HASH_SQL),
+    (trends.sensor_trend_7d, trends.SENSOR_TREND_7D_SQL),
+    (trends.interruption_rate, trends.INTERRUPTION_RATE_SQL),
 ]
 
 
