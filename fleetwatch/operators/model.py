@@ -50,31 +50,46 @@ def index_label(matrix: DataFrame) -> DataFrame:
     return fit_label_indexer(matrix).transform(matrix).select("aircraft_id", "day", "Label", LABEL_INDEX)
 
 
-def random_draw(df: DataFrame, seed: int = SPLIT_SEED) -> F.Column:
-    """A seeded uniform number in [0, 1) for each row of ``df``'s model columns.
-
-    The draw hashes the seed, the row's (narrowed) features and label, and the
-    row's position among identical rows. It therefore does not depend on
-    partitioning or row order: the keyed matrix and its CSV export, or a
-    partition recomputed after an executor loss, draw the same numbers, while
-    copies of one row still draw independently.
+def with_random_draw(df: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
+    """Add ``_draw``, a seeded uniform number in [0, 1) for each row of a matrix.
+
+    The draw hashes the seed, the row's narrowed features and label, and the
+    row's position 1..n among the n rows with those model values. It does not
+    depend on partitioning or row order, so the keyed matrix and its CSV
+    export draw the same numbers for each group of equal model values, and a
+    recomputed partition draws what it drew before; copies of a row still
+    draw independently.
+
+    Copies are never gathered in one task: identical rows are counted with a
+    map-side partial aggregation, each distinct row takes the next block of
+    positions within its group, and the copies are generated again from the
+    counts and spread over the shuffle partitions by their positions.
     """
-    cols = [F.col("FH").cast("float"), F.col("FC").cast("int"), F.col("DM").cast("int"),
-            F.col("SensorAVG").cast("float"), F.col("Label")]
-    occurrence = F.row_number().over(Window.partitionBy(*cols).orderBy(F.lit(1)))
-    h = F.xxhash64(F.lit(seed), *cols, occurrence)
-    return F.shiftrightunsigned(h, 11).cast("double") / float(1 << 53)
+    cols = df.columns
+    model_values = [F.col("FH").cast("float"), F.col("FC").cast("int"), F.col("DM").cast("int"),
+                    F.col("SensorAVG").cast("float"), F.col("Label")]
+    names = [f"_m{i}" for i in range(len(model_values))]
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    counted = counted.select("*", *(v.alias(n) for v, n in zip(model_values, names)))
+    before = Window.partitionBy(*names).orderBy(*cols).rowsBetween(Window.unboundedPreceding, -1)
+    ranged = counted.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    positions = F.explode(F.sequence(F.col("_off") + 1, F.col("_off") + F.col("_n"))).alias("_occ")
+    rows = ranged.select(*cols, *names, positions).repartition(*names, "_occ")
+    h = F.xxhash64(F.lit(seed), *(F.col(n) for n in names), F.col("_occ"))
+    drawn = rows.withColumn("_draw", F.shiftrightunsigned(h, 11).cast("double") / float(1 << 53))
+    return drawn.drop(*names, "_occ")
 
 
 def split_random(matrix: DataFrame, weights=SPLIT_WEIGHTS, seed: int = SPLIT_SEED) -> DataFrame:
     """Add ``part`` (train/test): an unstratified seeded random split.
 
-    Rows whose draw (see :func:`random_draw`) falls below the first weight's
+    Rows whose draw (see :func:`with_random_draw`) falls below the first weight's
     share train. Assignment ignores the label, and copies of one aircraft-day
     are assigned independently.
     """
     share = weights[0] / sum(weights)
-    return matrix.withColumn("part", F.when(random_draw(matrix, seed) < share, F.lit("train")).otherwise(F.lit("test")))
+    drawn = with_random_draw(matrix, seed)
+    return drawn.withColumn("part", F.when(F.col("_draw") < share, F.lit("train")).otherwise(F.lit("test"))).drop("_draw")
 
 
 def hash_bucket(seed: int = SPLIT_SEED) -> F.Column:

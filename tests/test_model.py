@@ -97,3 +97,19 @@ def test_training_run_metrics_agree_with_holdout(spark):
     assert measured[("accuracy", None)] == pytest.approx((tn + tp) / (tn + fp + fn + tp))
     assert measured[("recall", "NoMaintenance")] == pytest.approx(tn / (tn + fp))
     assert train.holdout_predictions(spark, folder).count() == tn + fp + fn + tp
+
+
+def test_random_draw_keeps_every_copy_and_ignores_partitioning(spark):
+    rows = [("a", 1.5, 2, 3, 4.5, "Maintenance")] * 60 + [("b", 1.5, 2, 3, 4.5, "Maintenance")] * 5 + \
+        [("c", 2.5, 1, 0, 9.0, "NoMaintenance")] * 3
+    schema = "aircraft_id string, FH double, FC int, DM int, SensorAVG double, Label string"
+    df = spark.createDataFrame(rows, schema)
+    one = model.with_random_draw(df.coalesce(1)).collect()
+    seven = model.with_random_draw(df.repartition(7)).collect()
+    assert len(one) == len(seven) == len(rows)
+    # equal model values draw the same multiset whichever keys carry them
+    draws = lambda rs: sorted(round(r._draw, 12) for r in rs)
+    assert draws(one) == draws(seven)
+    assert len({r._draw for r in one if r.FC == 2}) == 65
+    csv_like = model.with_random_draw(df.drop("aircraft_id")).collect()
+    assert draws(csv_like) == draws(one)
