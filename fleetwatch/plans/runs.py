@@ -30,7 +30,8 @@ def new_run(spark: SparkSession, runs_dir: str) -> str:
 
 
 def mark_step(spark: SparkSession, run: str, step: str) -> None:
-    spark.createDataFrame([(step,)], "step string").coalesce(1).write.mode("overwrite").text(f"{run}/steps/{step}")
+    marker = spark.range(1).select(F.lit(step).alias("step"))
+    marker.write.mode("overwrite").text(f"{run}/steps/{step}")
 
 
 def completed_steps(spark: SparkSession, run: str) -> set[str]:
