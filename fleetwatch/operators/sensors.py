@@ -156,9 +156,26 @@ def parse_files(files: DataFrame, rule: str = DEFAULT_RULE, with_ts: bool = Fals
     return summarised.withColumn("reason", reason)
 
 
-def good_files(files: DataFrame, rule: str = DEFAULT_RULE, with_ts: bool = False) -> DataFrame:
-    """Files that contribute readings under ``rule``."""
-    return parse_files(files, rule, with_ts).where(F.col("reason").isNull())
+def good_files(files: DataFrame, rule: str = DEFAULT_RULE, with_ts: bool = False,
+               on_invalid: str = "drop") -> DataFrame:
+    """Files that contribute readings under ``rule``.
+
+    An impossible day or an unreadable reading sets the file aside
+    (``on_invalid="drop"``, see :func:`sensor_file_quarantine`) or fails the
+    job (``on_invalid="error"``). Files without kept readings contribute
+    nothing either way.
+    """
+    parsed = parse_files(files, rule, with_ts)
+    if on_invalid == "error":
+        broken = F.col("reason").isin(BAD_DAY, BAD_VALUE)
+        parsed = parsed.withColumn(
+            "reason",
+            F.when(broken, F.raise_error(F.concat(F.lit("unreadable sensor file ("), F.col("reason"),
+                                                  F.lit("): "), F.col("path")))).otherwise(F.col("reason")),
+        )
+    elif on_invalid != "drop":
+        raise ValueError(f"on_invalid must be 'drop' or 'error', not {on_invalid!r}")
+    return parsed.where(F.col("reason").isNull())
 
 
 def sensor_readings(files: DataFrame, rule: str = DEFAULT_RULE, with_ts: bool = False) -> DataFrame:

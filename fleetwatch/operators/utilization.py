@@ -28,12 +28,24 @@ def _all_kpis_present() -> F.Column:
     return F.col("flighthours").isNotNull() & F.col("flightcycles").isNotNull() & F.col("delayedminutes").isNotNull()
 
 
-def keyed_kpis(util: DataFrame) -> DataFrame:
+def keyed_kpis(util: DataFrame, on_invalid: str = "drop") -> DataFrame:
     """Rows with all three KPIs present as ``aircraft_id, day, FH, FC, DM, loaded_at``.
 
     FC and DM are integers; a fractional source value is truncated toward
-    zero. Repeats and corrections are kept as they are.
+    zero. Repeats and corrections are kept as they are. A row with a missing
+    KPI is left out (``on_invalid="drop"``, see :func:`utilization_quarantine`)
+    or fails the job (``on_invalid="error"``).
     """
+    if on_invalid == "error":
+        util = util.withColumn(
+            "flighthours",
+            F.when(_all_kpis_present(), F.col("flighthours")).otherwise(
+                F.raise_error(F.concat(F.lit("utilization row with a null KPI: "), F.col("aircraftid"),
+                                       F.lit(" "), F.col("timeid").cast("string")))
+            ),
+        )
+    elif on_invalid != "drop":
+        raise ValueError(f"on_invalid must be 'drop' or 'error', not {on_invalid!r}")
     return util.where(_all_kpis_present()).select(
         F.col("aircraftid").alias("aircraft_id"),
         F.col("timeid").alias("day"),

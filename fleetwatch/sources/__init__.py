@@ -1,4 +1,10 @@
-"""Readers and writers for the raw sources and the exported matrix."""
+"""Readers and writers for the raw sources and the exported matrix.
+
+``tables`` reads the Parquet source tables with declared schemas and names
+per-table-set work folders; ``landing`` reads raw files from a landing
+folder; ``jdbc`` reads warehouse tables in parallel slices; ``matrix_csv``
+writes and reads the CSV export of the training matrix.
+"""
 
 from fleetwatch.sources.tables import (
     read_interruptions,

@@ -160,3 +160,40 @@ def test_score_one_request_with_typed_texts(spark):
     assert [(r.status, r.predicted_label) for r in missing] == [("missing_utilization", None)]
     bad = score.score_one_request(spark, folder, "ZZ-ZZZ", "310216").collect()
     assert [(r.day, r.status) for r in bad] == [(None, "invalid_request")]
+
+
+def test_invalid_rows_can_fail_the_job(spark):
+    from fleetwatch.operators import sensors
+
+    u = util(spark, ("XY-ABC", "2020-01-08", None, 2, 10))
+    with pytest.raises(Exception, match="null KPI"):
+        utilization.keyed_kpis(u, on_invalid="error").collect()
+    assert utilization.keyed_kpis(u).count() == 0
+    f = files(spark, sensor_file("080120-AAA-BBB-0001-XY-ABC.csv", [1, "x", 3, 4]))
+    with pytest.raises(Exception, match="bad_value"):
+        sensors.good_files(f, on_invalid="error").collect()
+    assert sensors.good_files(f).count() == 0
+
+
+def test_streamed_scores_see_only_data_that_had_arrived(spark):
+    from fleetwatch.operators import model, sensors
+    from fleetwatch.streaming.jobs import score_as_of
+    from tests.builders import T0
+
+    day = dt.timedelta(days=1)
+    u = util(spark, ("XY-ABC", "2020-01-08", 2.5, 2, 10, T0 + 2 * day))
+    f = spark.createDataFrame(
+        [("landing/sensors/080120-AAA-BBB-0001-XY-ABC.csv", sensor_file("x", [10, 20, 99])[1], T0 + 4 * day)],
+        "path string, content string, arrived_at timestamp_ntz",
+    )
+    training = spark.createDataFrame([(2.5, 2, 10, 15.0, "Maintenance"), (1.0, 1, 1, 5.0, "NoMaintenance")],
+                                     "FH double, FC int, DM int, SensorAVG double, Label string")
+    indexer = model.fit_label_indexer(training)
+    fitted = model.fit_tree(indexer.transform(training), indexer)
+    asked = spark.createDataFrame(
+        [(1, "XY-ABC", "080120", T0 + day), (2, "XY-ABC", "080120", T0 + 3 * day), (3, "XY-ABC", "080120", T0 + 5 * day)],
+        "request_id long, aircraft string, day_text string, requested_at timestamp_ntz",
+    )
+    sums = sensors.good_files(f).select("aircraft_id", "day", "arrived_at", "total", "n")
+    got = {r.request_id: (r.status, r.predicted_label) for r in score_as_of(fitted, asked, utilization.keyed_kpis(u), sums).collect()}
+    assert got == {1: ("missing_utilization", None), 2: ("missing_sensor", None), 3: ("ok", "Maintenance")}
