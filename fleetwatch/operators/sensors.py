@@ -371,3 +371,46 @@ def approx_aircraft_days_per_month(files: DataFrame, rsd: float = 0.01) -> DataF
             F.col("files").cast("long").alias("files"),
         )
     )
+
+
+def sensor_gaps(files: DataFrame, threshold_seconds: float = 300.0) -> DataFrame:
+    """Per aircraft-day: how often consecutive kept readings lie further apart than a threshold.
+
+    Readings are normally five minutes apart; a longer gap inside a file
+    means lost data that lowers the trust in that day's mean. Gaps are taken
+    between consecutive kept readings of each good file (default rule) whose
+    timestamps both read; ``pairs`` counts those, ``long_gaps`` the pairs
+    more than ``threshold_seconds`` apart, ``max_gap_s`` the longest gap.
+    The gaps are computed inside each file's row; only the per-day totals
+    group.
+    """
+    def gap(a: Column, b: Column) -> Column:
+        return F.timestamp_diff("MICROSECOND", a, b) / F.lit(1_000_000.0)
+
+    per_file = good_files(files, DEFAULT_RULE, with_ts=True).select(
+        "aircraft_id",
+        "day",
+        F.transform("readings", lambda r: r["ts"]).alias("ts"),
+    )
+    n = F.size("ts")
+    gaps = F.filter(
+        F.zip_with(
+            F.slice("ts", 1, F.greatest(n - 1, F.lit(0))),
+            F.slice("ts", 2, F.greatest(n - 1, F.lit(0))),
+            gap,
+        ),
+        lambda g: g.isNotNull(),
+    )
+    summarised = per_file.select("aircraft_id", "day", gaps.alias("gaps")).select(
+        "aircraft_id",
+        "day",
+        F.size("gaps").alias("pairs"),
+        F.size(F.filter("gaps", lambda g: g > threshold_seconds)).alias("long"),
+        F.array_max("gaps").alias("max_gap"),
+    )
+    return summarised.groupBy("aircraft_id", "day").agg(
+        F.count(F.lit(1)).cast("int").alias("files"),
+        F.sum("pairs").cast("long").alias("pairs"),
+        F.sum("long").cast("long").alias("long_gaps"),
+        F.max("max_gap").alias("max_gap_s"),
+    )

@@ -147,3 +147,32 @@ def approx_fleet_reading_quantiles(spark: SparkSession, tables_dir: str) -> Data
 
 def approx_aircraft_days_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sensors.approx_aircraft_days_per_month(read_sensor_files(spark, tables_dir))
+
+
+def sensor_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sensors.sensor_gaps(read_sensor_files(spark, tables_dir))
+
+
+SENSOR_GAPS_SQL = with_ctes(kept_readings_cte()) + """,
+r AS (
+  SELECT path, line_no, aircraft_id, day,
+         try_strptime(trim(split_part(piece, ';', 1)), '%Y-%m-%d %H:%M:%S.%g') AS ts
+  FROM sf_readings
+),
+g AS (
+  SELECT path, aircraft_id, day,
+         epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY path ORDER BY line_no)) AS gap_us,
+         row_number() OVER (PARTITION BY path ORDER BY line_no) AS pos
+  FROM r
+),
+f AS (
+  SELECT path, aircraft_id, day,
+         count(*) FILTER (WHERE pos > 1 AND gap_us IS NOT NULL) AS pairs,
+         count(*) FILTER (WHERE pos > 1 AND gap_us / 1e6 > 300) AS long_gaps,
+         max(CASE WHEN pos > 1 THEN gap_us / 1e6 END) AS max_gap_s
+  FROM g GROUP BY path, aircraft_id, day
+)
+SELECT aircraft_id, day, CAST(count(*) AS INT) AS files, CAST(sum(pairs) AS BIGINT) AS pairs,
+       CAST(sum(long_gaps) AS BIGINT) AS long_gaps, max(max_gap_s) AS max_gap_s
+FROM f GROUP BY aircraft_id, day
+"""

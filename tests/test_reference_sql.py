@@ -52,6 +52,7 @@ CASES = [
     (train.split_by_key_hash, train.SPLIT_BY_KEY_HASH_SQL),
     (trends.sensor_trend_7d, trends.SENSOR_TREND_7D_SQL),
     (trends.interruption_rate, trends.INTERRUPTION_RATE_SQL),
+    (sensors.sensor_gaps, sensors.SENSOR_GAPS_SQL),
 ]
 
 

@@ -131,3 +131,19 @@ def test_approx_quantiles_are_within_one_percent_of_rank(spark):
     for q, v in ((0.25, row.q25), (0.5, row.q50), (0.75, row.q75)):
         rank = sum(1 for x in values if x <= v)
         assert abs(rank - q * n) <= 0.01 * n
+
+
+def test_gaps_between_consecutive_readings(spark):
+    text = "\n".join([
+        "date;series;value",
+        "2020-01-02 10:00:00.000;eventData;1",
+        "2020-01-02 10:05:00.000;eventData;2",
+        "2020-01-02 10:20:00.500;eventData;3",
+        "bad-time;eventData;4",
+        "2020-01-02 10:30:00.000;eventData;5",
+        "2020-01-02 10:35:00.000;eventData;6",
+    ]) + "\n"
+    df = files(spark, ("landing/sensors/" + NAME, text, None))
+    row = sensors.sensor_gaps(df).first()
+    # kept readings: lines 1-5; the unreadable timestamp breaks two pairs
+    assert (row.files, row.pairs, row.long_gaps, row.max_gap_s) == (1, 2, 1, 900.5)
