@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwatch.operators import interruptions
-from fleetwatch.plans.reference_sql import QUALIFYING_CTE, WS, with_ctes
+from fleetwatch.plans.sql_fragments import QUALIFYING_CTE, WS, with_ctes
 from fleetwatch.sources import read_interruptions, work_path
 
 

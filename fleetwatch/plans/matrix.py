@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch.operators import features, labels, matrix, sensors, utilization
-from fleetwatch.plans.reference_sql import (
+from fleetwatch.plans.sql_fragments import (
     KPIS_CTE,
     QUALIFYING_CTE,
     kept_readings_cte,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwatch.operators import requests as req
-from fleetwatch.plans.reference_sql import KPIS_CTE, SENSOR_FILES_CTE, kept_readings_cte, parse_ddmmyy_sql, with_ctes
+from fleetwatch.plans.sql_fragments import KPIS_CTE, SENSOR_FILES_CTE, kept_readings_cte, parse_ddmmyy_sql, with_ctes
 from fleetwatch.sources import read_requests, read_sensor_files, read_utilization
 
 REQUEST_DAY_SQL = parse_ddmmyy_sql("day_text")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwatch.operators import sensors
-from fleetwatch.plans.reference_sql import SENSOR_FILES_CTE, kept_readings_cte, with_ctes
+from fleetwatch.plans.sql_fragments import SENSOR_FILES_CTE, kept_readings_cte, with_ctes
 from fleetwatch.sources import landing, read_sensor_files
 
 

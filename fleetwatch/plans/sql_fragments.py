@@ -1,9 +1,9 @@
-"""Shared DuckDB SQL fragments for the reference queries of the plans.
+"""Shared DuckDB SQL fragments for the jobs' ``*_SQL`` constants.
 
-The reference queries state in plain SQL what each job returns, over views
-named after the source tables. Tests run them in DuckDB and compare the
-results with the Spark jobs. They restate the rules independently: numbers
-are read with DuckDB's own ``TRY_CAST`` and days with ``strptime``.
+Each constant states in plain SQL what its job returns, over views named
+after the source tables. Tests run them in DuckDB and compare the results
+with the Spark jobs. They restate the rules independently: numbers are read
+with DuckDB's own ``TRY_CAST`` and days with ``strptime``.
 """
 
 WS = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"

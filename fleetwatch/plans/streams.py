@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch.operators import model, sensors, utilization
-from fleetwatch.plans.reference_sql import kept_readings_cte, with_ctes
+from fleetwatch.plans.sql_fragments import kept_readings_cte, with_ctes
 from fleetwatch.plans.train import latest_training_run
 from fleetwatch.sources import read_sensor_files, read_utilization, work_path
 from fleetwatch.streaming import jobs

@@ -17,7 +17,7 @@ from fleetwatch.operators import metrics, model
 from fleetwatch.operators.features import narrow_features
 from fleetwatch.plans import runs
 from fleetwatch.plans.matrix import _sources, prepare_matrix
-from fleetwatch.plans.reference_sql import matrix_ctes
+from fleetwatch.plans.sql_fragments import matrix_ctes
 from fleetwatch.sources import work_path
 from fleetwatch.sources.matrix_csv import read_matrix_csv_as_double
 

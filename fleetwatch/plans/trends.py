@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwatch.operators import trends
-from fleetwatch.plans.reference_sql import kept_readings_cte, with_ctes
+from fleetwatch.plans.sql_fragments import kept_readings_cte, with_ctes
 from fleetwatch.sources import read_interruptions, read_sensor_files, read_utilization
 
 

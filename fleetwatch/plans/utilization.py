@@ -11,7 +11,7 @@ from pyspark.sql.utils import AnalysisException
 
 from fleetwatch import schemas
 from fleetwatch.operators import utilization
-from fleetwatch.plans.reference_sql import KPIS_CTE, with_ctes
+from fleetwatch.plans.sql_fragments import KPIS_CTE, with_ctes
 from fleetwatch.sources import read_utilization, work_path
 
 
