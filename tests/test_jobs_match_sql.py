@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what the SQL states, on clean and dirty tables."""
+"""Every job with a `*_SQL` constant returns exactly what the SQL states, on clean and dirty tables."""
 
 from __future__ import annotations
 
@@ -58,7 +58,7 @@ CASES = [
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, tables, job, sql):
+def test_job_matches_its_sql(spark, tables, job, sql):
     folder = data_dir(tables)
     got = job(spark, folder)
     want = duck(folder).sql(sql)
