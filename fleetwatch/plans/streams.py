@@ -85,16 +85,14 @@ WHERE subsystem = '3453' AND kind IN ('Delay', 'Safety', 'AircraftOnGround') AND
 
 
 def stream_training_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the three sources into compact stores, then refresh the matrix from them."""
+    """Stream the three sources into compact stores, then merge the changed aircraft-days into the matrix."""
     base = _base(spark, tables_dir, "training_matrix")
-    queries = [
-        jobs.start_kpi_log(jobs.table_stream(spark, tables_dir, "aircraft_utilization"),
-                           f"{base}/kpis", f"{base}/checkpoints/kpis"),
-        jobs.start_daily_sensor_mean(jobs.table_stream(spark, tables_dir, "sensor_files"),
-                                     f"{base}/sensor", f"{base}/checkpoints/sensor"),
-        jobs.start_mark_log(jobs.table_stream(spark, tables_dir, "operation_interruption"),
-                            f"{base}/marks", f"{base}/checkpoints/marks"),
-    ]
+    queries = jobs.start_matrix_sources(
+        jobs.table_stream(spark, tables_dir, "aircraft_utilization"),
+        jobs.table_stream(spark, tables_dir, "sensor_files"),
+        jobs.table_stream(spark, tables_dir, "operation_interruption"),
+        base,
+    )
     for q in queries:
         q.awaitTermination()
     return jobs.refresh_matrix(spark, base)

@@ -158,66 +158,113 @@ def start_utilization_upsert(util: DataFrame, store_dir: str, checkpoint: str,
     return _start(writer, checkpoint, trigger)
 
 
-KPIS_SCHEMA = "aircraft_id string, day date, FH double, FC int, DM int, loaded_at timestamp_ntz"
+KPIS_SCHEMA = "aircraft_id string, day date, FH double, FC int, DM int, loaded_at timestamp_ntz, batch_id long"
+MARKS_SCHEMA = "aircraft_id string, day date, offset int, batch_id long"
+CHANGES_SCHEMA = "aircraft_id string, day date, source string, batch_id long"
+KEY = ["aircraft_id", "day"]
 
 
-def start_kpi_log(util: DataFrame, out_dir: str, checkpoint: str, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
-    """Append every KPI-complete utilization row (repeats included) to a Parquet log."""
-    writer = utilization.keyed_kpis(util).writeStream.format("parquet").outputMode("append").option("path", out_dir)
-    return _start(writer, checkpoint, trigger)
+def _log_changes(keys: DataFrame, store_dir: str, source: str, batch_id: int) -> None:
+    """Record the aircraft-days a micro-batch touched, for the next matrix refresh."""
+    keys.select(*KEY).distinct().write.mode("overwrite").parquet(
+        f"{store_dir}/changes/source={source}/batch_id={batch_id}"
+    )
 
 
-# --- interruptions -------------------------------------------------------------------
+def write_kpi_batch(batch: DataFrame, batch_id: int, store_dir: str) -> None:
+    """Append the batch's KPI-complete utilization rows (repeats included) and log their keys."""
+    rows = utilization.keyed_kpis(batch)
+    rows.write.mode("overwrite").parquet(f"{store_dir}/kpis/batch_id={batch_id}")
+    _log_changes(spark_read(batch, f"{store_dir}/kpis/batch_id={batch_id}"), store_dir, "kpis", batch_id)
 
 
-def start_qualifying_interruptions(events: DataFrame, out_dir: str, checkpoint: str,
-                                   trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
-    """Qualifying interruptions, each id once however late its copies arrive.
+def write_sensor_batch(batch: DataFrame, batch_id: int, store_dir: str) -> None:
+    """Append the batch's aircraft-day sensor sums and log their keys."""
+    write_sensor_partials(batch, batch_id, f"{store_dir}/sensor")
+    _log_changes(spark_read(batch, f"{store_dir}/sensor/partials/batch_id={batch_id}"), store_dir, "sensor", batch_id)
 
-    ``dropDuplicates`` on the id keeps one state entry per qualifying id in
-    the checkpoint; the Parquet file sink commits each batch exactly once.
-    """
-    rows = (
-        events.where(interruptions.qualifies())
-        .dropDuplicates(["interruption_id"])
-        .select(
-            "interruption_id",
-            F.col("aircraftregistration").alias("aircraft_id"),
-            F.to_date("starttime").alias("event_day"),
-            "reported_at",
-        )
-    )
-    writer = rows.writeStream.format("parquet").outputMode("append").option("path", out_dir)
-    return _start(writer, checkpoint, trigger)
 
+def write_mark_batch(batch: DataFrame, batch_id: int, store_dir: str) -> None:
+    """Append the aircraft-days the batch's qualifying interruptions mark and log them."""
+    interruptions.horizon_marks(batch).write.mode("overwrite").parquet(f"{store_dir}/marks/batch_id={batch_id}")
+    _log_changes(spark_read(batch, f"{store_dir}/marks/batch_id={batch_id}"), store_dir, "marks", batch_id)
 
-def start_mark_log(events: DataFrame, out_dir: str, checkpoint: str, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
-    """Append the aircraft-days each qualifying interruption marks to a Parquet log."""
-    writer = interruptions.horizon_marks(events).writeStream.format("parquet").outputMode("append").option("path", out_dir)
-    return _start(writer, checkpoint, trigger)
 
+def spark_read(batch: DataFrame, path: str) -> DataFrame:
+    return batch.sparkSession.read.parquet(path)
 
-# --- training matrix -----------------------------------------------------------------
 
+def start_matrix_sources(util: DataFrame, files: DataFrame, events: DataFrame, store_dir: str,
+                         trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
+    """Stream the three sources into the matrix stores, each with its own checkpoint."""
+    return [
+        _start(util.writeStream.foreachBatch(lambda df, i: write_kpi_batch(df, i, store_dir)),
+               f"{store_dir}/checkpoints/kpis", trigger),
+        _start(files.writeStream.foreachBatch(lambda df, i: write_sensor_batch(df, i, store_dir)),
+               f"{store_dir}/checkpoints/sensor", trigger),
+        _start(events.writeStream.foreachBatch(lambda df, i: write_mark_batch(df, i, store_dir)),
+               f"{store_dir}/checkpoints/marks", trigger),
+    ]
 
-def refresh_matrix(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Rebuild the one-row-per-feature-row matrix from the streamed stores and write it.
 
-    The stores are compact -- KPI rows, per-batch sensor sums, mark days --
-    so the refresh never touches raw sensor text. The matrix table is
-    replaced as a whole, which makes reruns idempotent.
-    """
-    kpis = spark.read.schema(KPIS_SCHEMA).parquet(f"{store_dir}/kpis")
-    means = daily_sensor_table(spark, f"{store_dir}/sensor")
-    marks = spark.read.schema("aircraft_id string, day date, offset int").parquet(f"{store_dir}/marks")
+def _matrix_rows(spark: SparkSession, store_dir: str, keys: DataFrame) -> DataFrame:
+    """Matrix rows (one per KPI row with a sensor mean) of the given aircraft-days, from the stores."""
+    kpis = read_batches(spark, f"{store_dir}/kpis", KPIS_SCHEMA)
+    marks = read_batches(spark, f"{store_dir}/marks", MARKS_SCHEMA)
+    if kpis is None:
+        kpis = spark.createDataFrame([], KPIS_SCHEMA)
+    if marks is None:
+        marks = spark.createDataFrame([], MARKS_SCHEMA)
+    kpis = kpis.join(keys, KEY, "left_semi")
+    means = daily_sensor_table(spark, f"{store_dir}/sensor").join(keys, KEY, "left_semi")
+    counted = marks.join(keys, KEY, "left_semi").groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_marks"))
     feats = features.join_features(kpis, means)
-    counted = marks.groupBy("aircraft_id", "day").agg(F.count(F.lit(1)).alias("n_marks"))
-    labelled = feats.join(counted, ["aircraft_id", "day"], "left").withColumn(
-        "Label", labels.label_of(F.coalesce(F.col("n_marks"), F.lit(0)))
+    return feats.join(counted, KEY, "left").select(
+        *KEY, "FH", "FC", "DM", "SensorAVG", labels.label_of(F.coalesce(F.col("n_marks"), F.lit(0))).alias("Label"),
     )
+
+
+def refresh_matrix(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Merge the rows of every aircraft-day changed since the last refresh into the matrix table.
+
+    The matrix table is partitioned by month. Changed keys come from the
+    change log entries not yet applied; their rows are recomputed from the
+    compact stores (KPI rows, sensor sums, mark days -- never the raw sensor
+    text), combined with the untouched rows of the same months, checkpointed
+    (the write replaces the partitions they were read from) and written with
+    dynamic partition overwrite, so only the affected months are rewritten.
+    A refresh that stops before recording its entries is simply redone.
+    """
+    from fleetwatch.functions.days import month_start
+    from fleetwatch.settings import shared_dir
+
     out = f"{store_dir}/matrix"
-    labelled.select("aircraft_id", "day", "FH", "FC", "DM", "SensorAVG", "Label").write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    changes = read_batches(spark, f"{store_dir}/changes", CHANGES_SCHEMA)
+    applied = read_batches(spark, f"{store_dir}/applied", "source string, batch_id long")
+    if changes is not None:
+        pending = changes if applied is None else changes.join(applied, ["source", "batch_id"], "left_anti")
+        pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            keys = pending.select(*KEY).distinct()
+            months = keys.select(month_start("day").alias("month")).distinct()
+            fresh = _matrix_rows(spark, store_dir, keys).withColumn("month", month_start("day"))
+            try:
+                old = spark.read.parquet(out).join(months, "month", "left_semi").join(keys, KEY, "left_anti")
+                merged = old.select(*fresh.columns).unionByName(fresh)
+            except AnalysisException:
+                merged = fresh
+            shared_dir(spark)  # the checkpoint below needs the shared folder
+            merged = merged.checkpoint()
+            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("month").parquet(out))
+            pending.select("source", "batch_id").distinct().write.mode("append").parquet(f"{store_dir}/applied")
+        finally:
+            pending.unpersist()
+    try:
+        return spark.read.parquet(out).drop("month")
+    except AnalysisException:
+        return spark.createDataFrame([], "aircraft_id string, day date, FH double, FC int, DM int, "
+                                         "SensorAVG double, Label string")
 
 
 # --- request scoring -----------------------------------------------------------------

@@ -75,3 +75,34 @@ def test_score_stream_statuses(spark):
         if r.predicted_label is not None:
             assert r.predicted_label in {"Maintenance", "NoMaintenance"}
 
+
+
+def test_matrix_merges_late_arrivals_wave_by_wave(spark):
+    src = data_dir("odd")
+    landing = tempfile.mkdtemp(prefix="fleetwatch-landing-")
+    store = tempfile.mkdtemp(prefix="fleetwatch-matrix-")
+    try:
+        order = {"aircraft_utilization": "loaded_at", "sensor_files": "arrived_at",
+                 "operation_interruption": "reported_at"}
+        tables = {name: pq.read_table(f"{src}/{name}.parquet").sort_by(col) for name, col in order.items()}
+        for name in order:
+            os.makedirs(f"{landing}/{name}.parquet")
+        for wave in (0, 1):
+            for name, table in tables.items():
+                half = table.num_rows // 2
+                part = table.slice(0, half) if wave == 0 else table.slice(half)
+                pq.write_table(part, f"{landing}/{name}.parquet/wave-{wave}.parquet")
+            queries = jobs.start_matrix_sources(
+                jobs.table_stream(spark, landing, "aircraft_utilization"),
+                jobs.table_stream(spark, landing, "sensor_files"),
+                jobs.table_stream(spark, landing, "operation_interruption"),
+                store,
+            )
+            for q in queries:
+                q.awaitTermination()
+            got = jobs.refresh_matrix(spark, store).collect()
+        want = duck(src).sql(matrix.TRAINING_MATRIX_ONE_ROW_PER_KEY_SQL).fetchall()
+        assert as_multiset(got) == as_multiset(want)
+    finally:
+        shutil.rmtree(landing)
+        shutil.rmtree(store)
