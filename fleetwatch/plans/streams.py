@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fleetwatch.operators import model, sensors, utilization
 from fleetwatch.plans.sql_fragments import kept_readings_cte, with_ctes
 from fleetwatch.plans.train import latest_training_run
+from fleetwatch.plans.utilization import current_table
 from fleetwatch.sources import read_sensor_files, read_utilization, work_path
 from fleetwatch.streaming import jobs
 
@@ -65,7 +66,7 @@ def stream_utilization_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
     base = _base(spark, tables_dir, "utilization_upsert")
     util = jobs.table_stream(spark, tables_dir, "aircraft_utilization")
     jobs.start_utilization_upsert(util, f"{base}/store", f"{base}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{base}/store/current")
+    return current_table(spark, f"{base}/store")
 
 
 def stream_qualifying_interruptions(spark: SparkSession, tables_dir: str) -> DataFrame:

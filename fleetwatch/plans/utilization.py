@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from fleetwatch import schemas
+from fleetwatch.functions.days import month_start
 from fleetwatch.operators import utilization
 from fleetwatch.plans.sql_fragments import KPIS_CTE, with_ctes
 from fleetwatch.sources import read_utilization, work_path
@@ -44,30 +45,48 @@ WHERE flighthours IS NULL OR flightcycles IS NULL OR delayedminutes IS NULL
 def merge_utilization(spark: SparkSession, incoming: DataFrame, store_dir: str) -> DataFrame:
     """Merge utilization rows into the persistent store at ``store_dir``; return the current table.
 
-    The store keeps every distinct row ever seen, appended in batches under
-    ``store_dir/rows``; only rows not already stored are appended (a null-safe
-    anti-join on all columns), so merging the same load twice, or re-running
-    after a stop, adds nothing. The current table -- one row per aircraft-day,
-    the winning version and the number of distinct versions -- is derived
-    from the store and written to ``store_dir/current``.
+    The store keeps every distinct row ever seen under ``store_dir/rows``,
+    appended in batches and partitioned by month of ``timeid``. Only rows not
+    already stored are appended (a null-safe anti-join on all columns against
+    the stored rows of the same months), so merging the same load twice, or
+    re-running after a stop, adds nothing. The current table -- one row per
+    aircraft-day with its winning version and number of distinct versions --
+    lives in ``store_dir/current``, partitioned the same way; a merge
+    re-derives only the months its rows fall in and replaces just those
+    partitions. The result never depends on arrival order or batching.
     """
     rows_dir = f"{store_dir}/rows"
     cols = list(utilization.SOURCE_COLUMNS)
-    new = incoming.select(*cols).dropDuplicates()
-    stored = _read_store(spark, rows_dir)
-    if stored is not None:
-        cond = [new[c].eqNullSafe(stored[c]) for c in cols]
-        new = new.join(stored, cond, "left_anti")
-    batch = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-    new.write.mode("overwrite").parquet(f"{rows_dir}/batch={batch}")
-    current = utilization.current_utilization(_read_store(spark, rows_dir))
-    current.write.mode("overwrite").parquet(f"{store_dir}/current")
-    return spark.read.parquet(f"{store_dir}/current")
+    new = incoming.select(*cols).dropDuplicates().withColumn("month", month_start("timeid"))
+    new = new.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        months = new.select("month").distinct()
+        stored = _read_store(spark, rows_dir)
+        if stored is not None:
+            same_months = stored.join(months, "month", "left_semi")
+            cond = [new[c].eqNullSafe(same_months[c]) for c in cols]
+            fresh = new.join(same_months, cond, "left_anti")
+        else:
+            fresh = new
+        batch = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+        fresh.write.mode("overwrite").partitionBy("month").parquet(f"{rows_dir}/batch={batch}")
+        affected = _read_store(spark, rows_dir).join(months, "month", "left_semi")
+        current = utilization.current_utilization(affected).withColumn("month", month_start("timeid"))
+        (current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("month").parquet(f"{store_dir}/current"))
+    finally:
+        new.unpersist()
+    return current_table(spark, store_dir)
+
+
+def current_table(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The current utilization table kept by :func:`merge_utilization`."""
+    return spark.read.parquet(f"{store_dir}/current").drop("month")
 
 
 def _read_store(spark: SparkSession, rows_dir: str) -> DataFrame | None:
     try:
-        return spark.read.schema(schemas.UTILIZATION).parquet(rows_dir).select(*utilization.SOURCE_COLUMNS)
+        return spark.read.parquet(rows_dir).select(*utilization.SOURCE_COLUMNS, "month")
     except AnalysisException:
         return None
 

@@ -158,6 +158,33 @@ def start_utilization_upsert(util: DataFrame, store_dir: str, checkpoint: str,
     return _start(writer, checkpoint, trigger)
 
 
+# --- interruptions -------------------------------------------------------------------
+
+
+def start_qualifying_interruptions(events: DataFrame, out_dir: str, checkpoint: str,
+                                   trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+    """Qualifying interruptions, each id once however late its copies arrive.
+
+    ``dropDuplicates`` on the id keeps one state entry per qualifying id in
+    the checkpoint; the Parquet file sink commits each batch exactly once.
+    """
+    rows = (
+        events.where(interruptions.qualifies())
+        .dropDuplicates(["interruption_id"])
+        .select(
+            "interruption_id",
+            F.col("aircraftregistration").alias("aircraft_id"),
+            F.to_date("starttime").alias("event_day"),
+            "reported_at",
+        )
+    )
+    writer = rows.writeStream.format("parquet").outputMode("append").option("path", out_dir)
+    return _start(writer, checkpoint, trigger)
+
+
+
+# --- training matrix -----------------------------------------------------------------
+
 KPIS_SCHEMA = "aircraft_id string, day date, FH double, FC int, DM int, loaded_at timestamp_ntz, batch_id long"
 MARKS_SCHEMA = "aircraft_id string, day date, offset int, batch_id long"
 CHANGES_SCHEMA = "aircraft_id string, day date, source string, batch_id long"
