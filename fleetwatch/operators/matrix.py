@@ -15,7 +15,8 @@ KEY = ["aircraft_id", "day"]
 
 def training_matrix(util: DataFrame, files: DataFrame, events: DataFrame,
                     drop_last_reading: bool = True, one_row_per_key: bool = False,
-                    horizon_days: int = HORIZON_DAYS, sensor_means: DataFrame | None = None) -> DataFrame:
+                    horizon_days: int = HORIZON_DAYS, sensor_means: DataFrame | None = None,
+                    on_invalid: str = "drop") -> DataFrame:
     """Per aircraft-day KPIs, mean sensor reading and maintenance label.
 
     Features are every KPI-complete utilization row joined on the exact key
@@ -25,11 +26,13 @@ def training_matrix(util: DataFrame, files: DataFrame, events: DataFrame,
     covered by several interruptions is repeated once per interruption;
     ``one_row_per_key=True`` labels it once instead. ``sensor_means`` may
     pass aircraft-day means computed already (from the same files and rule).
+    Utilization rows with a missing KPI and unreadable sensor files are set
+    aside (``on_invalid="drop"``) or fail the job (``on_invalid="error"``).
     """
     rule = sensors.DEFAULT_RULE if drop_last_reading else sensors.ALL_LINES_RULE
     if sensor_means is None:
-        sensor_means = sensors.daily_sensor_mean(files, rule)
-    feats = features.join_features(utilization.keyed_kpis(util), sensor_means)
+        sensor_means = sensors.daily_sensor_mean(files, rule, on_invalid)
+    feats = features.join_features(utilization.keyed_kpis(util, on_invalid), sensor_means)
     return labels.attach_labels(feats, events, one_row_per_key, horizon_days).select(*MATRIX_COLUMNS)
 
 

@@ -229,7 +229,7 @@ def file_sensor_mean(files: DataFrame, rule: str = DEFAULT_RULE) -> DataFrame:
     )
 
 
-def daily_sensor_mean(files: DataFrame, rule: str = DEFAULT_RULE) -> DataFrame:
+def daily_sensor_mean(files: DataFrame, rule: str = DEFAULT_RULE, on_invalid: str = "drop") -> DataFrame:
     """Mean reading of each aircraft-day over all its good files.
 
     Files weigh by their reading counts: ``SensorAVG`` is the sum of all kept
@@ -238,7 +238,7 @@ def daily_sensor_mean(files: DataFrame, rule: str = DEFAULT_RULE) -> DataFrame:
     them map-side first. Readings dated on another day still count for the
     day in the file name.
     """
-    return daily_mean_of_good(good_files(files, rule))
+    return daily_mean_of_good(good_files(files, rule, on_invalid=on_invalid))
 
 
 def daily_mean_of_good(good: DataFrame) -> DataFrame:

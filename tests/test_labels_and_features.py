@@ -197,3 +197,14 @@ def test_streamed_scores_see_only_data_that_had_arrived(spark):
     sums = sensors.good_files(f).select("aircraft_id", "day", "arrived_at", "total", "n")
     got = {r.request_id: (r.status, r.predicted_label) for r in score_as_of(fitted, asked, utilization.keyed_kpis(u), sums).collect()}
     assert got == {1: ("missing_utilization", None), 2: ("missing_sensor", None), 3: ("ok", "Maintenance")}
+
+
+def test_strict_matrix_fails_on_bad_input(spark):
+    u = util(spark, ("XY-ABC", "2020-01-08", 2.5, 2, 10))
+    good = files(spark, sensor_file("080120-AAA-BBB-0001-XY-ABC.csv", [10, 20, 99]))
+    bad = files(spark, sensor_file("080120-AAA-BBB-0001-XY-ABC.csv", [10, "-", 20, 99]))
+    ev = events(spark, (1, "XY-ABC", "2020-01-10 09:00:00", "3453", "Delay"))
+    assert matrix.training_matrix(u, good, ev, on_invalid="error").count() == 1
+    with pytest.raises(Exception, match="bad_value"):
+        matrix.training_matrix(u, bad, ev, on_invalid="error").collect()
+    assert matrix.training_matrix(u, bad, ev).count() == 0
