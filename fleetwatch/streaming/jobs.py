@@ -251,47 +251,65 @@ def _matrix_rows(spark: SparkSession, store_dir: str, keys: DataFrame) -> DataFr
     )
 
 
-def refresh_matrix(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Merge the rows of every aircraft-day changed since the last refresh into the matrix table.
-
-    The matrix table is partitioned by month. Changed keys come from the
-    change log entries not yet applied; their rows are recomputed from the
-    compact stores (KPI rows, sensor sums, mark days -- never the raw sensor
-    text), combined with the untouched rows of the same months, checkpointed
-    (the write replaces the partitions they were read from) and written with
-    dynamic partition overwrite, so only the affected months are rewritten.
-    A refresh that stops before recording its entries is simply redone.
+MATRIX_SCHEMA = "aircraft_id string, day date, FH double, FC int, DM int, SensorAVG double, Label string"
+
+
+def merge_matrix_keys(spark: SparkSession, store_dir: str, keys: DataFrame) -> None:
+    """Recompute the matrix rows of ``keys`` from the stores and merge them into the matrix table.
+
+    The matrix table is partitioned by month. The rows of the changed
+    aircraft-days are recomputed from the compact stores (KPI rows, sensor
+    sums, mark days -- never the raw sensor text), combined with the
+    untouched rows of the same months, checkpointed (the write replaces the
+    partitions they were read from) and written with dynamic partition
+    overwrite, so only the affected months are rewritten. Merging the same
+    keys again writes the same rows.
     """
     from fleetwatch.functions.days import month_start
     from fleetwatch.settings import shared_dir
 
     out = f"{store_dir}/matrix"
-    changes = read_batches(spark, f"{store_dir}/changes", CHANGES_SCHEMA)
-    applied = read_batches(spark, f"{store_dir}/applied", "source string, batch_id long")
-    if changes is not None:
-        pending = changes if applied is None else changes.join(applied, ["source", "batch_id"], "left_anti")
-        pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            keys = pending.select(*KEY).distinct()
-            months = keys.select(month_start("day").alias("month")).distinct()
-            fresh = _matrix_rows(spark, store_dir, keys).withColumn("month", month_start("day"))
-            try:
-                old = spark.read.parquet(out).join(months, "month", "left_semi").join(keys, KEY, "left_anti")
-                merged = old.select(*fresh.columns).unionByName(fresh)
-            except AnalysisException:
-                merged = fresh
-            shared_dir(spark)  # the checkpoint below needs the shared folder
-            merged = merged.checkpoint()
-            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("month").parquet(out))
-            pending.select("source", "batch_id").distinct().write.mode("append").parquet(f"{store_dir}/applied")
-        finally:
-            pending.unpersist()
+    keys = keys.select(*KEY).distinct()
+    months = keys.select(month_start("day").alias("month")).distinct()
+    fresh = _matrix_rows(spark, store_dir, keys).withColumn("month", month_start("day"))
+    try:
+        old = spark.read.parquet(out).join(months, "month", "left_semi").join(keys, KEY, "left_anti")
+        merged = old.select(*fresh.columns).unionByName(fresh)
+    except AnalysisException:
+        merged = fresh
+    shared_dir(spark)  # the checkpoint below needs the shared folder
+    merged = merged.checkpoint()
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(out)
+
+
+def start_matrix_refresher(spark: SparkSession, store_dir: str, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+    """Stream the change log and merge each batch of changed aircraft-days into the matrix.
+
+    The change log entries written by the source streams are themselves a
+    file stream; this query, the only writer of the matrix table, picks up
+    every entry exactly once through its own checkpoint, while the source
+    streams keep running.
+    """
+    changes = spark.readStream.schema(CHANGES_SCHEMA).parquet(f"{store_dir}/changes")
+    writer = changes.writeStream.foreachBatch(lambda df, i: merge_matrix_keys(df.sparkSession, store_dir, df))
+    return _start(writer, f"{store_dir}/checkpoints/refresh", trigger)
+
+
+def matrix_table(spark: SparkSession, store_dir: str) -> DataFrame:
+    try:
+        return spark.read.parquet(f"{store_dir}/matrix").drop("month")
+    except AnalysisException:
+        return spark.createDataFrame([], MATRIX_SCHEMA)
+
+
+def refresh_matrix(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Merge every change logged so far into the matrix table and return the table."""
     try:
-        return spark.read.parquet(out).drop("month")
+        spark.read.schema(CHANGES_SCHEMA).parquet(f"{store_dir}/changes").inputFiles()
     except AnalysisException:
-        return spark.createDataFrame([], "aircraft_id string, day date, FH double, FC int, DM int, "
-                                         "SensorAVG double, Label string")
+        return matrix_table(spark, store_dir)
+    start_matrix_refresher(spark, store_dir).awaitTermination()
+    return matrix_table(spark, store_dir)
 
 
 # --- request scoring -----------------------------------------------------------------
