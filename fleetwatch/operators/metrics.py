@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from fleetwatch.settings import NEGATIVE_LABEL, POSITIVE_LABEL
 
 
-def _counts(preds: DataFrame, actual: str, predicted: str) -> DataFrame:
+def _counts(preds: DataFrame, actual: str, predicted: str, by: list[str] | None = None) -> DataFrame:
     a, p = F.col(actual), F.col(predicted)
 
     def n(act: str, pred: str) -> F.Column:
         return F.count_if((a == act) & (p == pred)).cast("long")
 
-    return preds.agg(
+    grouped = preds.groupBy(*by) if by else preds
+    return grouped.agg(
         n(NEGATIVE_LABEL, NEGATIVE_LABEL).alias("tn"),
         n(NEGATIVE_LABEL, POSITIVE_LABEL).alias("fp"),
         n(POSITIVE_LABEL, NEGATIVE_LABEL).alias("fn"),
@@ -38,7 +39,7 @@ def confusion_matrix(preds: DataFrame, actual: str = "actual", predicted: str =
     return _counts(preds, actual, predicted).select(F.inline(cells))
 
 
-def _metric_rows(counts: DataFrame, with_counts: bool) -> DataFrame:
+def _metric_rows(counts: DataFrame, with_counts: bool, by: list[str] | None = None) -> DataFrame:
     tn, fp, fn, tp = (F.col(c).cast("double") for c in ("tn", "fp", "fn", "tp"))
     null_label = F.lit(None).cast("string")
 
@@ -55,7 +56,7 @@ def _metric_rows(counts: DataFrame, with_counts: bool) -> DataFrame:
     ]
     if with_counts:
         rows += [row(c, None, F.col(c)) for c in ("tn", "fp", "fn", "tp")]
-    return counts.select(F.inline(F.array(*rows)))
+    return counts.select(*(by or []), F.inline(F.array(*rows)))
 
 
 def evaluation_metrics(preds: DataFrame, actual: str = "actual", predicted: str = "predicted",
@@ -67,3 +68,12 @@ def evaluation_metrics(preds: DataFrame, actual: str = "actual", predicted: str
     adds tn, fp, fn and tp, positive being ``Maintenance``.
     """
     return _metric_rows(_counts(preds, actual, predicted), with_counts)
+
+
+def metrics_by(preds: DataFrame, by: list[str], actual: str = "actual", predicted: str = "predicted") -> DataFrame:
+    """The metric rows of :func:`evaluation_metrics` (with counts) for each group of ``by``.
+
+    One aggregation computes the four counts of every group; groups are
+    small rows, so the metric rows are generated from them directly.
+    """
+    return _metric_rows(_counts(preds, actual, predicted, by), True, by)

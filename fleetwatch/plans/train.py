@@ -204,3 +204,20 @@ def backtest_saved_model(spark: SparkSession, tables_dir: str, model_path: str |
     return metrics.evaluation_metrics(
         scored.select(F.col("Label").alias("actual"), F.col("predicted_label").alias("predicted")), with_counts=True
     )
+
+
+def fleet_model_drift(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """The saved model's accuracy, recall, precision and counts per calendar month of the matrix.
+
+    A drop in a month's metrics against the training run's held-out metrics
+    signals that the relation between features and maintenance moved.
+    """
+    if model_path is None:
+        model_path = f"{latest_training_run(spark, tables_dir)}/model"
+    fitted = model.load_model(model_path)
+    scored = model.predict(fitted, _matrix(spark, tables_dir)).select(
+        F.trunc("day", "month").alias("month"),
+        F.col("Label").alias("actual"),
+        F.col("predicted_label").alias("predicted"),
+    )
+    return metrics.metrics_by(scored, ["month"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
@@ -113,3 +114,16 @@ def test_random_draw_keeps_every_copy_and_ignores_partitioning(spark):
     assert len({r._draw for r in one if r.FC == 2}) == 65
     csv_like = model.with_random_draw(df.drop("aircraft_id")).collect()
     assert draws(csv_like) == draws(one)
+
+
+def test_monthly_drift_agrees_with_backtest(spark):
+    folder = data_dir("sf0.01")
+    drift = train.fleet_model_drift(spark, folder)
+    month = drift.select("month").orderBy("month").first().month
+    last = (month.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1)
+    back = {(r.metric, r.label): r.value for r in
+            train.backtest_saved_model(spark, folder, day_from=str(month), day_to=str(last)).collect()}
+    one = {(r.metric, r.label): r.value for r in drift.where(F.col("month") == month).collect()}
+    assert one.keys() == back.keys()
+    for k in one:
+        assert (one[k] is None and back[k] is None) or one[k] == pytest.approx(back[k])
