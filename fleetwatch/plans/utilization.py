@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from fleetwatch.functions.days import month_start
 from fleetwatch.operators import utilization
 from fleetwatch.plans.sql_fragments import KPIS_CTE, with_ctes
 from fleetwatch.sources import read_utilization, work_path
@@ -46,34 +45,36 @@ def merge_utilization(spark: SparkSession, incoming: DataFrame, store_dir: str)
     """Merge utilization rows into the persistent store at ``store_dir``; return the current table.
 
     The store keeps every distinct row ever seen under ``store_dir/rows``,
-    appended in batches and partitioned by month of ``timeid``. Only rows not
+    appended in batches and partitioned by year of ``timeid``. Only rows not
     already stored are appended (a null-safe anti-join on all columns against
-    the stored rows of the same months), so merging the same load twice, or
+    the stored rows of the same years), so merging the same load twice, or
     re-running after a stop, adds nothing. The current table -- one row per
     aircraft-day with its winning version and number of distinct versions --
     lives in ``store_dir/current``, partitioned the same way; a merge
-    re-derives only the months its rows fall in and replaces just those
+    re-derives only the years its rows fall in and replaces just those
     partitions. The result never depends on arrival order or batching.
+    Utilization holds one row per aircraft and day, so a year is a modest
+    partition even for a large fleet, and a daily load touches one.
     """
     rows_dir = f"{store_dir}/rows"
     cols = list(utilization.SOURCE_COLUMNS)
-    new = incoming.select(*cols).dropDuplicates().withColumn("month", month_start("timeid"))
+    new = incoming.select(*cols).dropDuplicates().withColumn("year", F.year("timeid"))
     new = new.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        months = new.select("month").distinct()
+        years = new.select("year").distinct()
         stored = _read_store(spark, rows_dir)
         if stored is not None:
-            same_months = stored.join(months, "month", "left_semi")
-            cond = [new[c].eqNullSafe(same_months[c]) for c in cols]
-            fresh = new.join(same_months, cond, "left_anti")
+            same_years = stored.join(years, "year", "left_semi")
+            cond = [new[c].eqNullSafe(same_years[c]) for c in cols]
+            fresh = new.join(same_years, cond, "left_anti")
         else:
             fresh = new
         batch = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-        fresh.write.mode("overwrite").partitionBy("month").parquet(f"{rows_dir}/batch={batch}")
-        affected = _read_store(spark, rows_dir).join(months, "month", "left_semi")
-        current = utilization.current_utilization(affected).withColumn("month", month_start("timeid"))
+        fresh.write.mode("overwrite").partitionBy("year").parquet(f"{rows_dir}/batch={batch}")
+        affected = _read_store(spark, rows_dir).join(years, "year", "left_semi")
+        current = utilization.current_utilization(affected).withColumn("year", F.year("timeid"))
         (current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month").parquet(f"{store_dir}/current"))
+         .partitionBy("year").parquet(f"{store_dir}/current"))
     finally:
         new.unpersist()
     return current_table(spark, store_dir)
@@ -81,12 +82,12 @@ def merge_utilization(spark: SparkSession, incoming: DataFrame, store_dir: str)
 
 def current_table(spark: SparkSession, store_dir: str) -> DataFrame:
     """The current utilization table kept by :func:`merge_utilization`."""
-    return spark.read.parquet(f"{store_dir}/current").drop("month")
+    return spark.read.parquet(f"{store_dir}/current").drop("year")
 
 
 def _read_store(spark: SparkSession, rows_dir: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(rows_dir).select(*utilization.SOURCE_COLUMNS, "month")
+        return spark.read.parquet(rows_dir).select(*utilization.SOURCE_COLUMNS, "year")
     except AnalysisException:
         return None
 
