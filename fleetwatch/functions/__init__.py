@@ -1,6 +1,6 @@
 """Column expressions shared by the operators."""
 
-from fleetwatch.functions.days import parse_ddmmyy
-from fleetwatch.functions.text import is_number_text, strip_ws, to_number
+from fleetwatch.functions.days import month_start, parse_ddmmyy
+from fleetwatch.functions.text import first_field_ts, strip_ws, third_field_number
 
-__all__ = ["parse_ddmmyy", "is_number_text", "strip_ws", "to_number"]
+__all__ = ["first_field_ts", "month_start", "parse_ddmmyy", "strip_ws", "third_field_number"]

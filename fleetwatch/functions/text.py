@@ -7,15 +7,6 @@ from pyspark.sql import functions as F
 
 from fleetwatch.settings import WHITESPACE
 
-# A decimal number as written in the sensor files: optional sign, digits with
-# an optional fraction, optional exponent, or the special values inf and nan.
-# Java-style suffixes ("1.5d") and comma decimals ("41,7") do not qualify.
-NUMBER_PATTERN = r"(?i)^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity|nan)$"
-
-# Timestamps inside sensor readings: yyyy-MM-dd HH:mm:ss.SSS.
-READING_TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
-
-
 # The third ';' field of a reading line, as a number padded by white space.
 _WS_CLASS = r"[ \t\r\n\f\x0B]*"
 _NUMBER_BODY = r"[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[iI][nN][fF](?:[iI][nN][iI][tT][yY])?|[nN][aA][nN])"
@@ -41,20 +32,3 @@ def first_field_ts(line: Column) -> Column:
 def strip_ws(col: Column) -> Column:
     """Remove white space (including CR) from both ends."""
     return F.btrim(col, F.lit(WHITESPACE))
-
-
-def is_number_text(col: Column) -> Column:
-    """True when the already-trimmed text reads as a decimal number."""
-    return F.coalesce(col.rlike(NUMBER_PATTERN), F.lit(False))
-
-
-def to_number(col: Column) -> Column:
-    """Trim and read as double; null when the text is not a plain number."""
-    t = strip_ws(col)
-    return F.when(is_number_text(t), t.try_cast("double"))
-
-
-def to_reading_ts(col: Column) -> Column:
-    """Read a reading's ``yyyy-MM-dd HH:mm:ss.SSS`` field, null if malformed."""
-    t = strip_ws(col)
-    return F.when(t.rlike(READING_TS_PATTERN), t.try_cast("timestamp_ntz"))

@@ -70,7 +70,6 @@ def read_batches(spark: SparkSession, folder: str, schema: str | None = None) ->
 READINGS_SCHEMA = (
     "path string, line_no int, aircraft_id string, day date, ts timestamp_ntz, value double, batch_id long"
 )
-SENSOR_QUARANTINE_SCHEMA = "path string, reason string, bad_line int, batch_id long"
 
 
 def write_readings_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
