@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
@@ -316,37 +316,45 @@ def refresh_matrix(spark: SparkSession, store_dir: str) -> DataFrame:
 SCORES_SCHEMA = "request_id long, aircraft_id string, day date, status string, predicted_label string, batch_id long"
 
 
-def score_as_of(fitted: PipelineModel, batch: DataFrame, kpis: DataFrame, file_sums: DataFrame) -> DataFrame:
-    """Score requests with only the data that had arrived when each was made.
+def visible_kpis(kpis: DataFrame) -> DataFrame:
+    """One row per aircraft-day: its earliest-loaded KPI row.
 
-    ``kpis`` are keyed KPI rows with ``loaded_at``; ``file_sums`` are per-file
-    sums of good sensor files with ``arrived_at``. Both are equi-joined on the
-    exact key and then limited to rows that arrived no later than the
-    request, so each request sees its own point-in-time view.
+    If any KPI row of a key had arrived when a request was made, the
+    earliest-loaded one had, so "any visible row" can always be this row and
+    a request needs exactly one row per key -- no request is paired with all
+    loads of its key.
     """
-    r = batch.select("request_id", "aircraft", parse_ddmmyy("day_text").alias("day"), "requested_at")
-    key = (F.col("r.aircraft") == F.col("k.aircraft_id")) & (F.col("r.day") == F.col("k.day"))
-    visible_u = (
-        r.alias("r").join(kpis.alias("k"), key & (F.col("k.loaded_at") <= F.col("r.requested_at")))
-        .groupBy("r.request_id").agg(F.min(F.struct("k.FH", "k.FC", "k.DM")).alias("u"))
-    )
-    fkey = (F.col("r.aircraft") == F.col("f.aircraft_id")) & (F.col("r.day") == F.col("f.day"))
-    visible_s = (
-        r.alias("r").join(file_sums.alias("f"), fkey & (F.col("f.arrived_at") <= F.col("r.requested_at")))
-        .groupBy("r.request_id").agg((F.sum("f.total") / F.sum("f.n")).alias("SensorAVG"))
+    first = kpis.groupBy("aircraft_id", "day").agg(F.min(F.struct("loaded_at", "FH", "FC", "DM")).alias("k"))
+    return first.select("aircraft_id", "day", "k.loaded_at", "k.FH", "k.FC", "k.DM")
+
+
+def sensor_arrivals(file_sums: DataFrame) -> DataFrame:
+    """Per aircraft-day and arrival date: that date's sums and the sums of all earlier arrival dates.
+
+    ``file_sums`` holds one row per good file (``aircraft_id, day,
+    arrived_at, total, n``). Files are summed per arrival date first (map-side),
+    and the running sums run over arrival dates, so a key is never expanded
+    to pairs of its files.
+    """
+    per_date = file_sums.groupBy("aircraft_id", "day", F.to_date("arrived_at").alias("arrival")).agg(
+        F.sum("total").alias("total"), F.sum("n").alias("n")
     )
-    rows = r.join(visible_u, "request_id", "left").join(visible_s, "request_id", "left")
-    status = (
-        F.when(F.col("aircraft").isNull() | F.col("day").isNull(), F.lit(req.INVALID_REQUEST))
-        .when(F.col("u").isNull(), F.lit(req.MISSING_UTILIZATION))
-        .when(F.col("SensorAVG").isNull(), F.lit(req.MISSING_SENSOR))
-        .otherwise(F.lit(req.OK))
+    before = Window.partitionBy("aircraft_id", "day").orderBy("arrival").rowsBetween(Window.unboundedPreceding, -1)
+    return per_date.select(
+        "aircraft_id", "day", "arrival",
+        F.coalesce(F.sum("total").over(before), F.lit(0.0)).alias("total_before"),
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n_before"),
+        "total", "n",
     )
-    rows = rows.withColumn("status", status)
+
+
+def score_as_of(fitted: PipelineModel, batch: DataFrame, kpis: DataFrame, file_sums: DataFrame) -> DataFrame:
+    """Score requests with only the data that had arrived when each was made (see :func:`as_of_features`)."""
+    rows = as_of_features(batch, kpis, file_sums)
     ok = F.col("status") == req.OK
     filled = rows.select(
         "request_id", "aircraft", "day", "status",
-        *[F.when(ok, F.col(f"u.{c}")).otherwise(F.lit(0)).alias(c) for c in ("FH", "FC", "DM")],
+        *[F.when(ok, F.col(c)).otherwise(F.lit(0)).alias(c) for c in ("FH", "FC", "DM")],
         F.when(ok, F.col("SensorAVG")).otherwise(F.lit(0.0)).alias("SensorAVG"),
     )
     return model.predict(fitted, filled).select(
@@ -355,6 +363,66 @@ def score_as_of(fitted: PipelineModel, batch: DataFrame, kpis: DataFrame, file_s
     )
 
 
+def as_of_features(batch: DataFrame, kpis: DataFrame, file_sums: DataFrame) -> DataFrame:
+    """Status and features of each request from the data that had arrived when it was made.
+
+    ``kpis`` are keyed KPI rows with ``loaded_at``; ``file_sums`` are per-file
+    sums of good sensor files with ``arrived_at``. A request sees the KPI
+    rows loaded and the files landed no later than ``requested_at``: the KPI
+    side is one earliest row per key (:func:`visible_kpis`); the sensor side
+    takes, for the latest arrival date on or before the request's date, the
+    sums of earlier dates plus that date's files that landed by the request's
+    time (only same-date files are compared one by one).
+    """
+    r = batch.select("request_id", "aircraft", parse_ddmmyy("day_text").alias("day"), "requested_at").withColumn(
+        "asked", F.to_date("requested_at")
+    )
+    first = visible_kpis(kpis).withColumnRenamed("aircraft_id", "aircraft")
+    with_u = r.join(first.select("aircraft", "day", F.col("loaded_at").alias("u_at"), "FH", "FC", "DM"),
+                    ["aircraft", "day"], "left")
+    arrivals = sensor_arrivals(file_sums).withColumnRenamed("aircraft_id", "aircraft")
+    # the latest arrival date on or before the request's date
+    latest = (
+        r.select("request_id", "aircraft", "day", "asked")
+        .join(arrivals.select("aircraft", "day", "arrival"), ["aircraft", "day"])
+        .where(F.col("arrival") <= F.col("asked"))
+        .groupBy("request_id").agg(F.max("arrival").alias("arrival"))
+    )
+    sums = (
+        r.select("request_id", "aircraft", "day").join(latest, "request_id")
+        .join(arrivals, ["aircraft", "day", "arrival"])
+        .select("request_id", "arrival", "total_before", "n_before")
+    )
+    same_day = (
+        r.select("request_id", "aircraft", "day", "asked", "requested_at")
+        .join(file_sums.withColumnRenamed("aircraft_id", "aircraft")
+              .withColumn("asked", F.to_date("arrived_at")), ["aircraft", "day", "asked"])
+        .where(F.col("arrived_at") <= F.col("requested_at"))
+        .groupBy("request_id").agg(F.sum("total").alias("same_total"), F.sum("n").alias("same_n"))
+    )
+    rows = with_u.join(sums, "request_id", "left").join(same_day, "request_id", "left")
+    # earlier dates always count; the request's own date counts only for files landed by its time
+    earlier = F.when(F.col("arrival") < F.col("asked"), F.col("total_before") + F.col("total_at")).otherwise(
+        F.col("total_before"))
+    rows = rows.join(
+        arrivals.select("aircraft", "day", "arrival", F.col("total").alias("total_at"), F.col("n").alias("n_at")),
+        ["aircraft", "day", "arrival"], "left",
+    )
+    total = F.coalesce(earlier, F.lit(0.0)) + F.coalesce(F.col("same_total"), F.lit(0.0))
+    n = (F.coalesce(F.when(F.col("arrival") < F.col("asked"), F.col("n_before") + F.col("n_at"))
+                    .otherwise(F.col("n_before")), F.lit(0)) + F.coalesce(F.col("same_n"), F.lit(0)))
+    status = (
+        F.when(F.col("aircraft").isNull() | F.col("day").isNull(), F.lit(req.INVALID_REQUEST))
+        .when(F.col("u_at").isNull() | (F.col("u_at") > F.col("requested_at")), F.lit(req.MISSING_UTILIZATION))
+        .when(n == 0, F.lit(req.MISSING_SENSOR))
+        .otherwise(F.lit(req.OK))
+    )
+    return rows.select(
+        "request_id", "aircraft", "day", status.alias("status"),
+        "FH", "FC", "DM", F.when(n > 0, total / n).alias("SensorAVG"),
+    )
+
+
 def start_score_requests(requests_stream: DataFrame, fitted: PipelineModel, kpis: DataFrame, file_sums: DataFrame,
                          out_dir: str, checkpoint: str, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Score each micro-batch of requests once; the model is loaded by the caller, once."""

@@ -208,3 +208,26 @@ def test_strict_matrix_fails_on_bad_input(spark):
     with pytest.raises(Exception, match="bad_value"):
         matrix.training_matrix(u, bad, ev, on_invalid="error").collect()
     assert matrix.training_matrix(u, bad, ev).count() == 0
+
+
+def test_point_in_time_counts_same_day_files_by_time(spark):
+    from fleetwatch.operators import sensors
+    from fleetwatch.streaming.jobs import as_of_features
+
+    u = util(spark, ("XY-ABC", "2020-01-08", 2.5, 2, 10, dt.datetime(2020, 1, 8, 23, 0)))
+    at = lambda h: dt.datetime(2020, 1, 12, h, 0)
+    f = spark.createDataFrame(
+        [
+            ("a/080120-AAA-BBB-0001-XY-ABC.csv", sensor_file("x", [10, 20, 99])[1], dt.datetime(2020, 1, 10, 8, 0)),
+            ("a/080120-AAA-BBB-0002-XY-ABC.csv", sensor_file("x", [40, 99])[1], at(9)),
+            ("a/080120-AAA-BBB-0003-XY-ABC.csv", sensor_file("x", [100, 99])[1], at(15)),
+        ],
+        "path string, content string, arrived_at timestamp_ntz",
+    )
+    asked = spark.createDataFrame(
+        [(1, "XY-ABC", "080120", at(12)), (2, "XY-ABC", "080120", at(16)), (3, "XY-ABC", "080120", dt.datetime(2020, 1, 11))],
+        "request_id long, aircraft string, day_text string, requested_at timestamp_ntz",
+    )
+    sums = sensors.good_files(f).select("aircraft_id", "day", "arrived_at", "total", "n")
+    got = {r.request_id: r.SensorAVG for r in as_of_features(asked, utilization.keyed_kpis(u), sums).collect()}
+    assert got == {1: pytest.approx(70 / 3), 2: pytest.approx(170 / 4), 3: pytest.approx(15.0)}

@@ -8,6 +8,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fleetwatch.plans import matrix, sensors, streams, utilization
 from fleetwatch.streaming import jobs
@@ -106,3 +107,47 @@ def test_matrix_merges_late_arrivals_wave_by_wave(spark):
     finally:
         shutil.rmtree(landing)
         shutil.rmtree(store)
+
+
+AS_OF_SQL = """
+WITH k AS (
+  SELECT aircraftid AS aircraft_id, timeid AS day, loaded_at FROM aircraft_utilization
+  WHERE flighthours IS NOT NULL AND flightcycles IS NOT NULL AND delayedminutes IS NOT NULL
+),
+r AS (
+  SELECT request_id, aircraft, requested_at,
+         CASE WHEN regexp_full_match(coalesce(day_text, ''), '[0-9]{6}') THEN
+           try_strptime(substr(day_text, 1, 4) || CASE WHEN CAST(substr(day_text, 5, 2) AS INT) <= 68
+                        THEN '20' ELSE '19' END || substr(day_text, 5, 2), '%d%m%Y')::DATE END AS day
+  FROM scoring_requests
+),
+s AS (
+  SELECT r.request_id, sum(f.total) / sum(f.n) AS avg, sum(f.n) AS n
+  FROM r JOIN file_sums f ON f.aircraft_id = r.aircraft AND f.day = r.day AND f.arrived_at <= r.requested_at
+  GROUP BY r.request_id
+)
+SELECT r.request_id,
+  CASE WHEN r.aircraft IS NULL OR r.day IS NULL THEN 'invalid_request'
+       WHEN NOT EXISTS (SELECT 1 FROM k WHERE k.aircraft_id = r.aircraft AND k.day = r.day
+                        AND k.loaded_at <= r.requested_at) THEN 'missing_utilization'
+       WHEN s.n IS NULL THEN 'missing_sensor' ELSE 'ok' END AS status,
+  s.avg
+FROM r LEFT JOIN s USING (request_id)
+"""
+
+
+def test_point_in_time_features_equal_brute_force(spark):
+    from fleetwatch.operators import sensors, utilization
+    from fleetwatch.sources import read_requests, read_sensor_files, read_utilization
+
+    folder = data_dir("odd")
+    sums = sensors.good_files(read_sensor_files(spark, folder)).select("aircraft_id", "day", "arrived_at", "total", "n")
+    feats = jobs.as_of_features(read_requests(spark, folder), utilization.keyed_kpis(read_utilization(spark, folder)),
+                                sums)
+    got = feats.select("request_id", "status", F.when(F.col("status") == "ok", F.col("SensorAVG"))).collect()
+    con = duck(folder)
+    con.register("file_sums", sums.toPandas())
+    want = con.sql(AS_OF_SQL.replace("s.avg", "CASE WHEN s.n IS NOT NULL AND EXISTS (SELECT 1 FROM k WHERE "
+                                     "k.aircraft_id = r.aircraft AND k.day = r.day AND k.loaded_at <= r.requested_at) "
+                                     "AND r.day IS NOT NULL THEN s.avg END")).fetchall()
+    assert as_multiset(got) == as_multiset(want)
