@@ -105,8 +105,12 @@ def spread_files(files: DataFrame) -> DataFrame:
     """
     if files.isStreaming:
         return files
-    target = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < target:
+    try:
+        target = files.sparkSession.sparkContext.defaultParallelism
+        splits = files.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
+        return files
+    if splits < target:
         return files.repartition(target)
     return files
 
