@@ -19,7 +19,8 @@ from fleetwatch.sources import read_interruptions, read_sensor_files, read_utili
 from fleetwatch.sources.matrix_csv import read_matrix_csv, read_matrix_csv_as_double, write_matrix_csv
 
 
-def _sources(spark: SparkSession, tables_dir: str):
+def read_sources(spark: SparkSession, tables_dir: str):
+    """Utilization, sensor files and interruptions of ``tables_dir``, with declared schemas."""
     return (
         read_utilization(spark, tables_dir),
         read_sensor_files(spark, tables_dir),
@@ -43,7 +44,7 @@ def prepare_matrix(spark: SparkSession, tables_dir: str, out_dir: str,
     reason -- no reading text) is persisted and feeds both the quarantine
     and the aircraft-day means.
     """
-    util, files, events = _sources(spark, tables_dir)
+    util, files, events = read_sources(spark, tables_dir)
     rule = sensors.DEFAULT_RULE if drop_last_reading else sensors.ALL_LINES_RULE
     summary = sensors.parse_files(files, rule).drop("readings", "arrived_at").persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -76,7 +77,7 @@ TRAINING_MATRIX_ONE_ROW_PER_KEY_SQL = matrix_sql(one_row_per_key=True)
 
 
 def training_matrix_all_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    util, files, events = _sources(spark, tables_dir)
+    util, files, events = read_sources(spark, tables_dir)
     return matrix.training_matrix(util, files, events, drop_last_reading=False)
 
 
@@ -93,7 +94,7 @@ TRAINING_MATRIX_CORRECTED_SQL = matrix_sql(all_lines=True, one_row_per_key=True)
 
 def training_matrix_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per aircraft-day from current utilization versions, written as a keyed table."""
-    util, files, events = _sources(spark, tables_dir)
+    util, files, events = read_sources(spark, tables_dir)
     out = work_path(spark, tables_dir, "training_matrix_current")
     matrix.training_matrix_current(util, files, events).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
@@ -125,7 +126,7 @@ FROM cur c JOIN sf_daily s USING (aircraft_id, day) LEFT JOIN mark_counts m USIN
 
 
 def daily_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    util, files, _ = _sources(spark, tables_dir)
+    util, files, _ = read_sources(spark, tables_dir)
     return features.daily_features(util, files)
 
 
@@ -136,7 +137,7 @@ FROM kpis k JOIN sf_daily s USING (aircraft_id, day)
 
 
 def feature_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    util, files, _ = _sources(spark, tables_dir)
+    util, files, _ = read_sources(spark, tables_dir)
     return features.feature_coverage(util, files)
 
 
@@ -159,7 +160,7 @@ FROM f
 
 
 def duplicated_matrix_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    util, files, events = _sources(spark, tables_dir)
+    util, files, events = read_sources(spark, tables_dir)
     return matrix.duplicated_matrix_rows(util, files, events)
 
 
@@ -174,7 +175,7 @@ FROM c LEFT JOIN mk USING (aircraft_id, day) LEFT JOIN u USING (aircraft_id, day
 
 
 def label_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    util, files, events = _sources(spark, tables_dir)
+    util, files, events = read_sources(spark, tables_dir)
     return matrix.label_balance(matrix.training_matrix(util, files, events))
 
 
@@ -188,7 +189,7 @@ FROM g
 
 
 def typed_feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    util, files, events = _sources(spark, tables_dir)
+    util, files, events = read_sources(spark, tables_dir)
     return matrix.typed_feature_matrix(matrix.training_matrix(util, files, events))
 
 
@@ -203,7 +204,7 @@ def export_path(spark: SparkSession, tables_dir: str) -> str:
 
 def write_training_matrix_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the default matrix as CSV (replacing the folder) and return the text read back."""
-    util, files, events = _sources(spark, tables_dir)
+    util, files, events = read_sources(spark, tables_dir)
     path = export_path(spark, tables_dir)
     write_matrix_csv(matrix.training_matrix(util, files, events), path)
     return read_matrix_csv_as_double(spark, path)
@@ -224,7 +225,7 @@ READ_TRAINING_MATRIX_CSV_SQL = TYPED_FEATURE_MATRIX_SQL
 
 
 def day_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    util, _, events = _sources(spark, tables_dir)
+    util, _, events = read_sources(spark, tables_dir)
     return labels.day_labels(util, events)
 
 
@@ -240,7 +241,7 @@ RELABEL_CUTOFF = "2017-01-01 00:00:00"
 
 
 def relabel_on_late_interruptions(spark: SparkSession, tables_dir: str, cutoff: str = RELABEL_CUTOFF) -> DataFrame:
-    util, _, events = _sources(spark, tables_dir)
+    util, _, events = read_sources(spark, tables_dir)
     return labels.relabel_on_late_interruptions(util, events, cutoff)
 
 

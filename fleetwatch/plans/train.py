@@ -16,7 +16,7 @@ from fleetwatch.operators import matrix as matrix_ops
 from fleetwatch.operators import metrics, model
 from fleetwatch.operators.features import narrow_features
 from fleetwatch.plans import runs
-from fleetwatch.plans.matrix import _sources, prepare_matrix
+from fleetwatch.plans.matrix import prepare_matrix, read_sources
 from fleetwatch.plans.sql_fragments import matrix_ctes
 from fleetwatch.sources import work_path
 from fleetwatch.sources.matrix_csv import read_matrix_csv_as_double
@@ -97,7 +97,7 @@ def train_with_hash_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    util, files, events = _sources(spark, tables_dir)
+    util, files, events = read_sources(spark, tables_dir)
     return matrix_ops.training_matrix(util, files, events)
 
 
