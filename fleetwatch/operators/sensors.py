@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatch.functions.days import month_start, parse_ddmmyy
-from fleetwatch.functions.text import first_field_ts, strip_ws, third_field_number
+from fleetwatch.functions.text import first_field_ts, number_of_text, strip_ws, third_field_text
 
 DEFAULT_RULE = "default"
 ALL_LINES_RULE = "all_lines"
@@ -124,13 +124,20 @@ def parse_files(files: DataFrame, rule: str = DEFAULT_RULE, with_ts: bool = Fals
     ``reason`` null for a good file with readings. The work is per row: no
     shuffle, and the file text is dropped as soon as it is split.
     """
-    def reading(s: Column) -> Column:
-        parts = [s["line_no"].alias("line_no"), third_field_number(s["piece"]).alias("value")]
+    def texts(s: Column) -> Column:
+        parts = [s["line_no"].alias("line_no"), third_field_text(s["piece"]).alias("text")]
         if with_ts:
             parts.append(first_field_ts(s["piece"]).alias("ts"))
         return F.struct(*parts)
 
-    # the text is split once, in its own projection, and dropped right after
+    def reading(s: Column) -> Column:
+        parts = [s["line_no"].alias("line_no"), number_of_text(s["text"]).alias("value")]
+        if with_ts:
+            parts.append(s["ts"].alias("ts"))
+        return F.struct(*parts)
+
+    # the text is split once, in its own projection, and dropped right after;
+    # each reading's field is matched once, then converted from the captured text
     keyed = with_file_keys(spread_files(files)).select(
         "path", "arrived_at", "aircraft_id", "day", F.split("content", "\n").alias("pieces")
     )
@@ -139,7 +146,7 @@ def parse_files(files: DataFrame, rule: str = DEFAULT_RULE, with_ts: bool = Fals
         "arrived_at",
         "aircraft_id",
         "day",
-        F.transform(_kept_pieces(F.col("pieces"), rule), reading).alias("readings"),
+        F.transform(F.transform(_kept_pieces(F.col("pieces"), rule), texts), reading).alias("readings"),
     )
     # The summary is produced by a generator over the parsed column: filters on
     # it stay above the generator, so the per-reading parsing below runs once

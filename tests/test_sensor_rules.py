@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetwatch.operators import sensors
 from tests.builders import files, sensor_file
@@ -147,3 +148,18 @@ def test_gaps_between_consecutive_readings(spark):
     row = sensors.sensor_gaps(df).first()
     # kept readings: lines 1-5; the unreadable timestamp breaks two pairs
     assert (row.files, row.pairs, row.long_gaps, row.max_gap_s) == (1, 2, 1, 900.5)
+
+
+def test_number_forms_read_like_plain_decimal_text(spark):
+    from fleetwatch.functions.text import third_field_number
+
+    # made-up reading lines covering accepted and rejected number forms
+    forms = {"1.5": 1.5, " 2 ": 2.0, "3\r": 3.0, "1_000": 1000.0, ".5": 0.5, "5.": 5.0, "+1e2": 100.0,
+             "-inf": float("-inf"), "x": None, "41,7": None, "-": None, "": None, "1.5d": None, "0x10": None,
+             "1__0": None}
+    rows = [(f"2020-01-02 10:00:00.000;eventData;{k}",) for k in forms]
+    got = {r.line.split(";")[2]: r.v for r in
+           spark.createDataFrame(rows, "line string").select("line", third_field_number(F.col("line")).alias("v")).collect()}
+    assert got == forms
+    nan = spark.createDataFrame([("a;b;-nan",)], "line string").select(third_field_number(F.col("line")).alias("v")).first()
+    assert nan.v != nan.v
