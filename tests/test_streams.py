@@ -151,3 +151,25 @@ def test_point_in_time_features_equal_brute_force(spark):
                                      "k.aircraft_id = r.aircraft AND k.day = r.day AND k.loaded_at <= r.requested_at) "
                                      "AND r.day IS NOT NULL THEN s.avg END")).fetchall()
     assert as_multiset(got) == as_multiset(want)
+
+
+def test_readings_ingest_survives_a_stop(spark):
+    src = data_dir("sf0.01")
+    landing = tempfile.mkdtemp(prefix="fleetwatch-landing-")
+    work = tempfile.mkdtemp(prefix="fleetwatch-ingest-")
+    try:
+        table_dir = f"{landing}/sensor_files.parquet"
+        os.makedirs(table_dir)
+        split_table(f"{src}/sensor_files.parquet", table_dir, "arrived_at", 5)
+        files = jobs.table_stream(spark, landing, "sensor_files", max_files_per_trigger=1)
+        q = jobs.start_sensor_readings(files, f"{work}/out", f"{work}/checkpoint", trigger={"processingTime": "0 seconds"})
+        while len(q.recentProgress) < 2:
+            q.awaitTermination(0.5)
+        q.stop()
+        jobs.start_sensor_readings(jobs.table_stream(spark, landing, "sensor_files"), f"{work}/out",
+                                   f"{work}/checkpoint").awaitTermination()
+        got = jobs.readings_table(spark, f"{work}/out").collect()
+        assert as_multiset(got) == as_multiset(duck(src).sql(streams.INGEST_SENSOR_READINGS_SQL).fetchall())
+    finally:
+        shutil.rmtree(landing)
+        shutil.rmtree(work)
