@@ -52,7 +52,9 @@ def prepare_matrix(spark: SparkSession, tables_dir: str, out_dir: str,
         utilization.utilization_quarantine(util).write.mode("overwrite").parquet(f"{out_dir}/quarantine/utilization")
         means = sensors.daily_mean_of_good(summary.where(F.col("reason").isNull()))
         built = matrix.training_matrix(util, files, events, drop_last_reading, one_row_per_key, sensor_means=means)
-        built.write.mode("overwrite").parquet(f"{out_dir}/matrix")
+        # rows repeated for many covering interruptions come out of one task;
+        # rebalancing lets adaptive execution split such partitions before the write
+        built.hint("rebalance").write.mode("overwrite").parquet(f"{out_dir}/matrix")
     finally:
         summary.unpersist()
     result = spark.read.parquet(f"{out_dir}/matrix")
