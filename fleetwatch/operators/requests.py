@@ -50,18 +50,22 @@ def repeated_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def key_availability(util: DataFrame, files: DataFrame) -> DataFrame:
+def key_availability(util: DataFrame, files: DataFrame | None, sensor_means: DataFrame | None = None) -> DataFrame:
     """Per aircraft-day: one KPI-complete utilization row (any) and the sensor mean.
 
     Both inputs are reduced to one row per key before the full outer join,
     so the result has exactly one row per key seen on either side.
     ``has_utilization`` and ``has_sensor`` tell which side is present.
+    ``sensor_means`` may pass aircraft-day means already computed from the
+    files, in which case ``files`` is not read.
     """
     # any one KPI row per key: de-duplication keeps whole rows and runs as a
     # hash aggregation with map-side partial de-duplication
     kpis = utilization.keyed_kpis(util).select("aircraft_id", "day", "FH", "FC", "DM")
     one_util = kpis.dropDuplicates(["aircraft_id", "day"]).withColumn("_u", F.lit(True))
-    sensor = sensors.daily_sensor_mean(files).select("aircraft_id", "day", "SensorAVG")
+    if sensor_means is None:
+        sensor_means = sensors.daily_sensor_mean(files)
+    sensor = sensor_means.select("aircraft_id", "day", "SensorAVG")
     return one_util.join(sensor, ["aircraft_id", "day"], "full_outer").select(
         "aircraft_id",
         "day",

@@ -38,7 +38,9 @@ def prepare_matrix(spark: SparkSession, tables_dir: str, out_dir: str,
       lineage for everything downstream;
     * ``out_dir/csv`` -- the export ``FH,FC,DM,SensorAVG,Label`` with a header;
     * ``out_dir/quarantine/sensor_files`` and ``.../utilization`` -- the
-      sensor files and utilization rows set aside, with their reasons.
+      sensor files and utilization rows set aside, with their reasons;
+    * ``out_dir/sensor_daily`` -- the aircraft-day sensor means, so later
+      steps of the same run (scoring) never parse the files again.
 
     The files are parsed once: a narrow per-file summary (keys, count, sum,
     reason -- no reading text) is persisted and feeds both the quarantine
@@ -50,7 +52,10 @@ def prepare_matrix(spark: SparkSession, tables_dir: str, out_dir: str,
     try:
         sensors.quarantine_of_parsed(summary).write.mode("overwrite").parquet(f"{out_dir}/quarantine/sensor_files")
         utilization.utilization_quarantine(util).write.mode("overwrite").parquet(f"{out_dir}/quarantine/utilization")
-        means = sensors.daily_mean_of_good(summary.where(F.col("reason").isNull()))
+        sensors.daily_mean_of_good(summary.where(F.col("reason").isNull())).write.mode("overwrite").parquet(
+            f"{out_dir}/sensor_daily"
+        )
+        means = spark.read.parquet(f"{out_dir}/sensor_daily")
         built = matrix.training_matrix(util, files, events, drop_last_reading, one_row_per_key, sensor_means=means)
         # rows repeated for many covering interruptions come out of one task;
         # rebalancing lets adaptive execution split such partitions before the write

@@ -8,7 +8,7 @@ from fleetwatch.operators import model
 from fleetwatch.plans import runs
 from fleetwatch.plans.score import score_request_table
 from fleetwatch.plans.train import RANDOM, run_training
-from fleetwatch.sources import read_requests, read_sensor_files, read_utilization, work_path
+from fleetwatch.sources import read_requests, read_utilization, work_path
 
 
 def nightly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,9 +27,10 @@ def nightly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_training(spark, tables_dir, run, RANDOM, done)
     if "scores" not in done:
         fitted = model.load_model(f"{run}/model")
+        # the run's own aircraft-day means: the sensor files are parsed once per run
         scored = score_request_table(
-            fitted, read_requests(spark, tables_dir), read_utilization(spark, tables_dir),
-            read_sensor_files(spark, tables_dir),
+            fitted, read_requests(spark, tables_dir), read_utilization(spark, tables_dir), None,
+            sensor_means=spark.read.parquet(f"{run}/sensor_daily"),
         )
         scored.write.mode("overwrite").parquet(f"{run}/scores")
         runs.mark_step(spark, run, "scores")

@@ -14,7 +14,8 @@ from fleetwatch.sources import read_requests, read_sensor_files, read_utilizatio
 SCORE_COLUMNS = ["request_id", "aircraft_id", "day", "status", "predicted_label"]
 
 
-def score_request_table(fitted: PipelineModel, requests: DataFrame, util: DataFrame, files: DataFrame) -> DataFrame:
+def score_request_table(fitted: PipelineModel, requests: DataFrame, util: DataFrame, files: DataFrame | None,
+                        sensor_means: DataFrame | None = None) -> DataFrame:
     """One row per request: its key, status and, when ``ok``, the model's label.
 
     Each request joins one availability row of its exact key (one KPI row,
@@ -23,7 +24,7 @@ def score_request_table(fitted: PipelineModel, requests: DataFrame, util: DataFr
     and the label is kept only for ``ok`` rows, so no branch of the plan is
     evaluated twice.
     """
-    rows = req.with_status(requests, req.key_availability(util, files))
+    rows = req.with_status(requests, req.key_availability(util, files, sensor_means))
     ok = F.col("status") == req.OK
     filled = rows.withColumns({c: F.when(ok, F.col(c)).otherwise(F.lit(0)) for c in ("FH", "FC", "DM", "SensorAVG")})
     scored = model.predict(fitted, filled)

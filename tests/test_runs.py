@@ -6,11 +6,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from fleetwatch.plans import nightly, runs
+from fleetwatch.plans import nightly, requests, runs
 from fleetwatch.plans.matrix import prepare_matrix
 from fleetwatch.plans.utilization import merge_utilization
 from fleetwatch.sources import read_utilization, work_path
-from tests.conftest import as_multiset, data_dir
+from tests.conftest import as_multiset, data_dir, duck
 
 
 def test_nightly_run_resumes_a_stopped_run(spark):
@@ -23,7 +23,8 @@ def test_nightly_run_resumes_a_stopped_run(spark):
     scores = nightly.nightly_run(spark, folder)
     assert runs.latest_committed(spark, runs_dir) == stopped
     assert {"matrix", "model", "scores", runs.COMMITTED} <= runs.completed_steps(spark, stopped)
-    assert scores.count() == spark.read.parquet(f"{folder}/scoring_requests.parquet").count()
+    want = duck(folder).sql(requests.REQUEST_STATUS_SQL).fetchall()
+    assert as_multiset((r.request_id, r.aircraft_id, r.day, r.status) for r in scores.collect()) == as_multiset(want)
     # the next run starts fresh and rebuilds the same matrix
     nightly.nightly_run(spark, folder)
     newest = runs.latest_committed(spark, runs_dir)
