@@ -37,6 +37,16 @@ def number_of_text(text: Column) -> Column:
     )
 
 
+# Characters of plain decimal text; a field made only of these reads the same
+# under Spark's cast as under decimal-text rules, so it needs no pattern match.
+PLAIN_NUMBER_CHARS = "0123456789+-.eE \t\r\n\f\u000b"
+
+
+def is_plain_number_text(field: Column) -> Column:
+    """True when ``field`` holds only digits, signs, points, exponents and white space."""
+    return F.translate(field, PLAIN_NUMBER_CHARS, "") == ""
+
+
 def third_field_number(line: Column) -> Column:
     """The line's third ``;`` field read as a number, null when missing or unreadable.
 

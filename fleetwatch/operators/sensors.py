@@ -28,7 +28,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatch.functions.days import month_start, parse_ddmmyy
-from fleetwatch.functions.text import first_field_ts, number_of_text, strip_ws, third_field_text
+from fleetwatch.functions.text import (
+    first_field_ts,
+    is_plain_number_text,
+    number_of_text,
+    strip_ws,
+    third_field_text,
+)
 
 DEFAULT_RULE = "default"
 ALL_LINES_RULE = "all_lines"
@@ -125,13 +131,19 @@ def parse_files(files: DataFrame, rule: str = DEFAULT_RULE, with_ts: bool = Fals
     shuffle, and the file text is dropped as soon as it is split.
     """
     def texts(s: Column) -> Column:
-        parts = [s["line_no"].alias("line_no"), third_field_text(s["piece"]).alias("text")]
+        parts = [s["line_no"].alias("line_no"), F.split_part(s["piece"], F.lit(";"), F.lit(3)).alias("field"),
+                 s["piece"].alias("piece")]
         if with_ts:
             parts.append(first_field_ts(s["piece"]).alias("ts"))
         return F.struct(*parts)
 
     def reading(s: Column) -> Column:
-        parts = [s["line_no"].alias("line_no"), number_of_text(s["text"]).alias("value")]
+        # plain decimal text is cast directly; anything else (inf, nan, digit
+        # groups, garbage) goes through the full pattern
+        value = F.when(is_plain_number_text(s["field"]), s["field"].try_cast("double")).otherwise(
+            number_of_text(third_field_text(s["piece"]))
+        )
+        parts = [s["line_no"].alias("line_no"), value.alias("value")]
         if with_ts:
             parts.append(s["ts"].alias("ts"))
         return F.struct(*parts)
