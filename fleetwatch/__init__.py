@@ -16,6 +16,7 @@ Layout:
 * ``fleetwatch.operators`` -- DataFrame -> DataFrame building blocks.
 * ``fleetwatch.plans``     -- table-level jobs ``(spark, tables_dir)``.
 * ``fleetwatch.streaming`` -- Structured Streaming versions of the jobs.
+* ``python -m fleetwatch`` -- run one job from the command line.
 
 Every operator is a lazy DataFrame transformation; only model fitting and
 sinks are eager.
