@@ -335,44 +335,54 @@ def late_sensor_files(files: DataFrame) -> DataFrame:
     )
 
 
+# Percentiles asked of each group's sketch; the one used is chosen from the
+# group's exact count (see nearest_rank_quantiles).
+QUANTILE_GRID = 400
+
+
+def nearest_rank_quantiles(grouped, value: str, qs: list[float], names: list[str], accuracy: int = 10_000):
+    """Aggregate ``n`` and, for each q, a reading whose rank is nearest to q*n.
+
+    ``percentile_approx`` at percentage p returns the value of rank
+    ceil(p*n), within n/accuracy. One sketch per group is asked for a grid of
+    percentages; with the exact count known after the merge, each q takes
+    the grid point at the middle of the ranks that round to q*n. Groups of
+    up to 200 readings thus get the nearest rank, larger ones stay within
+    n/800 of it. The sketch merges map-side, so a group holding a large share
+    of the rows is never gathered in one task.
+    """
+    grid = [k / QUANTILE_GRID for k in range(1, QUANTILE_GRID + 1)]
+    agg = grouped.agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx(value, grid, accuracy).alias("_grid")
+    )
+    picks = []
+    for q, name in zip(qs, names):
+        target = F.least(F.greatest(F.round(F.col("n") * q), F.lit(1)), F.col("n"))
+        k = F.round((target - 0.5) / F.col("n") * QUANTILE_GRID).cast("int")
+        index = F.least(F.greatest(k, F.lit(1)), F.lit(QUANTILE_GRID))
+        picks.append(F.element_at("_grid", index).alias(name))
+    return agg, picks
+
+
 def approx_sensor_quantiles(files: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles of each aircraft's kept readings, with the exact count.
 
-    ``percentile_approx`` keeps a mergeable sketch per group, so an aircraft
-    that owns a large share of all files is summarised map-side in pieces
-    instead of being collected into one task. With the default accuracy the
-    rank error is at most n / 10000.
+    Each quartile is a reading whose rank (readings below or equal) is the
+    nearest to q*n that the sketch resolves; see :func:`nearest_rank_quantiles`.
     """
-    q = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
-    return (
-        sensor_readings(files)
-        .groupBy("aircraft_id")
-        .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
-        .select(
-            "aircraft_id",
-            F.col("n").cast("long").alias("n"),
-            F.col("q")[0].alias("q25"),
-            F.col("q")[1].alias("q50"),
-            F.col("q")[2].alias("q75"),
-        )
+    agg, picks = nearest_rank_quantiles(
+        sensor_readings(files).groupBy("aircraft_id"), "value", [0.25, 0.5, 0.75], ["q25", "q50", "q75"], accuracy
     )
+    return agg.select("aircraft_id", F.col("n").cast("long").alias("n"), *picks)
 
 
 def approx_fleet_reading_quantiles(files: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate 5th, 50th and 95th percentiles of kept readings per month of the file day."""
-    q = F.percentile_approx("value", [0.05, 0.5, 0.95], accuracy)
-    return (
-        sensor_readings(files)
-        .groupBy(month_start("day").alias("month"))
-        .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
-        .select(
-            "month",
-            F.col("n").cast("long").alias("n"),
-            F.col("q")[0].alias("p05"),
-            F.col("q")[1].alias("p50"),
-            F.col("q")[2].alias("p95"),
-        )
+    agg, picks = nearest_rank_quantiles(
+        sensor_readings(files).groupBy(month_start("day").alias("month")), "value", [0.05, 0.5, 0.95],
+        ["p05", "p50", "p95"], accuracy,
     )
+    return agg.select("month", F.col("n").cast("long").alias("n"), *picks)
 
 
 def approx_aircraft_days_per_month(files: DataFrame, rsd: float = 0.01) -> DataFrame:

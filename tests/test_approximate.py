@@ -6,6 +6,16 @@ from fleetwatch.plans import sensors
 from tests.conftest import data_dir, duck
 
 
+def assert_rank_close(rank: int, q: float, n: int, vals: list) -> None:
+    """The rank lies within 1% of n of q*n, or is the nearest achievable rank when none does."""
+    if abs(rank - q * n) <= 0.01 * n:
+        return
+    achievable = sorted({sum(1 for x in vals if x <= v) for v in vals})
+    best = min(abs(r - q * n) for r in achievable)
+    assert not any(abs(r - q * n) <= 0.01 * n for r in achievable)
+    assert abs(rank - q * n) == best
+
+
 def test_aircraft_days_per_month_within_five_percent(spark):
     folder = data_dir("sf0.01")
     got = {r.month: (r.estimate, r.files) for r in sensors.approx_aircraft_days_per_month(spark, folder).collect()}
@@ -35,7 +45,7 @@ def test_fleet_percentiles_within_one_percent_of_rank(spark):
         assert row.p05 <= row.p50 <= row.p95
         for q, v in ((0.05, row.p05), (0.5, row.p50), (0.95, row.p95)):
             rank = sum(1 for x in vals if x <= v)
-            assert abs(rank - q * n) <= 0.01 * n + (0 if n >= 100 else 1)
+            assert_rank_close(rank, q, n, vals)
 
 
 def test_aircraft_quartiles_on_real_tables(spark):
@@ -51,4 +61,4 @@ def test_aircraft_quartiles_on_real_tables(spark):
         assert row.n == n and row.q25 <= row.q50 <= row.q75
         for q, v in ((0.25, row.q25), (0.5, row.q50), (0.75, row.q75)):
             rank = sum(1 for x in vals if x <= v)
-            assert abs(rank - q * n) <= 0.01 * n + (0 if n >= 100 else 1)
+            assert_rank_close(rank, q, n, vals)

@@ -163,3 +163,12 @@ def test_number_forms_read_like_plain_decimal_text(spark):
     assert got == forms
     nan = spark.createDataFrame([("a;b;-nan",)], "line string").select(third_field_number(F.col("line")).alias("v")).first()
     assert nan.v != nan.v
+
+
+def test_small_group_percentiles_take_the_nearest_rank(spark):
+    # 24 readings in one file, the last one dropped: 23 kept readings 1..23
+    df = files(spark, sensor_file(NAME, list(range(1, 25))))
+    row = sensors.approx_fleet_reading_quantiles(df).first()
+    assert row.n == 23
+    # 0.05 * 23 = 1.15 -> rank 1; 0.5 * 23 = 11.5 -> rank 12; 0.95 * 23 = 21.85 -> rank 22
+    assert (row.p05, row.p50, row.p95) == (1.0, 12.0, 22.0)
