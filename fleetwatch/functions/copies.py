@@ -1,0 +1,28 @@
+"""Expanding counted rows back into copies without building huge arrays."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of copies generated from one in-row array.
+COPY_CHUNK = 100_000
+
+
+def explode_positions(df: DataFrame, count: str, first: str | None = None, name: str = "_pos",
+                      chunk: int = COPY_CHUNK) -> DataFrame:
+    """One row per position ``first + 1 .. first + count`` of each row (``first`` 0 when omitted).
+
+    Positions are generated in chunks of at most ``chunk``: each row first
+    becomes one row per chunk, the chunks are spread over the shuffle
+    partitions, and only then are their positions generated. A row counted
+    millions of times therefore never builds one huge array, nor lands whole
+    in one task. The helper columns are dropped; ``name`` holds the position.
+    """
+    base = F.col(first) if first is not None else F.lit(0)
+    chunks = df.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col(count) - 1) / chunk).cast("long")))
+    ).repartition("_chunk", *df.columns)
+    low = base + F.col("_chunk") * chunk + 1
+    high = base + F.least((F.col("_chunk") + 1) * chunk, F.col(count).cast("long"))
+    return chunks.withColumn(name, F.explode(F.sequence(low, high))).drop("_chunk")

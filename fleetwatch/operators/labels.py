@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetwatch.functions.copies import explode_positions
 from fleetwatch.operators import interruptions
 from fleetwatch.settings import HORIZON_DAYS, NEGATIVE_LABEL, POSITIVE_LABEL
 
@@ -32,14 +33,14 @@ def attach_labels(rows: DataFrame, events: DataFrame, one_row_per_key: bool = Fa
     copy per covering interruption); an uncovered row appears once as
     ``NoMaintenance``. With ``one_row_per_key=True`` every row appears once.
     The marks are counted per key before the join, and copies are generated
-    after it, so the join itself is one-to-one.
+    after it in bounded chunks, so the join itself is one-to-one.
     """
     marks = interruptions.mark_counts(events, horizon_days)
     joined = rows.join(marks, KEY, "left").withColumn("n_marks", F.coalesce(F.col("n_marks"), F.lit(0)))
     labelled = joined.withColumn("Label", label_of(F.col("n_marks")))
     if not one_row_per_key:
-        copies = F.explode(F.array_repeat(F.lit(True), F.greatest(F.col("n_marks"), F.lit(1)).cast("int")))
-        labelled = labelled.select("*", copies.alias("_copy")).drop("_copy")
+        copies = labelled.withColumn("_copies", F.greatest(F.col("n_marks"), F.lit(1)))
+        labelled = explode_positions(copies, "_copies").drop("_copies", "_pos")
     return labelled.drop("n_marks")
 
 

@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetwatch.functions.copies import explode_positions
 from fleetwatch.operators.features import narrow_features
 from fleetwatch.settings import (
     FEATURE_COLUMNS,
@@ -63,7 +64,7 @@ def with_random_draw(df: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     Copies are never gathered in one task: identical rows are counted with a
     map-side partial aggregation, each distinct row takes the next block of
     positions within its group, and the copies are generated again from the
-    counts and spread over the shuffle partitions by their positions.
+    counts in bounded chunks spread over the shuffle partitions.
     """
     cols = df.columns
     model_values = [F.col("FH").cast("float"), F.col("FC").cast("int"), F.col("DM").cast("int"),
@@ -73,11 +74,10 @@ def with_random_draw(df: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     counted = counted.select("*", *(v.alias(n) for v, n in zip(model_values, names)))
     before = Window.partitionBy(*names).orderBy(*cols).rowsBetween(Window.unboundedPreceding, -1)
     ranged = counted.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    positions = F.explode(F.sequence(F.col("_off") + 1, F.col("_off") + F.col("_n"))).alias("_occ")
-    rows = ranged.select(*cols, *names, positions).repartition(*names, "_occ")
+    rows = explode_positions(ranged.select(*cols, *names, "_off", "_n"), "_n", "_off", "_occ")
     h = F.xxhash64(F.lit(seed), *(F.col(n) for n in names), F.col("_occ"))
     drawn = rows.withColumn("_draw", F.shiftrightunsigned(h, 11).cast("double") / float(1 << 53))
-    return drawn.drop(*names, "_occ")
+    return drawn.drop(*names, "_occ", "_off", "_n")
 
 
 def split_random(matrix: DataFrame, weights=SPLIT_WEIGHTS, seed: int = SPLIT_SEED) -> DataFrame:

@@ -127,3 +127,11 @@ def test_monthly_drift_agrees_with_backtest(spark):
     assert one.keys() == back.keys()
     for k in one:
         assert (one[k] is None and back[k] is None) or one[k] == pytest.approx(back[k])
+
+
+def test_positions_come_in_bounded_chunks(spark):
+    from fleetwatch.functions.copies import explode_positions
+
+    df = spark.createDataFrame([("a", 7, 10), ("b", 1, 0)], "k string, n long, off long")
+    got = explode_positions(df, "n", "off", "p", chunk=3).groupBy("k").agg(F.sort_array(F.collect_list("p")).alias("p"))
+    assert {r.k: r.p for r in got.collect()} == {"a": list(range(11, 18)), "b": [1]}
