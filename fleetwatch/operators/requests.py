@@ -78,6 +78,37 @@ def key_availability(util: DataFrame, files: DataFrame | None, sensor_means: Dat
     )
 
 
+# Largest number of distinct requested aircraft-days sent to every task to
+# narrow the inputs before the sensor files are parsed.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def narrow_to_requests(requests: DataFrame, util: DataFrame, files: DataFrame,
+                       max_keys: int = MAX_BROADCAST_KEYS) -> tuple[DataFrame, DataFrame]:
+    """Keep only the utilization rows and sensor files of requested aircraft-days.
+
+    Scoring needs the features of the requested keys only, and parsing sensor
+    files is the expensive part, so the files are narrowed by their name keys
+    before any parsing. The requested keys are counted first; when there are
+    at most ``max_keys`` they are broadcast to a map-side semi-join (no file
+    text moves). Beyond that bound the inputs are returned unchanged and the
+    whole table is parsed.
+    """
+    keys = requests.select(F.col("aircraft").alias("aircraft_id"), parse_ddmmyy("day_text").alias("day")).where(
+        F.col("aircraft_id").isNotNull() & F.col("day").isNotNull()
+    ).distinct()
+    if keys.count() > max_keys:
+        return util, files
+    wanted = F.broadcast(keys)
+    util_k = util.join(
+        wanted.select(F.col("aircraft_id").alias("aircraftid"), F.col("day").alias("timeid")),
+        ["aircraftid", "timeid"], "left_semi",
+    )
+    named = sensors.with_file_keys(files)
+    files_k = named.join(wanted, ["aircraft_id", "day"], "left_semi").select(*files.columns)
+    return util_k, files_k
+
+
 def with_status(requests: DataFrame, availability: DataFrame) -> DataFrame:
     """Attach the features and the status of each request.
 
@@ -108,6 +139,7 @@ def with_status(requests: DataFrame, availability: DataFrame) -> DataFrame:
 
 def request_status(requests: DataFrame, util: DataFrame, files: DataFrame) -> DataFrame:
     """``request_id, aircraft, day, status`` for every request."""
+    util, files = narrow_to_requests(requests, util, files)
     return with_status(requests, key_availability(util, files)).select("request_id", "aircraft", "day", "status")
 
 

@@ -24,6 +24,8 @@ def score_request_table(fitted: PipelineModel, requests: DataFrame, util: DataFr
     and the label is kept only for ``ok`` rows, so no branch of the plan is
     evaluated twice.
     """
+    if sensor_means is None:
+        util, files = req.narrow_to_requests(requests, util, files)
     rows = req.with_status(requests, req.key_availability(util, files, sensor_means))
     ok = F.col("status") == req.OK
     filled = rows.withColumns({c: F.when(ok, F.col(c)).otherwise(F.lit(0)) for c in ("FH", "FC", "DM", "SensorAVG")})

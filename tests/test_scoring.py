@@ -60,3 +60,20 @@ def test_hash_split_run_measures_its_held_out_rows(spark):
     assert measured[("accuracy", None)] == pytest.approx(correct / len(preds))
     buckets = model.split_by_key_hash(keyed).select("bucket", "part").distinct().collect()
     assert all((b.part == "train") == (b.bucket < 70) for b in buckets)
+
+
+def test_narrowing_to_requested_keys_changes_no_status(spark):
+    from fleetwatch.operators import requests as req
+    from fleetwatch.sources import read_requests, read_sensor_files, read_utilization
+
+    folder = data_dir("odd")
+    r, u, f = read_requests(spark, folder), read_utilization(spark, folder), read_sensor_files(spark, folder)
+    narrowed_u, narrowed_f = req.narrow_to_requests(r, u, f)
+    assert narrowed_f.count() < f.count()
+    full_u, full_f = req.narrow_to_requests(r, u, f, max_keys=0)  # beyond the bound: nothing narrowed
+    assert full_f.count() == f.count()
+    narrow = req.with_status(r, req.key_availability(narrowed_u, narrowed_f)).select("request_id", "status")
+    full = req.with_status(r, req.key_availability(full_u, full_f)).select("request_id", "status")
+    assert as_multiset(narrow.collect()) == as_multiset(full.collect())
+    plan = narrow._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
