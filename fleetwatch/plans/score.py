@@ -71,6 +71,7 @@ def score_one_request(spark: SparkSession, tables_dir: str, aircraft: str | None
         # whose path carries the typed texts are parsed
         util = util.where(F.col("aircraftid") == aircraft)
         files = files.where(F.col("path").contains(day_text) & F.col("path").contains(aircraft))
+    util, files = req.narrow_to_requests(typed, util, files)
     status_row = req.with_status(typed, req.key_availability(util, files)).select("status").first()
     if status_row is not None and status_row.status == req.OK:
         fitted = model.load_model(f"{latest_training_run(spark, tables_dir)}/model")
