@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatch.llm import mixture, personal_data, token_files, toxicity
+from fleetwatch.llm import mixture, personal_data, similar_sets, token_files, toxicity
 from fleetwatch.llm.pieces import piece_model
 from fleetwatch.llm.words import slices
 
@@ -82,3 +82,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the source mix takes, and when training first reads it."""
     plan = mixture.plan_mix(table(spark, tables_dir, "documents"))
     return plan.select("doc_id", "size", "source_size", "target", "taken", F.get("reads", F.lit(0))["position"].alias("first_position"))
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number of four-word shingles of each document, and the group of near copies it belongs to."""
+    return similar_sets.similar_documents(table(spark, tables_dir, "documents"))
