@@ -1,15 +1,12 @@
 """Find documents with similar sets of word n-grams: a Jaccard join over prefix trees.
 
 Every document's n-grams are put in one global order, rare ones first. Two
-similar sets then share one of their first few n-grams, and only documents that do
-are compared. A group that shares an n-gram stores its ordered sets in a trie. One
-walk over the trie compares all documents with all stored sets: sets that begin
-alike share the overlap counted so far, and a branch is left as soon as what remains of it
-cannot lift any document's overlap to the bound.
-
-The first comparison uses only the n-grams in the documents' first parts that others have too
-and gives clusters that hold every similar pair. The second compares whole sets
-within clusters. Exact copies are compared once.
+similar sets then share one of their first few n-grams. Documents that do, and
+whose remaining lengths still allow the overlap, form clusters; these hold every
+similar pair. A cluster stores its ordered sets in a trie. One walk over the trie
+compares all documents with all stored sets: sets that begin alike share the
+overlap counted so far, and a branch is left as soon as what remains of it cannot
+lift any document's overlap to the bound. Exact copies are compared once.
 """
 
 from __future__ import annotations
@@ -30,6 +27,8 @@ from fleetwatch.llm.words import slices, windows, words_of
 COUNTERS = 1 << 20
 #: Documents that one comparison takes at once.
 BLOCK = 512
+#: Places of a document's first n-grams, evenly spaced, whose order is known when it is compared.
+MARKS = 8
 
 
 def _sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
@@ -52,13 +51,8 @@ def _ordered(hashes: np.ndarray, classes: np.ndarray) -> np.ndarray:
     return np.unique(keys)
 
 
-def trie_links(sets: list[np.ndarray], sizes: np.ndarray, unseen: np.ndarray, shared: int, percent: int) -> list[tuple[int, int]]:
-    """Links that connect all sets whose Jaccard similarity may be ``percent`` or more; no more than one for each set.
-
-    ``sets`` hold the known part of each ordered set, ``sizes`` the sizes of the whole
-    sets, ``unseen`` how many elements could still match beyond the known part,
-    and ``shared`` how many common elements are left out of every set.
-    """
+def trie_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that connect all ordered sets with a Jaccard similarity of ``percent`` or more; fewer than there are sets."""
     n = len(sets)
     elements, flat = np.unique(np.concatenate(sets), return_inverse=True)
     lengths = np.array([len(s) for s in sets])
@@ -69,7 +63,7 @@ def trie_links(sets: list[np.ndarray], sizes: np.ndarray, unseen: np.ndarray, sh
     paths = [flat[a:b] for a, b in zip(cut, cut[1:])]
     order = np.array(sorted(range(n), key=lambda i: paths[i].tolist()))
     label, links = np.arange(n), []
-    stack = [(0, n, 0, np.full(n, shared))]
+    stack = [(0, n, 0, np.zeros(n, np.int64))]
     while stack:
         low, high, depth, overlap = stack.pop()
         one, other = paths[order[low]], paths[order[high - 1]]
@@ -80,16 +74,15 @@ def trie_links(sets: list[np.ndarray], sizes: np.ndarray, unseen: np.ndarray, sh
             run = one[depth:end]
             overlap = overlap + np.bincount(np.concatenate([holders[begin[e] : begin[e + 1]] for e in run]), minlength=n)
         below = order[low:high]
-        reach = overlap + np.minimum(lengths[below].max() - end, lengths) + np.maximum(unseen, unseen[below].max())
-        live = 100 * reach >= percent * (sizes + sizes[below].min() - reach)
+        reach = np.minimum(overlap + lengths[below].max() - end, lengths)
+        live = 100 * reach >= percent * (lengths + lengths[below].min() - reach)
         live &= label != label[below[0]] if (label[below] == label[below[0]]).all() else True
         if not live.any():
             continue
         here = low
         while here < high and len(paths[order[here]]) == end:
             i = order[here]
-            total = overlap + np.maximum(unseen, unseen[i])
-            near = np.flatnonzero((100 * total >= percent * (sizes + sizes[i] - total)) & (label != label[i]))
+            near = np.flatnonzero((100 * overlap >= percent * (lengths + lengths[i] - overlap)) & (label != label[i]))
             for old in np.unique(label[near]):
                 links.append((int(i), int(near[label[near] == old][0])))
             label[np.isin(label, label[near])] = label[i]
@@ -138,70 +131,102 @@ def _stored(table: DataFrame, purpose: str) -> DataFrame:
 
 def _summaries(documents: DataFrame, length: int, percent: int, classes) -> DataFrame:
     """doc_id, n_shingles, copy_key (equal for equal sets) and ``starts``: the first n-grams, one of which any similar set
-    shares. A task gives them for the first of equal sets only, the others have null."""
+    shares, with ``marks`` among them. A task gives these for the first of equal sets only, the others have null."""
 
     def summarise(batches):
         known = set()
         for batch in batches:
             for part in slices(batch, "text"):
-                ids, sizes, keys, starts = part.column("doc_id"), [], [], []
+                ids, sizes, keys, starts, marks = part.column("doc_id"), [], [], [], []
                 for s in _sets(part.column("text"), length):
                     s = _ordered(s, classes.value)
                     n = len(s)
                     key = np.array([n, s.sum(), (s * (s >> np.uint64(29) | np.uint64(1))).sum()], np.uint64).tobytes() if n else None
                     sizes.append(n)
                     keys.append(key)
-                    starts.append(s[: n - (percent * n + 99) // 100 + 1].view(np.int64) if n and key not in known else None)
+                    first = s[: n - (percent * n + 99) // 100 + 1].view(np.int64) if n and key not in known else None
+                    starts.append(first)
+                    marks.append(None if first is None else first[np.arange(MARKS) * (len(first) - 1) // (MARKS - 1)])
                     known.add(key)
-                yield pa.RecordBatch.from_arrays([ids, pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(starts, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "copy_key", "starts"])
+                yield pa.RecordBatch.from_arrays([ids, pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), *(pa.array(x, pa.list_(pa.int64())) for x in (starts, marks))], ["doc_id", "n_shingles", "copy_key", "starts", "marks"])
+
+    return documents.select("doc_id", "text").mapInArrow(summarise, "doc_id long, n_shingles long, copy_key binary, starts array<long>, marks array<long>")
+
 
-    return documents.select("doc_id", "text").mapInArrow(summarise, "doc_id long, n_shingles long, copy_key binary, starts array<long>")
+def _possible_links(group, size, known, rest, marks, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of the same group that may be similar, as links that connect all such pairs. Rows of a group lie together.
+
+    Beyond the smaller of their two last known n-grams, a pair shares at most what the one with
+    less left still has; up to there, at most what both share with others.
+    """
+    last, label, links = marks[:, -1], np.arange(len(group)), []
+    places = np.arange(MARKS) * (known[:, None] - 1) // (MARKS - 1)
+
+    def left(a, b):
+        passed = (marks[a] <= last[b][:, None]).sum(1)
+        place = np.where(passed > 0, places[a, np.maximum(passed, 1) - 1], -1)
+        return size[a] - 1 - place
+
+    a = np.arange(len(group))
+    for shift in range(1, len(group)):
+        a = a[a + shift < len(group)]
+        a = a[group[a + shift] == group[a]]
+        if not len(a):
+            break
+        open_ = a[label[a] != label[a + shift]]
+        b = open_ + shift
+        common = 1 + np.minimum(rest[open_], rest[b]) + np.minimum(left(open_, b), left(b, open_))
+        near = 100 * common >= percent * (size[open_] + size[b] - common)
+        links.append((open_[near], b[near]))
+        label[b[near]] = label[open_[near]]  # equal labels are connected by links already given
+    return tuple(np.concatenate(x) for x in zip(*links)) if links else (a[:0], a[:0])
 
 
 def _cluster_links(summaries: DataFrame, percent: int) -> DataFrame:
     """Links between documents that may be similar, judged by the first n-grams that they share with others."""
-    starts = summaries.select("doc_id", "n_shingles", F.size("starts").alias("n_starts"), F.posexplode("starts").alias("place", "gram")).repartition("gram")
+    starts = summaries.select("doc_id", F.posexplode("starts").alias("place", "gram")).repartition("gram")
     several = starts.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    lists = starts.join(several, "gram").groupBy("doc_id", "n_shingles", "n_starts").agg(F.array_sort(F.collect_list(F.struct("place", "gram"))).alias("shared"))
+    lists = starts.join(several, "gram").groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("place", "gram"))).alias("shared"))
     members = (
-        lists.select("doc_id", "n_shingles", (F.col("n_shingles") - F.col("n_starts")).alias("unseen"), F.col("shared.gram").alias("grams"))
+        lists.join(summaries.select("doc_id", "n_shingles", F.size("starts").cast("long").alias("known"), "marks"), "doc_id")
+        .select("doc_id", "n_shingles", "known", "marks", F.col("shared.gram").alias("grams"))
         .select("*", F.posexplode("grams").alias("place", "gram"))
-        .select("gram", "doc_id", "n_shingles", "unseen", F.slice("grams", F.col("place") + 2, F.size("grams")).alias("rest"))
+        .select("gram", "doc_id", "n_shingles", "known", "marks", (F.size("grams") - 1 - F.col("place")).cast("long").alias("rest"))
     )
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
-    def link(batches):
-        """Groups of more than four blocks are linked as a whole, which is always safe and needs no comparison."""
-        found: list[tuple[int, int]] = []
-        group, rows, hub = None, [], None
-
-        def close():
-            nonlocal rows
-            if len(rows) > 1:
-                ids, sizes, unseen, rest = zip(*rows)
-                pairs = trie_links([np.array(r, np.int64) for r in rest], np.array(sizes), np.array(unseen), 1, percent)
-                found.extend((ids[i], ids[j]) for i, j in pairs)
-            rows = []
+    def compare(rows: pa.Table) -> pa.RecordBatch:
+        group, ids, size, known = (rows.column(c).to_numpy() for c in ("gram", "doc_id", "n_shingles", "known"))
+        marks = rows.column("marks").combine_chunks().flatten().to_numpy().reshape(-1, MARKS)
+        rest = rows.column("rest").to_numpy()
+        links = _possible_links(group, size, known, rest, marks, percent)
+        return pa.RecordBatch.from_arrays([pa.array(ids[i], pa.int64()) for i in links], schema=schema)
 
+    def link(batches):
+        """Takes whole groups at a time. Documents of one beyond four blocks are all linked to its first, which is
+        always safe and needs no comparison."""
+        held, hub = None, None
         for batch in batches:
-            columns = [batch.column(c).to_pylist() for c in ("gram", "doc_id", "n_shingles", "unseen", "rest")]
-            for gram, *row in zip(*columns):
-                if gram != group:
-                    close()
-                    group, hub = gram, None
-                if hub is not None:
-                    found.append((hub, row[0]))
+            rows = pa.Table.from_batches([batch])
+            if hub is not None:
+                same = int(np.searchsorted(rows.column("gram").to_numpy(), hub[0], "right"))
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id").slice(0, same).combine_chunks(), pa.array([hub[1]] * same, pa.int64())], schema=schema)
+                rows = rows.slice(same)
+                if not rows.num_rows:
                     continue
-                rows.append(row)
-                if len(rows) > 4 * BLOCK:
-                    hub = rows[0][0]
-                    found += [(hub, r[0]) for r in rows[1:]]
-                    rows = []
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
-                found.clear()
-        close()
-        if found:
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
+                hub = None
+            held = rows if held is None else pa.concat_tables([held, rows])
+            group = held.column("gram").to_numpy()
+            whole = int(np.searchsorted(group, group[-1]))
+            if whole:
+                yield compare(held.slice(0, whole))
+            held = held.slice(whole)
+            if held.num_rows > 4 * BLOCK:
+                ids = held.column("doc_id").combine_chunks()
+                hub, held = (group[-1], ids[0].as_py()), None
+                yield pa.RecordBatch.from_arrays([ids, pa.array([hub[1]] * len(ids), pa.int64())], schema=schema)
+        if held is not None and held.num_rows:
+            yield compare(held)
 
     return members.repartition("gram").sortWithinPartitions("gram").mapInArrow(link, "a long, b long").distinct()
 
@@ -215,7 +240,7 @@ def _compare(members: DataFrame, percent: int) -> DataFrame:
             own = {d: np.frombuffer(g, np.int64) for _, d, g in group}
             ids, sets = list(own), list(own.values())
             if len(ids) > 1:
-                pairs = trie_links(sets, np.array([len(s) for s in sets]), np.zeros(len(sets), np.int64), 0, percent)
+                pairs = trie_links(sets, percent)
                 if pairs:
                     yield pa.RecordBatch.from_arrays([pa.array([ids[i] for i in c], pa.int64()) for c in zip(*pairs)], ["a", "b"])
 
