@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatch.llm import mixture, personal_data, similar_sets, token_files, toxicity
+from fleetwatch.llm import mixture, near_vectors, personal_data, repeats, similar_sets, token_files, top_k, toxicity
 from fleetwatch.llm.pieces import piece_model
 from fleetwatch.llm.words import slices
 
@@ -87,3 +87,20 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The number of four-word shingles of each document, and the group of near copies it belongs to."""
     return similar_sets.similar_documents(table(spark, tables_dir, "documents"))
+
+
+def near_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and group of each embedding vector; one vector of each group is kept."""
+    found = near_vectors.near_vectors(table(spark, tables_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    return top_k.top_k(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document repeat earlier passages, and a digest of the rest."""
+    found = repeats.remove_repeats(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
