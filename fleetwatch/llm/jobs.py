@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatch.llm import mixture, near_vectors, personal_data, repeats, similar_sets, token_files, top_k, toxicity
+from fleetwatch.llm import language_model, mixture, near_vectors, personal_data, repeats, similar_sets, token_files, top_k, toxicity
 from fleetwatch.llm.pieces import piece_model
 from fleetwatch.llm.words import slices
 
@@ -104,3 +104,12 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document repeat earlier passages, and a digest of the rest."""
     found = repeats.remove_repeats(table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of each document; a seventh, by a hash of doc_id, is held out of training."""
+    documents = table(spark, tables_dir, "documents")
+    held_out = _crc32("doc_id") % 7 == 2
+    model = language_model.train(documents.where(~held_out))
+    found = language_model.score(documents, model)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
