@@ -185,7 +185,8 @@ def _possible_links(group, size, known, rest, marks, percent: int) -> tuple[np.n
 def _cluster_links(summaries: DataFrame, percent: int) -> DataFrame:
     """Links between documents that may be similar, judged by the first n-grams that they share with others."""
     starts = summaries.select("doc_id", F.posexplode("starts").alias("place", "gram")).repartition("gram")
-    several = starts.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    one = F.struct("doc_id", "place")  # with all columns, so that both readers share one shuffle
+    several = starts.groupBy("gram").agg(F.min(one).alias("first"), F.max(one).alias("last")).where("first != last").select("gram")
     lists = starts.join(several, "gram").groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("place", "gram"))).alias("shared"))
     members = (
         lists.join(summaries.select("doc_id", "n_shingles", F.size("starts").cast("long").alias("known"), "marks"), "doc_id")
