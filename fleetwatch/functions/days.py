@@ -20,7 +20,7 @@ def parse_ddmmyy(text: Column | str) -> Column:
     yy = F.substring(t, 5, 2)
     century = F.when(yy.cast("int") <= CENTURY_PIVOT, F.lit("20")).otherwise(F.lit("19"))
     full = F.concat(F.substring(t, 1, 4), century, yy)
-    return F.when(t.rlike("^[0-9]{6}$"), F.try_to_date(full, "ddMMyyyy"))
+    return F.when(t.rlike(r"\A[0-9]{6}\z"), F.try_to_date(full, "ddMMyyyy"))
 
 
 def month_start(day: Column | str) -> Column:

@@ -50,15 +50,19 @@ def repeated_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def key_availability(util: DataFrame, files: DataFrame | None, sensor_means: DataFrame | None = None) -> DataFrame:
-    """Per aircraft-day: one KPI-complete utilization row (any) and the sensor mean.
+def key_availability(requests: DataFrame, util: DataFrame, files: DataFrame | None,
+                     sensor_means: DataFrame | None = None) -> DataFrame:
+    """Per requested aircraft-day: one KPI-complete utilization row (any) and the sensor mean.
 
-    Both inputs are reduced to one row per key before the full outer join,
-    so the result has exactly one row per key seen on either side.
+    The distinct valid keys of ``requests`` are joined to each side, both reduced to one
+    row per key before, so file texts are parsed where they are read and never move.
     ``has_utilization`` and ``has_sensor`` tell which side is present.
     ``sensor_means`` may pass aircraft-day means already computed from the
     files, in which case ``files`` is not read.
     """
+    keys = requests.select(F.col("aircraft").alias("aircraft_id"), parse_ddmmyy("day_text").alias("day")).where(
+        F.col("aircraft_id").isNotNull() & F.col("day").isNotNull()
+    ).distinct()
     # any one KPI row per key: de-duplication keeps whole rows and runs as a
     # hash aggregation with map-side partial de-duplication
     kpis = utilization.keyed_kpis(util).select("aircraft_id", "day", "FH", "FC", "DM")
@@ -66,7 +70,7 @@ def key_availability(util: DataFrame, files: DataFrame | None, sensor_means: Dat
     if sensor_means is None:
         sensor_means = sensors.daily_sensor_mean(files)
     sensor = sensor_means.select("aircraft_id", "day", "SensorAVG")
-    return one_util.join(sensor, ["aircraft_id", "day"], "full_outer").select(
+    return keys.join(one_util, ["aircraft_id", "day"], "left").join(sensor, ["aircraft_id", "day"], "left").select(
         "aircraft_id",
         "day",
         "FH",
@@ -78,37 +82,6 @@ def key_availability(util: DataFrame, files: DataFrame | None, sensor_means: Dat
     )
 
 
-# Largest number of distinct requested aircraft-days sent to every task to
-# narrow the inputs before the sensor files are parsed.
-MAX_BROADCAST_KEYS = 1_000_000
-
-
-def narrow_to_requests(requests: DataFrame, util: DataFrame, files: DataFrame,
-                       max_keys: int = MAX_BROADCAST_KEYS) -> tuple[DataFrame, DataFrame]:
-    """Keep only the utilization rows and sensor files of requested aircraft-days.
-
-    Scoring needs the features of the requested keys only, and parsing sensor
-    files is the expensive part, so the files are narrowed by their name keys
-    before any parsing. The requested keys are counted first; when there are
-    at most ``max_keys`` they are broadcast to a map-side semi-join (no file
-    text moves). Beyond that bound the inputs are returned unchanged and the
-    whole table is parsed.
-    """
-    keys = requests.select(F.col("aircraft").alias("aircraft_id"), parse_ddmmyy("day_text").alias("day")).where(
-        F.col("aircraft_id").isNotNull() & F.col("day").isNotNull()
-    ).distinct()
-    if keys.count() > max_keys:
-        return util, files
-    wanted = F.broadcast(keys)
-    util_k = util.join(
-        wanted.select(F.col("aircraft_id").alias("aircraftid"), F.col("day").alias("timeid")),
-        ["aircraftid", "timeid"], "left_semi",
-    )
-    named = sensors.with_file_keys(files)
-    files_k = named.join(wanted, ["aircraft_id", "day"], "left_semi").select(*files.columns)
-    return util_k, files_k
-
-
 def with_status(requests: DataFrame, availability: DataFrame) -> DataFrame:
     """Attach the features and the status of each request.
 
@@ -139,8 +112,7 @@ def with_status(requests: DataFrame, availability: DataFrame) -> DataFrame:
 
 def request_status(requests: DataFrame, util: DataFrame, files: DataFrame) -> DataFrame:
     """``request_id, aircraft, day, status`` for every request."""
-    util, files = narrow_to_requests(requests, util, files)
-    return with_status(requests, key_availability(util, files)).select("request_id", "aircraft", "day", "status")
+    return with_status(requests, key_availability(requests, util, files)).select("request_id", "aircraft", "day", "status")
 
 
 def lookup_utilization(requests: DataFrame, util: DataFrame) -> DataFrame:

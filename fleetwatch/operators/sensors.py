@@ -101,26 +101,6 @@ def _kept_pieces(pieces: Column, rule: str) -> Column:
     raise ValueError(f"unknown reading rule {rule!r}")
 
 
-def spread_files(files: DataFrame) -> DataFrame:
-    """Spread file rows over all cores when the scan yields fewer partitions than that.
-
-    Parsing is CPU-bound per file. A large landing area is read in far more
-    splits than there are cores, and nothing moves; a small table stored as
-    one Parquet row group would otherwise be parsed by a single task, so its
-    rows are first dealt round-robin to ``defaultParallelism`` partitions.
-    """
-    if files.isStreaming:
-        return files
-    try:
-        target = files.sparkSession.sparkContext.defaultParallelism
-        splits = files.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
-        return files
-    if splits < target:
-        return files.repartition(target)
-    return files
-
-
 def parse_files(files: DataFrame, rule: str = DEFAULT_RULE, with_ts: bool = False) -> DataFrame:
     """One row per file with its keys, kept readings and readability.
 
@@ -150,7 +130,7 @@ def parse_files(files: DataFrame, rule: str = DEFAULT_RULE, with_ts: bool = Fals
 
     # the text is split once, in its own projection, and dropped right after;
     # each reading's field is matched once, then converted from the captured text
-    keyed = with_file_keys(spread_files(files)).select(
+    keyed = with_file_keys(files).select(
         "path", "arrived_at", "aircraft_id", "day", F.split("content", "\n").alias("pieces")
     )
     parsed = keyed.select(

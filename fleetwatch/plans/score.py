@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetwatch.operators import features, model
 from fleetwatch.operators import requests as req
-from fleetwatch.plans.train import latest_training_run
+from fleetwatch.plans.train import latest_model
 from fleetwatch.sources import read_requests, read_sensor_files, read_utilization, work_path
 
 SCORE_COLUMNS = ["request_id", "aircraft_id", "day", "status", "predicted_label"]
@@ -24,9 +24,11 @@ def score_request_table(fitted: PipelineModel, requests: DataFrame, util: DataFr
     and the label is kept only for ``ok`` rows, so no branch of the plan is
     evaluated twice.
     """
-    if sensor_means is None:
-        util, files = req.narrow_to_requests(requests, util, files)
-    rows = req.with_status(requests, req.key_availability(util, files, sensor_means))
+    return predict_requests(fitted, req.with_status(requests, req.key_availability(requests, util, files, sensor_means)))
+
+
+def predict_requests(fitted: PipelineModel, rows: DataFrame) -> DataFrame:
+    """The model's label for requests that already have their features and status."""
     ok = F.col("status") == req.OK
     filled = rows.withColumns({c: F.when(ok, F.col(c)).otherwise(F.lit(0)) for c in ("FH", "FC", "DM", "SensorAVG")})
     scored = model.predict(fitted, filled)
@@ -39,9 +41,9 @@ def score_request_table(fitted: PipelineModel, requests: DataFrame, util: DataFr
     )
 
 
-def score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every request with the newest saved model over these tables."""
-    fitted = model.load_model(f"{latest_training_run(spark, tables_dir)}/model")
+def score_requests(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score every request with the model at ``model_path``, or the newest saved one over these tables."""
+    fitted = model.load_model(model_path or latest_model(spark, tables_dir))
     return score_request_table(
         fitted, read_requests(spark, tables_dir), read_utilization(spark, tables_dir),
         read_sensor_files(spark, tables_dir),
@@ -49,7 +51,7 @@ def score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_one_request(spark: SparkSession, tables_dir: str, aircraft: str | None = None,
-                      day_text: str | None = None) -> DataFrame:
+                      day_text: str | None = None, model_path: str | None = None) -> DataFrame:
     """Interactive form: one typed registration and ``ddmmyy`` day, exactly one result row.
 
     Without arguments the earliest request of the request table is taken as
@@ -71,19 +73,17 @@ def score_one_request(spark: SparkSession, tables_dir: str, aircraft: str | None
         # whose path carries the typed texts are parsed
         util = util.where(F.col("aircraftid") == aircraft)
         files = files.where(F.col("path").contains(day_text) & F.col("path").contains(aircraft))
-    util, files = req.narrow_to_requests(typed, util, files)
-    status_row = req.with_status(typed, req.key_availability(util, files)).select("status").first()
-    if status_row is not None and status_row.status == req.OK:
-        fitted = model.load_model(f"{latest_training_run(spark, tables_dir)}/model")
-        return score_request_table(fitted, typed, util, files).select("aircraft_id", "day", "status", "predicted_label")
-    return req.with_status(typed, req.key_availability(util, files)).select(
-        F.col("aircraft").alias("aircraft_id"), "day", "status", F.lit(None).cast("string").alias("predicted_label")
-    )
+    rows = req.with_status(typed, req.key_availability(typed, util, files))
+    found = spark.createDataFrame(rows.collect(), rows.schema)  # one row: the files are parsed once
+    if found.where(F.col("status") == req.OK).isEmpty():
+        return found.select(F.col("aircraft").alias("aircraft_id"), "day", "status", F.lit(None).cast("string").alias("predicted_label"))
+    fitted = model.load_model(model_path or latest_model(spark, tables_dir))
+    return predict_requests(fitted, found).select("aircraft_id", "day", "status", "predicted_label")
 
 
-def score_all_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_all_days(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Score every aircraft-day with features and write the scored table."""
-    fitted = model.load_model(f"{latest_training_run(spark, tables_dir)}/model")
+    fitted = model.load_model(model_path or latest_model(spark, tables_dir))
     rows = features.narrow_features(
         features.daily_features(read_utilization(spark, tables_dir), read_sensor_files(spark, tables_dir))
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetwatch.operators import model, sensors, utilization
 from fleetwatch.plans.sql_fragments import kept_readings_cte, with_ctes
-from fleetwatch.plans.train import latest_training_run
+from fleetwatch.plans.train import latest_model
 from fleetwatch.plans.utilization import current_table
 from fleetwatch.sources import read_sensor_files, read_utilization, work_path
 from fleetwatch.streaming import jobs
@@ -35,10 +35,12 @@ def _readings(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def ingest_sensor_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse every sensor file once into the readings table, quarantining bad files.
 
-    The table's files are consumed through a checkpointed stream, so a rerun
-    after a stop ingests only what was not committed and never a file twice.
+    Files are told apart by their path, so a rerun takes in only what is new, however
+    the table has been split or rewritten meanwhile. A run that stops is redone as a whole.
     """
-    return _readings(spark, tables_dir, "ingest_sensor_readings")
+    out = f"{_base(spark, tables_dir, 'ingest_sensor_readings')}/out"
+    jobs.write_readings_batch(read_sensor_files(spark, tables_dir), jobs.next_batch_id(spark, out), out)
+    return jobs.readings_table(spark, out)
 
 
 INGEST_SENSOR_READINGS_SQL = with_ctes(kept_readings_cte()) + """
@@ -102,7 +104,7 @@ def stream_training_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score requests as a stream, each against the data that had arrived when it was made."""
     base = _base(spark, tables_dir, "score_requests")
-    fitted = model.load_model(f"{latest_training_run(spark, tables_dir)}/model")
+    fitted = model.load_model(latest_model(spark, tables_dir))
     kpis = utilization.keyed_kpis(read_utilization(spark, tables_dir))
     sums = sensors.good_files(read_sensor_files(spark, tables_dir)).select(
         "aircraft_id", "day", "arrived_at", "total", "n"

@@ -84,6 +84,16 @@ def latest_training_run(spark: SparkSession, tables_dir: str, split: str = RANDO
     return run if run is not None else new_training_run(spark, tables_dir, split)
 
 
+def latest_model(spark: SparkSession, tables_dir: str) -> str:
+    """Path of the newest committed model over these tables, from a training or a nightly run.
+
+    Trains one if there is none. Names of runs begin with the time of their start.
+    """
+    found = [runs.latest_committed(spark, d) for d in (training_runs_dir(spark, tables_dir), work_path(spark, tables_dir, "nightly"))]
+    newest = max((r for r in found if r is not None), key=lambda r: r.rsplit("/", 1)[1], default=None)
+    return f"{newest or new_training_run(spark, tables_dir)}/model"
+
+
 def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on a random 70% of the matrix read back from its CSV export; metrics of the rest."""
     run = new_training_run(spark, tables_dir, RANDOM)
@@ -197,7 +207,7 @@ def backtest_saved_model(spark: SparkSession, tables_dir: str, model_path: str |
                          day_from: str = BACKTEST_FROM, day_to: str = BACKTEST_TO) -> DataFrame:
     """Metrics and confusion counts of a saved model over the matrix rows of a day range."""
     if model_path is None:
-        model_path = f"{latest_training_run(spark, tables_dir)}/model"
+        model_path = latest_model(spark, tables_dir)
     fitted = model.load_model(model_path)
     rows = _matrix(spark, tables_dir).where(F.col("day").between(F.lit(day_from).cast("date"), F.lit(day_to).cast("date")))
     scored = model.predict(fitted, rows)
@@ -213,7 +223,7 @@ def fleet_model_drift(spark: SparkSession, tables_dir: str, model_path: str | No
     signals that the relation between features and maintenance moved.
     """
     if model_path is None:
-        model_path = f"{latest_training_run(spark, tables_dir)}/model"
+        model_path = latest_model(spark, tables_dir)
     fitted = model.load_model(model_path)
     scored = model.predict(fitted, _matrix(spark, tables_dir)).select(
         F.trunc("day", "month").alias("month"),

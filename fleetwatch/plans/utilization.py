@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from fleetwatch import schemas
 from fleetwatch.operators import utilization
 from fleetwatch.plans.sql_fragments import KPIS_CTE, with_ctes
 from fleetwatch.sources import read_utilization, work_path
@@ -71,7 +72,10 @@ def merge_utilization(spark: SparkSession, incoming: DataFrame, store_dir: str)
             fresh = new
         batch = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
         fresh.write.mode("overwrite").partitionBy("year").parquet(f"{rows_dir}/batch={batch}")
-        affected = _read_store(spark, rows_dir).join(years, "year", "left_semi")
+        stored = _read_store(spark, rows_dir)
+        if stored is None:  # nothing has ever been loaded
+            return spark.createDataFrame([], incoming.select(*cols).schema)
+        affected = stored.join(years, "year", "left_semi")
         current = utilization.current_utilization(affected).withColumn("year", F.year("timeid"))
         (current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("year").parquet(f"{store_dir}/current"))
@@ -82,7 +86,10 @@ def merge_utilization(spark: SparkSession, incoming: DataFrame, store_dir: str)
 
 def current_table(spark: SparkSession, store_dir: str) -> DataFrame:
     """The current utilization table kept by :func:`merge_utilization`."""
-    return spark.read.parquet(f"{store_dir}/current").drop("year")
+    try:
+        return spark.read.parquet(f"{store_dir}/current").drop("year")
+    except AnalysisException:
+        return spark.createDataFrame([], schemas.SOURCES["aircraft_utilization"])
 
 
 def _read_store(spark: SparkSession, rows_dir: str) -> DataFrame | None:

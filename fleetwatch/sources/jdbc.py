@@ -63,6 +63,8 @@ def read_interruptions_jdbc(spark: SparkSession, url: str, table: str, **options
     """The interruption log from the maintenance database, in the source column names."""
     df = read_jdbc_table(spark, url, table, **options)
     present = {c.lower() for c in df.columns}
+    if "interruption_id" not in present:
+        raise ValueError(f"{table} has no column interruption_id, which tells resent rows from new ones")
 
     def col(name: str, sql_type: str) -> str:
         return f"CAST({name} AS {sql_type}) AS {name}" if name in present else f"CAST(NULL AS {sql_type}) AS {name}"

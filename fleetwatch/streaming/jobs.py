@@ -35,19 +35,12 @@ AVAILABLE_NOW = {"availableNow": True}
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the source table ``name``: every Parquet file landing in it becomes input once.
 
-    ``<tables_dir>/<name>.parquet`` may be a folder of part files or a single
-    file in ``tables_dir``; new files arriving there are picked up by later
-    micro-batches.
+    ``<tables_dir>/<name>.parquet`` may be a folder of part files or a single file.
     """
-    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
     reader = spark.readStream.schema(schemas.SOURCES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = spark.read.schema(schemas.SOURCES[name]).parquet(path).inputFiles()
-    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
-    if single_file:
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
-    return reader.parquet(path)
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parque[t]")  # a pattern may match either
 
 
 def _start(stream_writer, checkpoint: str, trigger: dict) -> StreamingQuery:
@@ -65,6 +58,26 @@ def read_batches(spark: SparkSession, folder: str, schema: str | None = None) ->
         return None
 
 
+def unseen_files(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
+    """Sensor files of a batch that no other batch has taken in, so that a rewritten source table repeats none."""
+    seen = read_batches(batch.sparkSession, f"{out_dir}/taken_in", "path string, batch_id long")
+    if seen is None:
+        return batch
+    return batch.join(seen.where(F.col("batch_id") != batch_id).select("path"), "path", "left_anti")
+
+
+def record_files(files: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Note the files of a batch once all its outputs are written."""
+    files.select("path").write.mode("overwrite").parquet(f"{out_dir}/taken_in/batch_id={batch_id}")
+
+
+def next_batch_id(spark: SparkSession, out_dir: str) -> int:
+    """The id after the last batch that was written completely."""
+    seen = read_batches(spark, f"{out_dir}/taken_in", "path string, batch_id long")
+    last = seen.agg(F.max("batch_id")).first()[0] if seen is not None else None
+    return 0 if last is None else last + 1
+
+
 # --- sensor readings -------------------------------------------------------------
 
 READINGS_SCHEMA = (
@@ -80,13 +93,15 @@ def write_readings_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     quarantined too. Both outputs replace the folder of this batch id, so a
     replayed batch overwrites instead of appending twice.
     """
-    parsed = sensors.parse_files(batch, sensors.DEFAULT_RULE, with_ts=True).persist(StorageLevel.MEMORY_AND_DISK)
+    new = unseen_files(batch, batch_id, out_dir)
+    parsed = sensors.parse_files(new, sensors.DEFAULT_RULE, with_ts=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         good = parsed.where(F.col("reason").isNull()).select("path", "aircraft_id", "day", F.explode("readings").alias("r"))
         good.select("path", "r.line_no", "aircraft_id", "day", "r.ts", "r.value").write.mode("overwrite").parquet(
             f"{out_dir}/readings/batch_id={batch_id}"
         )
         sensors.quarantine_of_parsed(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
+        record_files(parsed, batch_id, out_dir)
     finally:
         parsed.unpersist()
 
@@ -110,13 +125,15 @@ PARTIALS_SCHEMA = "aircraft_id string, day date, total double, n_readings long,
 
 def write_sensor_partials(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Append the batch's per aircraft-day sums (total, readings, files) to the partials log."""
-    good = sensors.good_files(batch)
+    new = unseen_files(batch, batch_id, out_dir)
+    good = sensors.good_files(new)
     partial = good.groupBy("aircraft_id", "day").agg(
         F.sum("total").alias("total"),
         F.sum("n").cast("long").alias("n_readings"),
         F.count(F.lit(1)).alias("n_files"),
     )
     partial.write.mode("overwrite").parquet(f"{out_dir}/partials/batch_id={batch_id}")
+    record_files(new, batch_id, out_dir)
 
 
 def start_daily_sensor_mean(files: DataFrame, out_dir: str, checkpoint: str,

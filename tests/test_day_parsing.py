@@ -24,3 +24,9 @@ def test_ddmmyy_parsing_matches_sql(spark):
     con.register("texts", df.toPandas())
     want = dict(con.sql(f"SELECT t, {parse_ddmmyy_sql('t')} FROM texts").fetchall())
     assert got == want
+
+
+def test_line_breaks_and_padding_are_no_days(spark):
+    texts = ["010117", "010117\n", "010117\r", " 010117", "310217", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_ddmmyy("t").alias("d")).collect()
+    assert [str(r.d) for r in rows] == ["2017-01-01"] + ["None"] * 6

@@ -62,18 +62,25 @@ def test_hash_split_run_measures_its_held_out_rows(spark):
     assert all((b.part == "train") == (b.bucket < 70) for b in buckets)
 
 
-def test_narrowing_to_requested_keys_changes_no_status(spark):
+def test_request_status_starts_no_job_and_moves_no_file_text(spark):
     from fleetwatch.operators import requests as req
     from fleetwatch.sources import read_requests, read_sensor_files, read_utilization
 
     folder = data_dir("odd")
-    r, u, f = read_requests(spark, folder), read_utilization(spark, folder), read_sensor_files(spark, folder)
-    narrowed_u, narrowed_f = req.narrow_to_requests(r, u, f)
-    assert narrowed_f.count() < f.count()
-    full_u, full_f = req.narrow_to_requests(r, u, f, max_keys=0)  # beyond the bound: nothing narrowed
-    assert full_f.count() == f.count()
-    narrow = req.with_status(r, req.key_availability(narrowed_u, narrowed_f)).select("request_id", "status")
-    full = req.with_status(r, req.key_availability(full_u, full_f)).select("request_id", "status")
-    assert as_multiset(narrow.collect()) == as_multiset(full.collect())
-    plan = narrow._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    tracker = spark.sparkContext.statusTracker()
+    before = set(tracker.getJobIdsForGroup())
+    found = req.request_status(read_requests(spark, folder), read_utilization(spark, folder), read_sensor_files(spark, folder))
+    assert set(tracker.getJobIdsForGroup()) == before
+    exchanges = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
+    assert exchanges and not any("content" in line for line in exchanges)
+
+
+def test_scoring_takes_the_model_of_a_nightly_run(spark):
+    from fleetwatch.plans import nightly, train
+
+    folder = data_dir("sf0.001")
+    scored = as_multiset(nightly.nightly_run(spark, folder).collect())
+    newest = train.latest_model(spark, folder)
+    assert "/nightly/" in newest
+    assert as_multiset(score.score_requests(spark, folder).collect()) == scored
+    assert train.latest_model(spark, folder) == newest

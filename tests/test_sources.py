@@ -70,3 +70,12 @@ def test_unreadable_csv_fields_become_null(spark, tmp_path):
 def test_partitioned_jdbc_read_needs_bounds(spark):
     with pytest.raises(ValueError):
         read_jdbc_table(spark, "jdbc:none", "t", partition_column="timeid", num_partitions=4)
+
+
+def test_an_empty_first_load_gives_an_empty_table(spark, tmp_path):
+    from fleetwatch.plans.utilization import merge_utilization
+    from fleetwatch.sources import read_utilization
+    from tests.conftest import data_dir
+
+    empty = read_utilization(spark, data_dir("sf0.001")).limit(0)
+    assert merge_utilization(spark, empty, f"{tmp_path}/store").collect() == []

@@ -173,3 +173,19 @@ def test_readings_ingest_survives_a_stop(spark):
     finally:
         shutil.rmtree(landing)
         shutil.rmtree(work)
+
+
+def test_a_rewritten_table_repeats_and_loses_no_sensor_file(spark):
+    src = data_dir("sf0.001")
+    landing = tempfile.mkdtemp(prefix="fleetwatch-landing-")
+    try:
+        table = f"{landing}/sensor_files.parquet"
+        whole = spark.read.parquet(f"{src}/sensor_files.parquet")
+        want = as_multiset(duck(src).sql(streams.INGEST_SENSOR_READINGS_SQL).fetchall())
+        whole.where("hash(path) % 2 = 0").coalesce(1).write.parquet(table)
+        assert len(streams.ingest_sensor_readings(spark, landing).collect()) < len(want)
+        whole.repartition(3).write.mode("overwrite").parquet(table)
+        assert as_multiset(streams.ingest_sensor_readings(spark, landing).collect()) == want
+        assert as_multiset(streams.ingest_sensor_readings(spark, landing).collect()) == want
+    finally:
+        shutil.rmtree(landing)
