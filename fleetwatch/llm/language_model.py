@@ -4,7 +4,7 @@ Level k holds all distinct k-word sequences of the training texts, sorted by the
 their first k - 1 words in the level above, then by word. Monotone pointers, in Elias-Fano
 coding, tell where the followers of each context begin. Each entry has its smoothed
 probability (absolute discounting, interpolated with the shorter context), quantised to
-16 bits. A lookup searches a word's successor among the followers of its context only.
+8 bits. A lookup searches a word's successor among the followers of its context only.
 
 Every level is counted by all tasks together and split by ranges of contexts into
 files in the shared folder, so neither building nor scoring needs a level in one place.
@@ -26,14 +26,14 @@ from fleetwatch.llm.words import slices, words_of
 #: The hash that stands for the end of a text.
 END = np.uint64(0x5DEECE66D)
 DISCOUNT = 0.75
-#: Steps of a logarithm (base 10) in the stored codes.
-STEPS = 4096
+#: Steps of a logarithm (base 10) in the stored codes, which reach down to 1e-12.
+STEPS = 20
 #: Training words for each file of a level.
 SHARD_WORDS = 4_000_000
 
 
 def _code(log: np.ndarray) -> np.ndarray:
-    return np.clip(np.round(-log * STEPS), 0, 65535).astype(np.uint16)
+    return np.clip(np.round(-log * STEPS), 0, 255).astype(np.uint8)
 
 
 class Monotone:
@@ -91,7 +91,7 @@ def _word_shard(folder: str, name: str):
 @cache
 def _shard(folder: str, name: str):
     pointers = Monotone(*(map_array(folder, name, k, t) for k, t in (("low", "u1"), ("high", "<u8"), ("ranks", "<i8"))))
-    return pointers, *(map_array(folder, name, k, t) for k, t in (("words", "<u4"), ("codes", "<u2"), ("backoff", "<u2")))
+    return pointers, *(map_array(folder, name, k, t) for k, t in (("words", "<u4"), ("codes", "u1"), ("backoff", "u1")))
 
 
 def _runs(sorted_values: np.ndarray, starts: list[int]):
@@ -215,7 +215,7 @@ def _count(texts: DataFrame, sequences, n_shards: int, shard_of, build, result:
         shards: dict[int, list] = {}
         for batch in batches:
             for s, k, c, o in zip(*(x.to_pylist() for x in batch.columns)):
-                shards.setdefault(s, []).append((np.cumsum(_values(k, "<u8"), dtype=np.uint64), _values(c, "<u4").astype(np.int64), _values(o, "<u2")))
+                shards.setdefault(s, []).append((np.cumsum(_values(k, "<u8"), dtype=np.uint64), _values(c, "<u4").astype(np.int64), _values(o, "u1")))
         for s in sorted(shards):
             row = build(s, *_add_up(*(np.concatenate(x) for x in zip(*shards.pop(s)))))
             yield pa.RecordBatch.from_pylist([row])
@@ -236,7 +236,7 @@ def train(texts: DataFrame, order: int = 3) -> Model:
 
     def words(column):
         hashes, _ = _tokens(column)
-        return hashes, np.zeros(len(hashes), np.uint16)
+        return hashes, np.zeros(len(hashes), np.uint8)
 
     def build_words(shard, keys, counts, _):
         name = write_arrays(folder, hashes=keys, counts=counts)
@@ -274,7 +274,7 @@ def _with_level(texts: DataFrame, model: Model, n_shards: int) -> Model:
         size = min(width, n_contexts - shard * width)
         kinds, total = np.bincount(contexts, minlength=size), np.bincount(contexts, counts, size)
         weight = np.divide(DISCOUNT * kinds, total, out=np.ones(size), where=total > 0)
-        shorter = 10.0 ** (codes / -STEPS)
+        shorter = 10.0 ** (codes.astype(float) / -STEPS)
         log = np.log10((counts - DISCOUNT) / total[contexts] + weight[contexts] * shorter)
         pointers = Monotone.encode(np.append(0, np.cumsum(kinds)))
         name = write_arrays(model.folder, **pointers, words=words.astype(np.uint32), codes=_code(log), backoff=_code(np.log10(weight)))
