@@ -22,6 +22,8 @@ WIDTHS = (1, 2, 3)
 BUCKETS, SIZE, FILTERS = 1 << 16, 8, 8
 #: Bytes at the start of a word that have an embedding of their own; the last stands for whole words.
 STARTS = (4, 6, 8, 1 << 30)
+#: Documents that training takes at a time.
+BATCH = 64
 #: A document counts as toxic from this score on.
 CUTOFF = 0.7
 
@@ -89,9 +91,12 @@ def train(texts: pa.Array, toxic: np.ndarray, langs: list[str | None], epochs: i
     one class only, no text counts as toxic or all do.
     """
     rng = np.random.default_rng(seed)
-    rows, first = _hashed(texts)
     toxic = np.asarray(toxic, np.float32)
     n = len(toxic)
+    parts = range(0, n, BATCH)  # texts and responses take many times their size, so never all at once
+    hashed = [_hashed(texts.slice(i, BATCH)) for i in parts] or [_hashed(texts)]
+    rows = np.concatenate([r for r, _ in hashed])
+    first = np.append(0, np.cumsum(np.concatenate([np.diff(f) for _, f in hashed])))
     held = rng.permutation(n) % 5 == 0
     seen = np.zeros((2, BUCKETS), np.float32)
     for i in np.flatnonzero(~held):
@@ -109,7 +114,7 @@ def train(texts: pa.Array, toxic: np.ndarray, langs: list[str | None], epochs: i
     else:
         model.output[:], model.bias = 0, 4.0 if n and toxic.all() else -4.0
         return model
-    logits = model.logits(rows, first)
+    logits = np.concatenate([model.logits(r, f) for r, f in hashed])
     checked = held if toxic[held].any() else np.ones(n, bool)
     model.middle = _best_cut(logits[checked], toxic[checked])
     for lang in {x for x in langs if x is not None}:
@@ -119,13 +124,13 @@ def train(texts: pa.Array, toxic: np.ndarray, langs: list[str | None], epochs: i
     return model
 
 
-def _descend(model: Classifier, rows, first, toxic, sample, epochs, rate, rng, batch=64) -> None:
+def _descend(model: Classifier, rows, first, toxic, sample, epochs, rate, rng) -> None:
     """Adam over batches of documents. Only the words that a filter picked pass the slope on."""
     weights = {"table": model.table, "output": model.output, **{w: f for w, f in model.filters.items()}}
     state = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in weights.items()}
     step = 0
     for _ in range(epochs):
-        for part in np.array_split(rng.permutation(sample), max(1, len(sample) // batch)):
+        for part in np.array_split(rng.permutation(sample), max(1, len(sample) // BATCH)):
             step += 1
             own = np.concatenate([rows[first[i] : first[i + 1]] for i in part])
             start = np.append(0, np.cumsum(first[part + 1] - first[part]))
