@@ -30,7 +30,7 @@ def gather(values: np.ndarray, begin: np.ndarray, sizes: np.ndarray) -> np.ndarr
 class ChunkCache:
     """Ids of the chunks seen so far in this process, up to ``most`` chunks at a time."""
 
-    def __init__(self, cut: Cutter, encode: Encoder, most: int = 1_000_000):
+    def __init__(self, cut: Cutter, encode: Encoder, most: int = 600_000):
         self.cut, self.encode, self.most = cut, encode, most
         self.clear()
 

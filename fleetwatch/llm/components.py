@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetwatch.llm.shared_files import checkpointed
+
 
 def components(links: DataFrame) -> DataFrame:
     """``id`` and ``component``, the smallest id it is linked to over any path, for every id in ``links`` (a, b).
@@ -14,7 +16,7 @@ def components(links: DataFrame) -> DataFrame:
     smallest. Rounds grow with the logarithm of the longest path. Nulls
     and links of an id with itself are ignored.
     """
-    links = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("a != b").distinct().checkpoint()
+    links = checkpointed(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("a != b").distinct())
     before = None
     while True:
         mark = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
@@ -26,4 +28,4 @@ def components(links: DataFrame) -> DataFrame:
         larger = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
         under = larger.groupBy("u").agg(F.min("v").alias("least"))
         smaller = larger.join(under, "u").where("v != least").select(F.col("v").alias("u"), F.col("least").alias("v"))
-        links = smaller.unionAll(under.select("u", F.col("least").alias("v"))).distinct().checkpoint()
+        links = checkpointed(smaller.unionAll(under.select("u", F.col("least").alias("v"))).distinct())

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatch.llm.components import components
+from fleetwatch.llm.shared_files import checkpointed
 
 PASSES = 12
 #: Neighbours on each side that a vector is compared with; more while the farthest still match.
@@ -51,7 +52,7 @@ def near_vectors(embeddings: DataFrame, least: float = 0.98, passes: int = PASSE
     usable = rows.where(F.col("label").isNotNull() & valid(F.col("vector")) & F.exists("vector", lambda x: x != 0))
     usable = usable.select("vec_id", F.struct("label", F.size("vector").alias("size")).alias("kind"), F.xxhash64("label", "vector").alias("copy"), "vector")
     distinct = usable.groupBy("copy").agg(F.min_by(F.struct("vec_id", "kind", "vector"), "vec_id").alias("one"), F.count("*").alias("copies"))
-    distinct = distinct.select("copy", "copies", "one.*").checkpoint()
+    distinct = checkpointed(distinct.select("copy", "copies", "one.*"))
 
     def keys(batches):
         """A row for each pass, with the vector's signs in 62 random directions as one number."""
@@ -89,7 +90,7 @@ def near_vectors(embeddings: DataFrame, least: float = 0.98, passes: int = PASSE
     kind = distinct.schema["kind"].dataType.simpleString()
     hashed = distinct.select("vec_id", "kind", "vector").mapInArrow(keys, f"pass int, key long, vec_id long, kind {kind}, vector array<double>")
     order = ["pass", "kind", "key", "vec_id"]
-    links = hashed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(neighbours, "a long, b long").distinct().checkpoint()
+    links = checkpointed(hashed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(neighbours, "a long, b long").distinct())
     both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     partners = both.join(distinct.select(F.col("vec_id").alias("b"), "copies"), "b").groupBy(F.col("a").alias("vec_id")).agg(F.sum("copies").alias("partners"))
     groups = (

@@ -12,7 +12,7 @@ import uuid
 
 import numpy as np
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetwatch.settings import shared_dir
 
@@ -22,6 +22,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def checkpointed(table: DataFrame) -> DataFrame:
+    """``table``, computed and kept in the shared folder, so that it outlives executors."""
+    shared_dir(table.sparkSession)  # sets the folder where a local session has none
+    return table.checkpoint()
+
+
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else f"file://{uri}")
 

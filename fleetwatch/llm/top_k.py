@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatch.llm.near_vectors import valid
+from fleetwatch.llm.shared_files import checkpointed
 
 SEGMENTS = 2
 #: Vectors of either side that one task compares at a time.
@@ -47,7 +48,7 @@ def top_k(embeddings: DataFrame, is_query: F.Column, k: int = 5, scale: int = 25
     counts as ending in zeros. Needs distinct vec_ids; other columns are ignored.
     """
     whole = lambda x: F.floor(scale * x.cast("double")).cast("long")
-    rows = embeddings.where(valid(F.col("embedding"))).select("vec_id", F.transform("embedding", whole).alias("vector"), is_query.alias("asks")).checkpoint()
+    rows = checkpointed(embeddings.where(valid(F.col("embedding"))).select("vec_id", F.transform("embedding", whole).alias("vector"), is_query.alias("asks")))
     # of equal vectors, no query needs more than the k + 1 with the smallest ids
     place = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     candidates = rows.withColumn("place", place).where(F.col("place") <= k + 1).select("vec_id", "vector")
@@ -101,5 +102,5 @@ def top_k(embeddings: DataFrame, is_query: F.Column, k: int = 5, scale: int = 25
     lowest = F.lit(-(1 << 62))
     lists = ranked(scored(search(queries.withColumn("cutoff", lowest), best)))
     cutoffs = lists.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("cutoff"))
-    cut = queries.join(cutoffs, "vec_id", "left").withColumn("cutoff", F.coalesce("cutoff", lowest)).checkpoint()
+    cut = checkpointed(queries.join(cutoffs, "vec_id", "left").withColumn("cutoff", F.coalesce("cutoff", lowest)))
     return ranked(scored(search(cut, share))).select("query_id", "rank", "vec_id", "score")

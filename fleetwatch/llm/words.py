@@ -129,7 +129,7 @@ def windows(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     return mix((sums[stop] - sums[:-1]) * powers(_INVERSE, n + 1)[:n] + np.uint64(length)), whole
 
 
-def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part holds about ``most_bytes`` of text, one whole text at least."""
     sizes = np.diff(text_bytes(batch.column(column))[1])
     part = np.cumsum(sizes) // most_bytes
