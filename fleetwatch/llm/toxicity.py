@@ -24,6 +24,8 @@ BUCKETS, SIZE, FILTERS = 1 << 16, 8, 8
 STARTS = (4, 6, 8, 1 << 30)
 #: Documents that training takes at a time.
 BATCH = 64
+#: Batches that training sees at least, however few documents there are.
+LEAST_STEPS = 400
 #: A document counts as toxic from this score on.
 CUTOFF = 0.7
 
@@ -86,7 +88,7 @@ def _best_cut(logits: np.ndarray, toxic: np.ndarray) -> float:
 def train(texts: pa.Array, toxic: np.ndarray, langs: list[str | None], epochs: int = 5, rate: float = 0.02, seed: int = 5) -> Classifier:
     """Fit the network on four fifths of the texts by Adam, and calibrate the cutoffs on the rest.
 
-    The first component of each embedding starts from the log odds of its words in toxic documents.
+    The first component of each embedding starts from how far its words are more common in toxic documents than by chance.
     Languages with fewer than 20 toxic texts to calibrate on share the common cutoff. With texts of
     one class only, no text counts as toxic or all do.
     """
@@ -101,10 +103,10 @@ def train(texts: pa.Array, toxic: np.ndarray, langs: list[str | None], epochs: i
     seen = np.zeros((2, BUCKETS), np.float32)
     for i in np.flatnonzero(~held):
         seen[int(toxic[i]), np.unique(rows[first[i] : first[i + 1]])] += 1
-    share = np.maximum(1.0, [np.sum(toxic[~held] == 0), np.sum(toxic[~held] == 1)])
-    odds = np.log((seen[1] + 0.5) / (share[1] + 1)) - np.log((seen[0] + 0.5) / (share[0] + 1))
+    expected = seen.sum(0) * toxic[~held].mean() if (~held).any() else seen[1]
+    excess = (seen[1] - expected) / np.sqrt(expected + 1)
     table = rng.normal(0, 0.05, (BUCKETS, SIZE)).astype(np.float32)
-    table[:, 0] = np.where(seen.sum(0) >= 3, np.clip(odds, -3, 3), 0) / len(STARTS)
+    table[:, 0] = np.sign(excess) * np.clip(np.abs(excess) - 2, 0, 3)  # less is chance
     filters = {w: rng.normal(0, 0.1, (w, SIZE, FILTERS)).astype(np.float32) for w in WIDTHS}
     for w in WIDTHS:
         filters[w][:, 0] += 0.5 / w
@@ -120,7 +122,8 @@ def train(texts: pa.Array, toxic: np.ndarray, langs: list[str | None], epochs: i
     for lang in {x for x in langs if x is not None}:
         own = checked & np.array([x == lang for x in langs])
         if toxic[own].sum() >= 20:
-            model.thresholds[lang] = float(model.scores(np.array([_best_cut(logits[own], toxic[own])]))[0])
+            cut = (_best_cut(logits[own], toxic[own]) + model.middle) / 2  # drawn to the common cutoff: the sample is small
+            model.thresholds[lang] = float(model.scores(np.array([cut]))[0])
     return model
 
 
@@ -129,7 +132,7 @@ def _descend(model: Classifier, rows, first, toxic, sample, epochs, rate, rng) -
     weights = {"table": model.table, "output": model.output, **{w: f for w, f in model.filters.items()}}
     state = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in weights.items()}
     step = 0
-    for _ in range(epochs):
+    for _ in range(max(epochs, -(-LEAST_STEPS * BATCH // len(sample)))):
         for part in np.array_split(rng.permutation(sample), max(1, len(sample) // BATCH)):
             step += 1
             own = np.concatenate([rows[first[i] : first[i + 1]] for i in part])
