@@ -3,9 +3,7 @@
 An aircraft-day is positive when a qualifying interruption of that aircraft
 starts on that day or within the six days after. The range condition is
 rewritten as an equi-join on ``(aircraft_id, day)`` against the interruption
-marks (each event expanded to the seven days it covers), pre-counted per key
-so that a pile of interruptions on one aircraft-day costs one row in the
-shuffle.
+marks (each event expanded to the seven days it covers).
 """
 
 from __future__ import annotations
@@ -13,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwatch.functions.copies import explode_positions
 from fleetwatch.operators import interruptions
 from fleetwatch.settings import HORIZON_DAYS, NEGATIVE_LABEL, POSITIVE_LABEL
 
@@ -32,16 +29,10 @@ def attach_labels(rows: DataFrame, events: DataFrame, one_row_per_key: bool = Fa
     times, each labelled ``Maintenance`` (the label join multiplies rows, one
     copy per covering interruption); an uncovered row appears once as
     ``NoMaintenance``. With ``one_row_per_key=True`` every row appears once.
-    The marks are counted per key before the join, and copies are generated
-    after it in bounded chunks, so the join itself is one-to-one.
     """
-    marks = interruptions.mark_counts(events, horizon_days)
-    joined = rows.join(marks, KEY, "left").withColumn("n_marks", F.coalesce(F.col("n_marks"), F.lit(0)))
-    labelled = joined.withColumn("Label", label_of(F.col("n_marks")))
-    if not one_row_per_key:
-        copies = labelled.withColumn("_copies", F.greatest(F.col("n_marks"), F.lit(1)))
-        labelled = explode_positions(copies, "_copies").drop("_copies", "_pos")
-    return labelled.drop("n_marks")
+    marks = interruptions.mark_counts(events, horizon_days) if one_row_per_key else interruptions.horizon_marks(events, horizon_days)
+    joined = rows.join(marks.select(*KEY, F.lit(1).alias("marked")), KEY, "left")
+    return joined.withColumn("Label", label_of(F.coalesce(F.col("marked"), F.lit(0)))).drop("marked")
 
 
 def day_labels(util: DataFrame, events: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:

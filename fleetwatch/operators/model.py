@@ -13,10 +13,9 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwatch.functions.copies import explode_positions
 from fleetwatch.operators.features import narrow_features
 from fleetwatch.settings import (
     FEATURE_COLUMNS,
@@ -51,45 +50,15 @@ def index_label(matrix: DataFrame) -> DataFrame:
     return fit_label_indexer(matrix).transform(matrix).select("aircraft_id", "day", "Label", LABEL_INDEX)
 
 
-def with_random_draw(df: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
-    """Add ``_draw``, a seeded uniform number in [0, 1) for each row of a matrix.
-
-    The draw hashes the seed, the row's narrowed features and label, and the
-    row's position 1..n among the n rows with those model values. It does not
-    depend on partitioning or row order, so the keyed matrix and its CSV
-    export draw the same numbers for each group of equal model values, and a
-    recomputed partition draws what it drew before; copies of a row still
-    draw independently.
-
-    Copies are never gathered in one task: identical rows are counted with a
-    map-side partial aggregation, each distinct row takes the next block of
-    positions within its group, and the copies are generated again from the
-    counts in bounded chunks spread over the shuffle partitions.
-    """
-    cols = df.columns
-    model_values = [F.col("FH").cast("float"), F.col("FC").cast("int"), F.col("DM").cast("int"),
-                    F.col("SensorAVG").cast("float"), F.col("Label")]
-    names = [f"_m{i}" for i in range(len(model_values))]
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    counted = counted.select("*", *(v.alias(n) for v, n in zip(model_values, names)))
-    before = Window.partitionBy(*names).orderBy(*cols).rowsBetween(Window.unboundedPreceding, -1)
-    ranged = counted.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    rows = explode_positions(ranged.select(*cols, *names, "_off", "_n"), "_n", "_off", "_occ")
-    h = F.xxhash64(F.lit(seed), *(F.col(n) for n in names), F.col("_occ"))
-    drawn = rows.withColumn("_draw", F.shiftrightunsigned(h, 11).cast("double") / float(1 << 53))
-    return drawn.drop(*names, "_occ", "_off", "_n")
-
-
 def split_random(matrix: DataFrame, weights=SPLIT_WEIGHTS, seed: int = SPLIT_SEED) -> DataFrame:
     """Add ``part`` (train/test): an unstratified seeded random split.
 
-    Rows whose draw (see :func:`with_random_draw`) falls below the first weight's
-    share train. Assignment ignores the label, and copies of one aircraft-day
-    are assigned independently.
+    Each row draws its own number, so copies of one aircraft-day may land on both
+    sides. The draw follows the order of rows within partitions: write the
+    result and read ``part`` from there wherever it is needed again.
     """
     share = weights[0] / sum(weights)
-    drawn = with_random_draw(matrix, seed)
-    return drawn.withColumn("part", F.when(F.col("_draw") < share, F.lit("train")).otherwise(F.lit("test"))).drop("_draw")
+    return matrix.withColumn("part", F.when(F.rand(seed) < share, F.lit("train")).otherwise(F.lit("test")))
 
 
 def hash_bucket(seed: int = SPLIT_SEED) -> F.Column:

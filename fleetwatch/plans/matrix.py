@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatch.operators import features, labels, matrix, sensors, utilization
+from fleetwatch.operators import features, labels, matrix, model, sensors, utilization
 from fleetwatch.plans.sql_fragments import (
     KPIS_CTE,
     QUALIFYING_CTE,
@@ -28,9 +28,12 @@ def read_sources(spark: SparkSession, tables_dir: str):
     )
 
 
-def prepare_matrix(spark: SparkSession, tables_dir: str, out_dir: str,
-                   drop_last_reading: bool = True, one_row_per_key: bool = False) -> DataFrame:
-    """Build the matrix from the tables and write it with its side outputs.
+def prepare_matrix(util: DataFrame, files: DataFrame, events: DataFrame, out_dir: str, drop_last_reading: bool = True,
+                   one_row_per_key: bool = False, split: bool = False) -> DataFrame:
+    """Build the matrix from its three sources and write it with its side outputs.
+
+    The sources may come from tables, a database or a landing folder. With ``split``, each row also
+    gets its ``part`` (train or test) of a random split, and the export has a folder for each part.
 
     Writes, each replacing an earlier version:
 
@@ -46,7 +49,7 @@ def prepare_matrix(spark: SparkSession, tables_dir: str, out_dir: str,
     reason -- no reading text) is persisted and feeds both the quarantine
     and the aircraft-day means.
     """
-    util, files, events = read_sources(spark, tables_dir)
+    spark = util.sparkSession
     rule = sensors.DEFAULT_RULE if drop_last_reading else sensors.ALL_LINES_RULE
     summary = sensors.parse_files(files, rule).drop("readings", "arrived_at").persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -57,17 +60,18 @@ def prepare_matrix(spark: SparkSession, tables_dir: str, out_dir: str,
         )
         means = spark.read.parquet(f"{out_dir}/sensor_daily")
         built = matrix.training_matrix(util, files, events, drop_last_reading, one_row_per_key, sensor_means=means)
+        built = model.split_random(built) if split else built
         built.write.mode("overwrite").parquet(f"{out_dir}/matrix")
     finally:
         summary.unpersist()
     result = spark.read.parquet(f"{out_dir}/matrix")
-    write_matrix_csv(result, f"{out_dir}/csv")
+    write_matrix_csv(result, f"{out_dir}/csv", *(["part"] if split else []))
     return result
 
 
 def training_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The default matrix: one row per feature row and covering interruption."""
-    return prepare_matrix(spark, tables_dir, work_path(spark, tables_dir, "training_matrix"))
+    return prepare_matrix(*read_sources(spark, tables_dir), work_path(spark, tables_dir, "training_matrix"))
 
 
 TRAINING_MATRIX_SQL = matrix_sql()
@@ -75,7 +79,7 @@ TRAINING_MATRIX_SQL = matrix_sql()
 
 def training_matrix_one_row_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_path(spark, tables_dir, "training_matrix_one_row_per_key")
-    return prepare_matrix(spark, tables_dir, out, one_row_per_key=True)
+    return prepare_matrix(*read_sources(spark, tables_dir), out, one_row_per_key=True)
 
 
 TRAINING_MATRIX_ONE_ROW_PER_KEY_SQL = matrix_sql(one_row_per_key=True)
@@ -91,7 +95,7 @@ TRAINING_MATRIX_ALL_READINGS_SQL = matrix_sql(all_lines=True)
 
 def training_matrix_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_path(spark, tables_dir, "training_matrix_corrected")
-    return prepare_matrix(spark, tables_dir, out, drop_last_reading=False, one_row_per_key=True)
+    return prepare_matrix(*read_sources(spark, tables_dir), out, drop_last_reading=False, one_row_per_key=True)
 
 
 TRAINING_MATRIX_CORRECTED_SQL = matrix_sql(all_lines=True, one_row_per_key=True)

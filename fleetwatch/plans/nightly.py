@@ -8,13 +8,14 @@ from fleetwatch.operators import model
 from fleetwatch.plans import runs
 from fleetwatch.plans.score import score_request_table
 from fleetwatch.plans.train import RANDOM, run_training
-from fleetwatch.sources import read_requests, read_utilization, work_path
+from fleetwatch.sources import read_interruptions, read_requests, read_sensor_files, read_utilization, work_path
 
 
 def nightly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the matrix, train and measure the model, score all requests.
 
-    Outputs go into one run folder: ``matrix`` and ``csv`` (with the
+    Outputs go into one run folder: ``utilization`` as it was at the start, from which the
+    run also scores when it is resumed later, ``matrix`` and ``csv`` (with the
     quarantines), ``model`` and ``metrics``, ``scores``. Each step marks its
     completion; a rerun after a stop resumes the newest unfinished run at its
     first unfinished step, redoing that step in place, so the run's matrix,
@@ -24,12 +25,16 @@ def nightly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs_dir = work_path(spark, tables_dir, "nightly")
     run = runs.resume_or_start(spark, runs_dir)
     done = runs.completed_steps(spark, run)
-    run_training(spark, tables_dir, run, RANDOM, done)
+    if "utilization" not in done:
+        read_utilization(spark, tables_dir).write.mode("overwrite").parquet(f"{run}/utilization")
+        runs.mark_step(spark, run, "utilization")
+    util = spark.read.parquet(f"{run}/utilization")
+    run_training((util, read_sensor_files(spark, tables_dir), read_interruptions(spark, tables_dir)), run, RANDOM, done)
     if "scores" not in done:
         fitted = model.load_model(f"{run}/model")
         # the run's own aircraft-day means: the sensor files are parsed once per run
         scored = score_request_table(
-            fitted, read_requests(spark, tables_dir), read_utilization(spark, tables_dir), None,
+            fitted, read_requests(spark, tables_dir), util, None,
             sensor_means=spark.read.parquet(f"{run}/sensor_daily"),
         )
         scored.write.mode("overwrite").parquet(f"{run}/scores")

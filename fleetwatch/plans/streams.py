@@ -88,7 +88,7 @@ WHERE subsystem = '3453' AND kind IN ('Delay', 'Safety', 'AircraftOnGround') AND
 
 
 def stream_training_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the three sources into compact stores, then merge the changed aircraft-days into the matrix."""
+    """Stream the three sources into compact stores, then rebuild the months of the matrix that changed."""
     base = _base(spark, tables_dir, "training_matrix")
     queries = jobs.start_matrix_sources(
         jobs.table_stream(spark, tables_dir, "aircraft_utilization"),
@@ -105,7 +105,8 @@ def stream_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score requests as a stream, each against the data that had arrived when it was made."""
     base = _base(spark, tables_dir, "score_requests")
     fitted = model.load_model(latest_model(spark, tables_dir))
-    kpis = utilization.keyed_kpis(read_utilization(spark, tables_dir))
+    jobs.visible_kpis(utilization.keyed_kpis(read_utilization(spark, tables_dir))).write.mode("overwrite").parquet(f"{base}/kpis")
+    kpis = spark.read.parquet(f"{base}/kpis")
     sums = sensors.good_files(read_sensor_files(spark, tables_dir)).select(
         "aircraft_id", "day", "arrived_at", "total", "n"
     )

@@ -34,12 +34,12 @@ def train_and_measure(spark: SparkSession, typed: DataFrame, run: str, split: st
 
     ``typed`` carries FH, FC, DM, SensorAVG (narrowed) and Label, plus the
     keys for the hash split. The label indexer is fitted on all rows before
-    the split. The split assignment is persisted (memory, spilling to disk)
-    because the tree makes several passes over the training rows.
+    the split. The random split reads ``part`` as the run has stored it. The rows are persisted
+    (memory, spilling to disk) because the tree makes several passes over them.
     """
     indexer = model.fit_label_indexer(typed)
     indexed = indexer.transform(typed)
-    parted = model.split_by_key_hash(indexed) if split == HASH else model.split_random(indexed)
+    parted = model.split_by_key_hash(indexed) if split == HASH else indexed
     parted = parted.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fitted = model.fit_tree(parted.where(F.col("part") == "train"), indexer, tree_seed=model.SPLIT_SEED)
@@ -53,16 +53,20 @@ def train_and_measure(spark: SparkSession, typed: DataFrame, run: str, split: st
         parted.unpersist()
 
 
-def run_training(spark: SparkSession, tables_dir: str, run: str, split: str = RANDOM, done: set[str] = frozenset()) -> None:
-    """Run the missing steps of a training run: ``matrix``, then ``model`` (model and metrics)."""
+def run_training(sources: tuple[DataFrame, DataFrame, DataFrame], run: str, split: str = RANDOM, done: set[str] = frozenset()) -> None:
+    """Run the missing steps of a training run: ``matrix``, then ``model`` (model and metrics).
+
+    ``sources`` are utilization, sensor files and interruptions.
+    """
+    spark = sources[0].sparkSession
     if "matrix" not in done:
-        prepare_matrix(spark, tables_dir, run)
+        prepare_matrix(*sources, run, split=split == RANDOM)
         runs.mark_step(spark, run, "matrix")
     if "model" not in done:
         if split == HASH:
             typed = narrow_features(spark.read.parquet(f"{run}/matrix"))
         else:
-            typed = narrow_features(read_matrix_csv_as_double(spark, f"{run}/csv"))
+            typed = narrow_features(read_matrix_csv_as_double(spark, f"{run}/csv", "part"))
         train_and_measure(spark, typed, run, split)
         runs.mark_step(spark, run, "model")
 
@@ -73,7 +77,7 @@ def training_runs_dir(spark: SparkSession, tables_dir: str, split: str = RANDOM)
 
 def new_training_run(spark: SparkSession, tables_dir: str, split: str = RANDOM) -> str:
     run = runs.new_run(spark, training_runs_dir(spark, tables_dir, split))
-    run_training(spark, tables_dir, run, split)
+    run_training(read_sources(spark, tables_dir), run, split)
     runs.mark_step(spark, run, runs.COMMITTED)
     return run
 
@@ -125,7 +129,9 @@ FROM tm
 
 
 def index_label(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return model.index_label(_matrix(spark, tables_dir))
+    out = work_path(spark, tables_dir, "indexed_matrix")  # read twice: for the labels present, then for the rows
+    _matrix(spark, tables_dir).write.mode("overwrite").parquet(out)
+    return model.index_label(spark.read.parquet(out))
 
 
 INDEX_LABEL_SQL = matrix_ctes() + """,
@@ -180,20 +186,14 @@ def predict_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def holdout_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out rows of the newest training run with their true and predicted labels.
-
-    The random split is a function of each row's content (and its position
-    among identical rows), so the keyed matrix splits exactly as the CSV
-    export did when the run measured its metrics.
-    """
+    """Held-out rows of the newest training run, as its matrix marks them, with their true and predicted labels."""
     run = latest_training_run(spark, tables_dir)
     return _holdout(spark, run)
 
 
 def _holdout(spark: SparkSession, run: str) -> DataFrame:
     fitted = model.load_model(f"{run}/model")
-    keyed = narrow_features(spark.read.parquet(f"{run}/matrix"))
-    test = model.split_random(keyed).where(F.col("part") == "test")
+    test = spark.read.parquet(f"{run}/matrix").where(F.col("part") == "test")
     return model.predict(fitted, test).select(
         "aircraft_id", "day", F.col("Label").alias("actual"), F.col("predicted_label").alias("predicted")
     )

@@ -10,16 +10,18 @@ from fleetwatch import schemas
 MATRIX_CSV_COLUMNS = ("FH", "FC", "DM", "SensorAVG", "Label")
 
 
-def write_matrix_csv(matrix: DataFrame, path: str) -> None:
+def write_matrix_csv(matrix: DataFrame, path: str, *folders: str) -> None:
     """Write the matrix without keys as CSV with a header, replacing ``path``.
 
     Doubles are written by Spark in their shortest round-trip form, so reading
     the text back gives the same values. The write is distributed: every task
-    writes its own part file.
+    writes its own part file. Columns named in ``folders`` are not in the text: each of
+    their values gets a folder.
     """
     (
-        matrix.select(*MATRIX_CSV_COLUMNS)
+        matrix.select(*MATRIX_CSV_COLUMNS, *folders)
         .write.mode("overwrite")
+        .partitionBy(*folders)
         .option("header", "true")
         .csv(path)
     )
@@ -49,8 +51,8 @@ def type_matrix_text(text: DataFrame) -> DataFrame:
     )
 
 
-def read_matrix_csv_as_double(spark: SparkSession, path: str) -> DataFrame:
-    """Read an exported matrix keeping FH and SensorAVG at double precision."""
+def read_matrix_csv_as_double(spark: SparkSession, path: str, *folders: str) -> DataFrame:
+    """Read an exported matrix keeping FH and SensorAVG at double precision, with the columns it has as folders."""
     text = read_matrix_csv_text(spark, path)
     return text.select(
         F.col("FH").try_cast("double").alias("FH"),
@@ -58,4 +60,5 @@ def read_matrix_csv_as_double(spark: SparkSession, path: str) -> DataFrame:
         F.col("DM").try_cast("int").alias("DM"),
         F.col("SensorAVG").try_cast("double").alias("SensorAVG"),
         F.col("Label"),
+        *folders,
     )

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from fleetwatch import schemas
-from fleetwatch.functions.days import parse_ddmmyy
+from fleetwatch.functions.days import month_start, parse_ddmmyy
 from fleetwatch.operators import features, interruptions, labels, model, sensors, utilization
 from fleetwatch.operators import requests as req
 from fleetwatch.plans.utilization import merge_utilization
@@ -136,14 +136,8 @@ def write_sensor_partials(batch: DataFrame, batch_id: int, out_dir: str) -> None
     record_files(new, batch_id, out_dir)
 
 
-def start_daily_sensor_mean(files: DataFrame, out_dir: str, checkpoint: str,
-                            trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
-    writer = files.writeStream.foreachBatch(lambda df, i: write_sensor_partials(df, i, out_dir))
-    return _start(writer, checkpoint, trigger)
-
-
-def daily_sensor_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current aircraft-day means: the partial sums of all batches merged by key."""
+def merged_sensor_means(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Aircraft-day means from the partial sums of all batches."""
     partials = read_batches(spark, f"{out_dir}/partials", PARTIALS_SCHEMA)
     if partials is None:
         partials = spark.createDataFrame([], PARTIALS_SCHEMA)
@@ -159,6 +153,40 @@ def daily_sensor_table(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
+def months_of(days: DataFrame) -> DataFrame:
+    return days.select(month_start("day").alias("month")).distinct()
+
+
+def in_months(rows: DataFrame, months: DataFrame) -> DataFrame:
+    return rows.join(months, month_start(rows["day"]) == months["month"], "left_semi")
+
+
+def replace_months(rows: DataFrame, path: str) -> None:
+    """Write ``rows``, complete for each month that they hold, in place of those months of the table."""
+    by_month = rows.withColumn("month", month_start("day"))
+    by_month.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
+
+
+def write_daily_means(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Add the batch's partial sums, then rebuild the months of the daily table that they change."""
+    write_sensor_partials(batch, batch_id, out_dir)
+    months = months_of(spark_read(batch, f"{out_dir}/partials/batch_id={batch_id}"))
+    replace_months(in_months(merged_sensor_means(batch.sparkSession, out_dir), months), f"{out_dir}/daily")
+
+
+def start_daily_sensor_mean(files: DataFrame, out_dir: str, checkpoint: str,
+                            trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+    writer = files.writeStream.foreachBatch(lambda df, i: write_daily_means(df, i, out_dir))
+    return _start(writer, checkpoint, trigger)
+
+
+def daily_sensor_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The daily table that :func:`start_daily_sensor_mean` keeps: one row per aircraft-day."""
+    schema = "aircraft_id string, day date, SensorAVG double, n_readings long, n_files int"
+    rows = read_batches(spark, f"{out_dir}/daily", schema)
+    return spark.createDataFrame([], schema) if rows is None else rows.select("aircraft_id", "day", "SensorAVG", "n_readings", "n_files")
+
+
 # --- utilization ---------------------------------------------------------------------
 
 
@@ -250,18 +278,17 @@ def start_matrix_sources(util: DataFrame, files: DataFrame, events: DataFrame, s
     ]
 
 
-def _matrix_rows(spark: SparkSession, store_dir: str, keys: DataFrame) -> DataFrame:
-    """Matrix rows (one per KPI row with a sensor mean) of the given aircraft-days, from the stores."""
+def _matrix_rows(spark: SparkSession, store_dir: str, months: DataFrame) -> DataFrame:
+    """All matrix rows (one per KPI row with a sensor mean) of the given months, from the stores."""
     kpis = read_batches(spark, f"{store_dir}/kpis", KPIS_SCHEMA)
     marks = read_batches(spark, f"{store_dir}/marks", MARKS_SCHEMA)
     if kpis is None:
         kpis = spark.createDataFrame([], KPIS_SCHEMA)
     if marks is None:
         marks = spark.createDataFrame([], MARKS_SCHEMA)
-    kpis = kpis.join(keys, KEY, "left_semi")
-    means = daily_sensor_table(spark, f"{store_dir}/sensor").join(keys, KEY, "left_semi")
-    counted = marks.join(keys, KEY, "left_semi").groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_marks"))
-    feats = features.join_features(kpis, means)
+    means = in_months(merged_sensor_means(spark, f"{store_dir}/sensor"), months)
+    counted = in_months(marks, months).groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_marks"))
+    feats = features.join_features(in_months(kpis, months), means)
     return feats.join(counted, KEY, "left").select(
         *KEY, "FH", "FC", "DM", "SensorAVG", labels.label_of(F.coalesce(F.col("n_marks"), F.lit(0))).alias("Label"),
     )
@@ -270,36 +297,18 @@ def _matrix_rows(spark: SparkSession, store_dir: str, keys: DataFrame) -> DataFr
 MATRIX_SCHEMA = "aircraft_id string, day date, FH double, FC int, DM int, SensorAVG double, Label string"
 
 
-def merge_matrix_keys(spark: SparkSession, store_dir: str, keys: DataFrame) -> None:
-    """Recompute the matrix rows of ``keys`` from the stores and merge them into the matrix table.
+def rebuild_matrix_months(spark: SparkSession, store_dir: str, keys: DataFrame) -> None:
+    """Rebuild the months of the matrix table in which the aircraft-days ``keys`` lie.
 
-    The matrix table is partitioned by month. The rows of the changed
-    aircraft-days are recomputed from the compact stores (KPI rows, sensor
-    sums, mark days -- never the raw sensor text), combined with the
-    untouched rows of the same months, checkpointed (the write replaces the
-    partitions they were read from) and written with dynamic partition
-    overwrite, so only the affected months are rewritten. Merging the same
-    keys again writes the same rows.
+    Whole months come from the compact stores (KPI rows, sensor sums, mark days --
+    never the raw sensor text) and never from the table itself, so a month
+    lost in a stopped write is complete again after the replay.
     """
-    from fleetwatch.functions.days import month_start
-    from fleetwatch.settings import shared_dir
-
-    out = f"{store_dir}/matrix"
-    keys = keys.select(*KEY).distinct()
-    months = keys.select(month_start("day").alias("month")).distinct()
-    fresh = _matrix_rows(spark, store_dir, keys).withColumn("month", month_start("day"))
-    try:
-        old = spark.read.parquet(out).join(months, "month", "left_semi").join(keys, KEY, "left_anti")
-        merged = old.select(*fresh.columns).unionByName(fresh)
-    except AnalysisException:
-        merged = fresh
-    shared_dir(spark)  # the checkpoint below needs the shared folder
-    merged = merged.checkpoint()
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(out)
+    replace_months(_matrix_rows(spark, store_dir, months_of(keys)), f"{store_dir}/matrix")
 
 
 def start_matrix_refresher(spark: SparkSession, store_dir: str, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
-    """Stream the change log and merge each batch of changed aircraft-days into the matrix.
+    """Stream the change log and rebuild the months of each batch of changed aircraft-days.
 
     The change log entries written by the source streams are themselves a
     file stream; this query, the only writer of the matrix table, picks up
@@ -307,7 +316,7 @@ def start_matrix_refresher(spark: SparkSession, store_dir: str, trigger: dict =
     streams keep running.
     """
     changes = spark.readStream.schema(CHANGES_SCHEMA).parquet(f"{store_dir}/changes")
-    writer = changes.writeStream.foreachBatch(lambda df, i: merge_matrix_keys(df.sparkSession, store_dir, df))
+    writer = changes.writeStream.foreachBatch(lambda df, i: rebuild_matrix_months(df.sparkSession, store_dir, df))
     return _start(writer, f"{store_dir}/checkpoints/refresh", trigger)
 
 
@@ -389,11 +398,14 @@ def as_of_features(batch: DataFrame, kpis: DataFrame, file_sums: DataFrame) -> D
     side is one earliest row per key (:func:`visible_kpis`); the sensor side
     takes, for the latest arrival date on or before the request's date, the
     sums of earlier dates plus that date's files that landed by the request's
-    time (only same-date files are compared one by one).
+    time (only same-date files are compared one by one). Both sides are first
+    reduced to the requested aircraft-days, so a small batch aggregates little.
     """
     r = batch.select("request_id", "aircraft", parse_ddmmyy("day_text").alias("day"), "requested_at").withColumn(
         "asked", F.to_date("requested_at")
     )
+    asked_keys = r.select(F.col("aircraft").alias("aircraft_id"), "day").distinct()
+    kpis, file_sums = (side.join(asked_keys, KEY, "left_semi") for side in (kpis, file_sums))
     first = visible_kpis(kpis).withColumnRenamed("aircraft_id", "aircraft")
     with_u = r.join(first.select("aircraft", "day", F.col("loaded_at").alias("u_at"), "FH", "FC", "DM"),
                     ["aircraft", "day"], "left")

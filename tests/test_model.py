@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from fleetwatch.operators import metrics, model
 from fleetwatch.plans import train
-from tests.conftest import data_dir
+from fleetwatch.sources.matrix_csv import read_matrix_csv_as_double
+from tests.conftest import as_multiset, data_dir
 
 
 def labelled(spark, n=400):
@@ -43,13 +44,18 @@ def test_one_label_decodes_as_itself(spark):
     assert {r.label_index for r in model.index_label(df).collect()} == {0.0}
 
 
-def test_splits_do_not_depend_on_partitioning(spark):
+def test_key_hash_split_does_not_depend_on_partitioning(spark):
     df = labelled(spark)
-    for split in (model.split_random, model.split_by_key_hash):
-        one = split(df.coalesce(1)).collect()
-        four = split(df.repartition(4)).collect()
-        key = lambda r: repr(tuple(r))
-        assert sorted(one, key=key) == sorted(four, key=key)
+    one = model.split_by_key_hash(df.coalesce(1)).collect()
+    four = model.split_by_key_hash(df.repartition(4)).collect()
+    key = lambda r: repr(tuple(r))
+    assert sorted(one, key=key) == sorted(four, key=key)
+
+
+def test_random_split_keeps_every_row_and_parts_copies(spark):
+    copies = spark.range(200).selectExpr("'XY-001' AS aircraft_id", "1.5D AS FH")
+    parts = [r.part for r in model.split_random(copies).collect()]
+    assert len(parts) == 200 and set(parts) == {"train", "test"}
 
 
 def test_random_split_laws(spark):
@@ -100,20 +106,13 @@ def test_training_run_metrics_agree_with_holdout(spark):
     assert train.holdout_predictions(spark, folder).count() == tn + fp + fn + tp
 
 
-def test_random_draw_keeps_every_copy_and_ignores_partitioning(spark):
-    rows = [("a", 1.5, 2, 3, 4.5, "Maintenance")] * 60 + [("b", 1.5, 2, 3, 4.5, "Maintenance")] * 5 + \
-        [("c", 2.5, 1, 0, 9.0, "NoMaintenance")] * 3
-    schema = "aircraft_id string, FH double, FC int, DM int, SensorAVG double, Label string"
-    df = spark.createDataFrame(rows, schema)
-    one = model.with_random_draw(df.coalesce(1)).collect()
-    seven = model.with_random_draw(df.repartition(7)).collect()
-    assert len(one) == len(seven) == len(rows)
-    # equal model values draw the same multiset whichever keys carry them
-    draws = lambda rs: sorted(round(r._draw, 12) for r in rs)
-    assert draws(one) == draws(seven)
-    assert len({r._draw for r in one if r.FC == 2}) == 65
-    csv_like = model.with_random_draw(df.drop("aircraft_id")).collect()
-    assert draws(csv_like) == draws(one)
+def test_held_out_rows_of_the_export_are_those_of_the_matrix(spark):
+    run = train.new_training_run(spark, data_dir("sf0.001"))
+    columns = ["FH", "FC", "DM", "SensorAVG", "Label", "part"]
+    exported = read_matrix_csv_as_double(spark, f"{run}/csv", "part").select(*columns).collect()
+    assert as_multiset(exported) == as_multiset(spark.read.parquet(f"{run}/matrix").select(*columns).collect())
+    header = spark.read.text(f"{run}/csv/part=train").first().value
+    assert header == "FH,FC,DM,SensorAVG,Label"
 
 
 def test_monthly_drift_agrees_with_backtest(spark):
@@ -127,11 +126,3 @@ def test_monthly_drift_agrees_with_backtest(spark):
     assert one.keys() == back.keys()
     for k in one:
         assert (one[k] is None and back[k] is None) or one[k] == pytest.approx(back[k])
-
-
-def test_positions_come_in_bounded_chunks(spark):
-    from fleetwatch.functions.copies import explode_positions
-
-    df = spark.createDataFrame([("a", 7, 10), ("b", 1, 0)], "k string, n long, off long")
-    got = explode_positions(df, "n", "off", "p", chunk=3).groupBy("k").agg(F.sort_array(F.collect_list("p")).alias("p"))
-    assert {r.k: r.p for r in got.collect()} == {"a": list(range(11, 18)), "b": [1]}

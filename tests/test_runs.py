@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from fleetwatch.plans import nightly, requests, runs
-from fleetwatch.plans.matrix import prepare_matrix
+from fleetwatch.plans.matrix import prepare_matrix, read_sources
 from fleetwatch.plans.utilization import merge_utilization
 from fleetwatch.sources import read_utilization, work_path
 from tests.conftest import as_multiset, data_dir, duck
@@ -18,7 +18,7 @@ def test_nightly_run_resumes_a_stopped_run(spark):
     runs_dir = work_path(spark, folder, "nightly")
     # a run that stopped right after writing its matrix
     stopped = runs.new_run(spark, runs_dir)
-    prepare_matrix(spark, folder, stopped)
+    prepare_matrix(*read_sources(spark, folder), stopped, split=True)
     runs.mark_step(spark, stopped, "matrix")
     scores = nightly.nightly_run(spark, folder)
     assert runs.latest_committed(spark, runs_dir) == stopped
@@ -29,8 +29,8 @@ def test_nightly_run_resumes_a_stopped_run(spark):
     nightly.nightly_run(spark, folder)
     newest = runs.latest_committed(spark, runs_dir)
     assert newest != stopped
-    first = spark.read.parquet(f"{stopped}/matrix").collect()
-    second = spark.read.parquet(f"{newest}/matrix").collect()
+    first = spark.read.parquet(f"{stopped}/matrix").drop("part").collect()
+    second = spark.read.parquet(f"{newest}/matrix").drop("part").collect()
     assert as_multiset(first) == as_multiset(second)
 
 

@@ -189,3 +189,28 @@ def test_a_rewritten_table_repeats_and_loses_no_sensor_file(spark):
         assert as_multiset(streams.ingest_sensor_readings(spark, landing).collect()) == want
     finally:
         shutil.rmtree(landing)
+
+
+def test_a_lost_month_of_the_matrix_comes_back_whole(spark):
+    """A write that stopped after removing a month is replayed with one changed aircraft-day."""
+    from tests import builders as b
+
+    store = tempfile.mkdtemp(prefix="fleetwatch-matrix-")
+    try:
+        days = ["2020-01-02", "2020-01-09", "2020-02-03"]
+        jobs.write_kpi_batch(b.utilization(spark, *(("XY-ABC", d, 1.0, 2, 3) for d in days)), 0, store)
+        names = [f"{d[8:]}{d[5:7]}{d[2:4]}-AAA-BBB-0001-XY-ABC.csv" for d in days]
+        jobs.write_sensor_batch(b.files(spark, *(b.sensor_file(n, [10, 20, 99]) for n in names)), 0, store)
+        jobs.write_mark_batch(b.interruptions(spark, (1, "XY-ABC", "2020-01-10 08:00:00", "3453", "Delay")), 0, store)
+        jobs.refresh_matrix(spark, store)
+        want = [("2020-01-02", 15.0, "NoMaintenance"), ("2020-01-09", 15.0, "Maintenance"), ("2020-02-03", 15.0, "NoMaintenance")]
+        found = lambda: sorted((str(r.day), r.SensorAVG, r.Label) for r in jobs.matrix_table(spark, store).collect())
+        assert found() == want
+        shutil.rmtree(f"{store}/matrix/month=2020-01-01")
+        spark.catalog.clearCache()
+        assert len(found()) == 1
+        one = spark.createDataFrame([("XY-ABC", "2020-01-09")], "aircraft_id string, d string").selectExpr("aircraft_id", "date(d) AS day")
+        jobs.rebuild_matrix_months(spark, store, one)
+        assert found() == want
+    finally:
+        shutil.rmtree(store)
