@@ -94,14 +94,16 @@ def remove_repeats(documents: DataFrame, length: int = 20) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(words.counts), pa.array(words.counts - np.diff(kept)), texts], ["doc_id", "n_words", "n_removed", "text"])
 
     # Explicit shuffles that several steps below read, each written once. Counts look at
-    # whole rows for that reason too: equal plans are shared, narrower ones are not.
+    # whole rows for that reason too: equal plans are shared, narrower ones are not. The joins
+    # would add their own null filters to one reader only, so both state them here.
     texts = documents.repartition("doc_id")
     here = F.struct("doc_id", "place")
     schema = "hash long, doc_id long, place int"
     places = lambda found: found.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    found = documents.mapInArrow(halves, schema).repartition("hash")
+    stated = "hash is not null and doc_id is not null"
+    found = documents.mapInArrow(halves, schema).where(stated).repartition("hash")
     several = found.groupBy("hash").agg(F.min(here).alias("first"), F.max(here).alias("last")).where("first != last").select("hash")
-    candidates = texts.join(places(found.join(several, "hash")), "doc_id").mapInArrow(full, schema).repartition("hash")
+    candidates = texts.join(places(found.join(several, "hash")), "doc_id").mapInArrow(full, schema).where(stated).repartition("hash")
     first = candidates.groupBy("hash").agg(F.min(here).alias("first"))
     later = candidates.join(first, "hash").where(here != F.col("first"))
     return texts.join(places(later), "doc_id", "left").mapInArrow(keep, "doc_id long, n_words long, n_removed long, text string")
