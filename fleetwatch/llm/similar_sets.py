@@ -189,7 +189,7 @@ def _cluster_links(summaries: DataFrame, percent: int) -> DataFrame:
     several = starts.groupBy("gram").agg(F.min(one).alias("first"), F.max(one).alias("last")).where("first != last").select("gram")
     lists = starts.join(several, "gram").groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("place", "gram"))).alias("shared"))
     members = (
-        lists.join(summaries.select("doc_id", "n_shingles", F.size("starts").cast("long").alias("known"), "marks"), "doc_id")
+        lists.join(summaries.select("doc_id", "n_shingles", "known", "marks"), "doc_id")
         .select("doc_id", "n_shingles", "known", "marks", F.col("shared.gram").alias("grams"))
         .select("*", F.posexplode("grams").alias("place", "gram"))
         .select("gram", "doc_id", "n_shingles", "known", "marks", (F.size("grams") - 1 - F.col("place")).cast("long").alias("rest"))
@@ -295,7 +295,8 @@ def similar_documents(documents: DataFrame, length: int = 4, percent: int = 85)
     summaries = _stored(_summaries(documents, length, percent, classes), "n-gram-starts")
     firsts = summaries.where("copy_key is not null").groupBy("copy_key").agg(F.min(F.when(F.col("starts").isNotNull(), F.col("doc_id"))).alias("first"))
     copies = summaries.join(firsts, "copy_key").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    distinct = summaries.join(firsts, F.col("doc_id") == F.col("first"), "left_semi")
+    # counted before the join, so that only one reader shuffles the n-grams themselves
+    distinct = summaries.withColumn("known", F.size("starts").cast("long")).join(firsts, F.col("doc_id") == F.col("first"), "left_semi")
     clusters = components(_cluster_links(distinct, percent))
     links = _links_in_clusters(documents, clusters, length, percent, classes)
     found = components(links.unionAll(copies.where("a != b"))).withColumnRenamed("id", "doc_id")
