@@ -41,6 +41,27 @@ def test_near_vectors(spark, rows):
     assert near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+@pytest.mark.parametrize("sizes", [{}, {"block": 64, "share": 150}])
+def test_large_group_of_near_copies_keeps_all_links(spark, sizes):
+    rng = np.random.default_rng(8)
+    middle = rng.normal(size=16)
+    vectors = np.array([middle, *(middle + rng.normal(scale=0.13, size=(1500, 16))), *rng.normal(size=(300, 16))], np.float32).astype(float)
+    lengths = np.sqrt((vectors * vectors).sum(1))
+    near = vectors @ vectors.T >= 0.98 * np.outer(lengths, lengths)
+    group = np.arange(len(near))
+    while (group != (least := np.where(near, group, len(near)).min(1))).any():
+        group = least
+    records = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(records)
+    spark.conf.set(records, "100")
+    try:
+        rows = spark.createDataFrame([(i, v.tolist(), 0, 1, 1) for i, v in enumerate(vectors)], SCHEMA)
+        found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(rows, **sizes).collect()}
+    finally:
+        spark.conf.set(records, before)
+    assert found == {i: (int(near[i].sum()) - 1, int(group[i])) for i in range(len(near))}
+
+
 def test_top_k_is_exact(spark, rows):
     good = [(i, np.floor(256 * np.array((v + [0.0] * 16)[:16], float)).astype(int)) for i, v, *_ in rows if usable(v)]
     want = []
