@@ -8,6 +8,7 @@ each worker process.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 import numpy as np
@@ -28,10 +29,13 @@ def gather(values: np.ndarray, begin: np.ndarray, sizes: np.ndarray) -> np.ndarr
 
 
 class ChunkCache:
-    """Ids of the chunks seen so far in this process, up to ``most`` chunks at a time."""
+    """Ids of the chunks seen so far in this process, up to ``most`` chunks at a time.
 
-    def __init__(self, cut: Cutter, encode: Encoder, most: int = 600_000):
-        self.cut, self.encode, self.most = cut, encode, most
+    Each place of a text that ``whole`` matches is a chunk of its own.
+    """
+
+    def __init__(self, cut: Cutter, encode: Encoder, most: int = 600_000, whole: re.Pattern[bytes] | None = None):
+        self.cut, self.encode, self.most, self.whole = cut, encode, most, whole
         self.clear()
 
     def clear(self) -> None:
@@ -56,6 +60,10 @@ class ChunkCache:
         if not len(data):
             return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
         cut = self.cut(data)
+        for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()) if self.whole else ():
+            for found in self.whole.finditer(data, a, b):
+                cut[found.start() : found.end()] = False
+                cut[[found.start(), *([found.end()] if found.end() < b else [])]] = True
         cut[offsets[:-1][np.diff(offsets) > 0]] = True
         begin = np.flatnonzero(cut)
         end = np.append(begin[1:], len(data))

@@ -14,6 +14,7 @@ over the shards' sizes.
 
 from __future__ import annotations
 
+import re
 import zlib
 from dataclasses import dataclass
 from functools import cache
@@ -69,7 +70,8 @@ def _cache(tokenizer_file: str) -> tuple[ChunkCache, str]:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    added = sorted((t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+    whole = re.compile(b"|".join(map(re.escape, added))) if added else None  # a text may hold these, each one id
     model, letters = tokenizer.model, str.maketrans(dict(enumerate(_byte_letters())))
 
     def encode(data, begin, end):
@@ -89,7 +91,7 @@ def _cache(tokenizer_file: str) -> tuple[ChunkCache, str]:
             ids[i] = e.ids
         return np.array(list(chain.from_iterable(ids)), np.int32), np.fromiter(map(len, ids), np.int64, len(ids))
 
-    return ChunkCache(byte_level_cuts, encode), "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+    return ChunkCache(byte_level_cuts, encode, whole=whole), "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
 
 
 @dataclass(frozen=True)

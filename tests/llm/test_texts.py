@@ -49,14 +49,16 @@ def nothing(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_token_files_round_trip(spark, corpus, nothing):
+def test_token_files_round_trip(spark, nothing):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
-    files = token_files.write_token_files(spark, corpus, tokenizer("byte_bpe_50k.json"), 2)
+    marked = ["a <|endoftext|> b", "<|endoftext|><|endoftext|>!", "two  <|endoftext|>\n\n x", "!!<|endof", "text|>!!", "<|endoftext|>"]
+    texts = [*odd_texts(), *marked]
+    files = token_files.write_token_files(spark, documents(spark, texts), tokenizer("byte_bpe_50k.json"), 2)
     found = {r.doc_id: r for r in token_files.token_table(spark, files).collect()}
     start = 0
-    for i, text in enumerate(odd_texts()):
+    for i, text in enumerate(texts):
         ids = [*plain.encode(text or "", add_special_tokens=False).ids, 2]
         crc = zlib.crc32(b"".join(x.to_bytes(4, "little") for x in ids))
         assert (found[i].start, found[i].n_tokens, found[i].ids_crc32) == (start, len(ids), crc)
