@@ -8,6 +8,7 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -126,6 +127,17 @@ def test_language_model_prefers_what_it_has_read(corpus, nothing):
     assert empty.where("n_known > 0").count() == 0
 
 
+def test_language_model_followers_sum_to_one(corpus):
+    model = language_model.train(corpus)
+    _, counts = language_model._word_shard(model.folder, model.words[0][0])
+    words = np.arange(model.n_words)
+    single = (counts + 1) / (model.n_tokens + model.n_words + 1)
+    for context in range(0, model.n_words, 7):
+        entry, log, weight = language_model.find_entries(model, model.levels[0], np.full(len(words), context), words)
+        unknown = 10 ** weight[0] / (model.n_tokens + model.n_words + 1)
+        assert np.where(entry >= 0, 10**log, 10**weight * single).sum() + unknown == pytest.approx(1, abs=1e-3)
+
+
 PERSONAL = [  # made up for the test
     "mail a.b@c.d.e_f@g.h or 1.2.3.4.5.6.7.8 and 300.1.1.1", "call +1 (640) 555-0953 card 4111 1111 1111 1111 not 4111 1111 1111 1112",
     "😀 x@y.zz", None, "", "1" * 5000, "n@m.o " * 1500, "me [at] home [dot] org",
