@@ -94,6 +94,18 @@ def test_repeats_equal_a_plain_scan(corpus, nothing):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def unnamed_documents(spark):
+    """Two named documents and five without a doc_id, two of them equal."""
+    passage, other = (" ".join(f"{c}{i}" for i in range(30)) for c in "ab")
+    rows = [(1, passage, "a"), (2, "x y", None), (None, passage, "a"), (None, other, "a"), (None, other, "a"), (None, other, "b"), (None, None, "b")]
+    return spark.createDataFrame(rows, "doc_id long, text string, source string")
+
+
+def test_repeats_return_documents_without_id(spark):
+    found = repeats.remove_repeats(unnamed_documents(spark)).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in found) == [(0, 0, 0), (0, 30, 0), (0, 30, 30), (0, 30, 30), (0, 30, 30), (1, 30, 0), (2, 2, 0)]
+
+
 @pytest.mark.parametrize("block", [512, 2])
 def test_similar_documents_equal_all_pairs(corpus, nothing, monkeypatch, block):
     monkeypatch.setattr(similar_sets, "BLOCK", block)  # clusters of several blocks take another way
