@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetwatch.llm.row_keys import with_row_keys
+
 WORD = "[^\\x20\\x09-\\x0D]+"
 _GAP = "[\\x20\\x09-\\x0D]*+"
 #: A schedule is a source's weights at evenly spaced times, joined by straight lines.
@@ -106,11 +108,13 @@ def mix(documents: DataFrame, **options) -> DataFrame:
 
     Options are those of ``plan_mix``. Columns stay as they are, whatever their
     names; a reading cut at its source's target has the text up to that word. A
-    document with no words is never read. Needs distinct doc_ids.
+    document with no words is never read. Needs distinct doc_ids, but any number may be null.
     """
-    plan = plan_mix(documents.select("doc_id", "text", "source"), **options)
+    keyed = with_row_keys(documents, "text", "source")
+    key = F.struct("doc_id", F.when(F.col("__copy") > 0, F.struct("__key", "__copy")).alias("unnamed"))
+    plan = plan_mix(keyed.select(key.alias("doc_id"), "text", "source"), **options)
     reads = plan.select(F.col("doc_id").alias("__id"), F.col("size").alias("__size"), F.explode("reads").alias("__read"))
     cut = F.regexp_substr("text", F.concat(F.lit(f"^{_GAP}(?:{WORD}+{_GAP}){{"), F.col("__read.words"), F.lit("}+")))
     text = F.when(F.col("__read.words") < F.col("__size"), cut).otherwise(F.col("text"))
-    joined = documents.join(reads, documents["doc_id"] == reads["__id"]).withColumn("text", text)
+    joined = keyed.withColumn("__row", key).join(reads, F.col("__row") == F.col("__id")).withColumn("text", text)
     return joined.repartitionByRange("__read.position", "__id").sortWithinPartitions("__read.position", "__id").select(*documents.columns)

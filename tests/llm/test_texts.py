@@ -184,6 +184,14 @@ def test_mix_meets_its_targets(spark, corpus, nothing):
     assert mixture.plan_mix(nothing).count() == 0 and mixture.mix(nothing).count() == 0
 
 
+def test_mix_reads_documents_without_id(spark):
+    docs = unnamed_documents(spark)
+    mixed = mixture.mix(docs).collect()
+    for source in ("a", "b", None):
+        taken = sum(r.taken for r in mixture.plan_mix(docs).collect() if r.source == source)
+        assert taken == sum(len(WORD.findall(r.text)) for r in mixed if r.source == source) > 0
+
+
 def test_reading_time_inverts_the_schedule(spark):
     shares = [0.0, 0.25, 0.5, 0.9, 1.0]
     row = spark.range(1).select(*(mixture.reading_time((1, 3, 0, 2), F.lit(x)).alias(str(x)) for x in shares)).first()
