@@ -10,6 +10,8 @@ groups, and all pairs within a group are then compared once to count its links.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -18,7 +20,9 @@ from pyspark.sql import functions as F
 from fleetwatch.llm.components import components
 from fleetwatch.llm.shared_files import checkpointed
 
+#: At least so many passes, and more where a large label would miss a larger share of its pairs than MISSED.
 PASSES = 12
+MISSED = 1e-4
 #: Sorted vectors are compared within blocks of this many and with the block before and after.
 BLOCK = 1024
 #: A vector's matches run on through a block if each of so many parts of it holds one.
@@ -34,6 +38,18 @@ def valid(vector: F.Column) -> F.Column:
     return vector.isNotNull() & ~F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
 
 
+def passes_for(largest: int, least: float, block: int = BLOCK) -> int:
+    """How many passes bring all but ``MISSED`` of the pairs with a cosine of ``least`` together in a label of ``largest`` vectors.
+
+    Two vectors meet in a pass if so many leading signs are equal that at most a block of vectors shares them.
+    This holds for vectors spread evenly over the directions.
+    """
+    if largest <= block or least >= 1:
+        return PASSES
+    meet = (1 - math.acos(least) / math.pi) ** math.log2(largest / block)
+    return max(PASSES, math.ceil(math.log(MISSED) / math.log1p(-meet)))
+
+
 def _near(a: np.ndarray, b: np.ndarray, least: float) -> np.ndarray:
     """Whether each row of ``a`` has a cosine of ``least`` or more with each row of ``b``."""
     norms = [np.sqrt((v * v).sum(1)) for v in (a, b)]
@@ -171,20 +187,21 @@ def _partners(grouped: DataFrame, least: float, share: int) -> DataFrame:
     return counted.groupBy("vec_id").agg(F.sum("partners").alias("partners"))
 
 
-def near_vectors(embeddings: DataFrame, least: float = 0.98, passes: int = PASSES, block: int = BLOCK, share: int = SHARE, seed: int = 11) -> DataFrame:
+def near_vectors(embeddings: DataFrame, least: float = 0.98, passes: int | None = None, block: int = BLOCK, share: int = SHARE, seed: int = 11) -> DataFrame:
     """vec_id, n_links and component_id for each row of ``embeddings`` (vec_id, embedding, label).
 
     Links join vectors of equal label with a cosine of ``least`` or more; component_id is the smallest
     vec_id reachable. Equal vectors are compared once and all count as links. A null label, or a
     vector that is null, empty, zero or holds null or non-finite numbers, links with nothing. Vectors are
     compared with those of their own length. Needs distinct vec_ids; other columns are ignored.
-    ``block`` is a multiple of 16.
+    ``passes`` follows from the largest label if not given; ``block`` is a multiple of 16.
     """
     rows = embeddings.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("vector"))
     usable = rows.where(F.col("label").isNotNull() & valid(F.col("vector")) & F.exists("vector", lambda x: x != 0))
     usable = usable.select("vec_id", F.struct("label", F.size("vector").alias("size")).alias("kind"), F.xxhash64("label", "vector").alias("copy"), "vector")
     distinct = usable.groupBy("copy").agg(F.min_by(F.struct("vec_id", "kind", "vector"), "vec_id").alias("one"), F.count("*").alias("copies"))
     distinct = checkpointed(distinct.select("copy", "copies", "one.*"))
+    passes = passes or passes_for(distinct.groupBy("kind").count().agg(F.max("count")).first()[0] or 0, least, block)
 
     def keys(batches):
         """A row for each pass, with the vector's signs in 62 random directions as one number."""

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetwatch.llm.near_vectors import near_vectors
+from fleetwatch.llm.near_vectors import BLOCK, near_vectors, passes_for
 from fleetwatch.llm.top_k import top_k
 
 SCHEMA = "vec_id long, embedding array<float>, label int, score long, copy int"
@@ -62,6 +62,19 @@ def test_large_group_of_near_copies_keeps_all_links(spark, sizes):
     assert found == {i: (int(near[i].sum()) - 1, int(group[i])) for i in range(len(near))}
 
 
+def test_passes_bring_pairs_of_a_large_label_together():
+    rng, largest = np.random.default_rng(9), 10_000_000
+    a, b = rng.normal(size=(2, 20_000, 64))
+    a /= np.sqrt((a * a).sum(1))[:, None]
+    b -= (a * b).sum(1)[:, None] * a
+    b = 0.98 * a + np.sqrt(1 - 0.98**2) * b / np.sqrt((b * b).sum(1))[:, None]
+    missed = np.ones(len(a), bool)
+    for _ in range(passes_for(largest, 0.98)):
+        directions = rng.normal(size=(64, int(np.ceil(np.log2(largest / BLOCK)))))
+        missed &= ((a @ directions > 0) != (b @ directions > 0)).any(1)
+    assert missed.sum() <= 10  # 12 passes miss about 35
+
+
 def test_top_k_is_exact(spark, rows):
     good = [(i, np.floor(256 * np.array((v + [0.0] * 16)[:16], float)).astype(int)) for i, v, *_ in rows if usable(v)]
     want = []
