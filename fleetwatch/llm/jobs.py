@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatch.llm import language_model, mixture, near_vectors, personal_data, repeats, similar_sets, token_files, top_k, toxicity
+from fleetwatch.llm import alignment, conversation_trie, fingerprints, language_model, mixture, near_vectors, personal_data, repeats, similar_sets, token_files, top_k, toxicity
 from fleetwatch.llm.pieces import piece_model
 from fleetwatch.llm.words import slices
 
@@ -113,3 +113,27 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language_model.train(documents.where(~held_out))
     found = language_model.score(documents, model)
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of each document and of an edited form of it, with its likeness to that and to the next document."""
+    found = fingerprints.compare_with_edited(table(spark, tables_dir, "documents"))
+    digest = F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256")
+    return found.select("doc_id", "n_chars", digest, "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+#: Conversations begin with up to five turns of the first one of their hundred ids.
+FAMILY, SHARED_TURNS = 100, 5
+
+
+def conversation_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trie of all conversations, rebuilt so that families of ids begin alike."""
+    turns = conversation_trie.turn_lists(table(spark, tables_dir, "conversations"))
+    shared = (_crc32("conv_id") % (SHARED_TURNS + 1)).cast("int")
+    return conversation_trie.prefix_trie(conversation_trie.continue_from(turns, F.col("conv_id") - F.col("conv_id") % FAMILY, shared, SHARED_TURNS))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level tokenizer and of a piece model line up in each document."""
+    files = _tokenizer("byte_bpe_50k.json", tokenizer_dir), _tokenizer("piece_bpe_32k.model", tokenizer_dir)
+    return alignment.align_documents(table(spark, tables_dir, "documents"), *files)

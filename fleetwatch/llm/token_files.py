@@ -57,7 +57,7 @@ def byte_level_cuts(data: np.ndarray) -> np.ndarray:
     return cut
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = iter(range(256, 512))
@@ -72,7 +72,7 @@ def _cache(tokenizer_file: str) -> tuple[ChunkCache, str]:
     tokenizer = Tokenizer.from_file(tokenizer_file)
     added = sorted((t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
     whole = re.compile(b"|".join(map(re.escape, added))) if added else None  # a text may hold these, each one id
-    model, letters = tokenizer.model, str.maketrans(dict(enumerate(_byte_letters())))
+    model, letters = tokenizer.model, str.maketrans(dict(enumerate(byte_letters())))
 
     def encode(data, begin, end):
         """A chunk of letters with at most one space before them is one piece: the model alone encodes it, faster."""
