@@ -24,6 +24,8 @@ WORD = r"\p{IsIdeographic}|[^\s\p{IsIdeographic}]+"
 #: Pairs of words in a run.
 PAIRS = 5
 _LARGEST = (1 << 63) - 1
+#: Stands for a missing doc_id.
+_NO_ID = -1 << 63
 
 
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -89,20 +91,22 @@ def compare_with_edited(documents: DataFrame, share: int = 4) -> DataFrame:
     next document, and of those only the one with the smallest hash counts as next. Rows
     without a doc_id stand before all others. Other columns are ignored.
     """
-    place = F.coalesce(F.col("doc_id").cast("long"), F.lit(-_LARGEST - 1)).alias("place")
-    text = F.coalesce("text", F.lit("")).alias("text")
-    read = documents.select(place, "doc_id", text, anchors(F.col("text")).alias("anchors"))
-    places = documents.select(place, text).groupBy("place").agg(F.max(F.floor(F.char_length("text") / share)).alias("most"))
-    wanted = _next_places(places).select(F.col("next").alias("place"), F.col("place").alias("before"), "most")
+    place = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("place")
+    # both joins read the same two columns, so that texts are shuffled once
+    read = documents.select(place, F.coalesce("text", F.lit("")).alias("text"))
+    wanted = _next_places(read.groupBy("place").agg(F.max(F.floor(F.char_length("text") / share)).alias("most")))
     given = (
-        read.join(wanted, "place")
+        read.join(wanted.select(F.col("next").alias("place"), F.col("place").alias("before"), "most"), "place")
         .groupBy(F.col("before").alias("place"))
-        .agg(F.min(F.struct(F.xxhash64("text").alias("hash"), F.left("text", F.col("most").cast("int")).alias("head"), "anchors")).alias("next"))
+        .agg(F.min(F.struct(F.xxhash64("text").alias("hash"), F.left("text", F.col("most").cast("int")).alias("head"), anchors(F.col("text")).alias("anchors"))).alias("next"))
     )
     size = F.char_length("text")
     replaced = F.floor(size / share).cast("int")
     edited = F.concat(F.left("text", size - replaced), F.left("next.head", replaced))
-    found = read.join(given, "place").select("doc_id", size.cast("long").alias("n_chars"), edited.alias("edited_text"), "anchors", F.col("next.anchors").alias("next_anchors"))
+    found = read.join(given, "place").select(
+        F.nullif("place", F.lit(_NO_ID)).alias("doc_id"), size.cast("long").alias("n_chars"), edited.alias("edited_text"),
+        anchors(F.col("text")).alias("anchors"), F.col("next.anchors").alias("next_anchors"),
+    )
     found = found.withColumn("edited_anchors", anchors(F.col("edited_text")))
     return found.select(
         "doc_id", "n_chars", "edited_text",
