@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from fleetwatch.settings import NEGATIVE_LABEL, POSITIVE_LABEL
 
 
-def _counts(preds: DataFrame, actual: str, predicted: str, by: list[str] | None = None) -> DataFrame:
+def confusion_counts(preds: DataFrame, actual: str, predicted: str, by: list[str] | None = None) -> DataFrame:
+    """``tn, fp, fn, tp``, positive being ``Maintenance``: one row, or one for each group of ``by``."""
     a, p = F.col(actual), F.col(predicted)
 
     def n(act: str, pred: str) -> F.Column:
@@ -36,7 +37,7 @@ def confusion_matrix(preds: DataFrame, actual: str = "actual", predicted: str =
         F.struct(F.lit(POSITIVE_LABEL).alias("actual"), F.lit(NEGATIVE_LABEL).alias("predicted"), F.col("fn").alias("n")),
         F.struct(F.lit(POSITIVE_LABEL).alias("actual"), F.lit(POSITIVE_LABEL).alias("predicted"), F.col("tp").alias("n")),
     )
-    return _counts(preds, actual, predicted).select(F.inline(cells))
+    return confusion_counts(preds, actual, predicted).select(F.inline(cells))
 
 
 def _metric_rows(counts: DataFrame, with_counts: bool, by: list[str] | None = None) -> DataFrame:
@@ -67,7 +68,7 @@ def evaluation_metrics(preds: DataFrame, actual: str = "actual", predicted: str
     undefined ratio (no row in its denominator) is null. ``with_counts``
     adds tn, fp, fn and tp, positive being ``Maintenance``.
     """
-    return _metric_rows(_counts(preds, actual, predicted), with_counts)
+    return _metric_rows(confusion_counts(preds, actual, predicted), with_counts)
 
 
 def metrics_by(preds: DataFrame, by: list[str], actual: str = "actual", predicted: str = "predicted") -> DataFrame:
@@ -76,4 +77,4 @@ def metrics_by(preds: DataFrame, by: list[str], actual: str = "actual", predicte
     One aggregation computes the four counts of every group; groups are
     small rows, so the metric rows are generated from them directly.
     """
-    return _metric_rows(_counts(preds, actual, predicted, by), True, by)
+    return _metric_rows(confusion_counts(preds, actual, predicted, by), True, by)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetwatch.operators import model
 from fleetwatch.plans import runs
 from fleetwatch.plans.score import score_request_table
-from fleetwatch.plans.train import RANDOM, run_training
+from fleetwatch.plans.train import RANDOM, metrics_path, model_path, run_training, saved_by, serve_run
 from fleetwatch.sources import read_interruptions, read_requests, read_sensor_files, read_utilization, work_path
 
 
@@ -16,7 +16,7 @@ def nightly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Outputs go into one run folder: ``utilization`` as it was at the start, from which the
     run also scores when it is resumed later, ``matrix`` and ``csv`` (with the
-    quarantines), ``model`` and ``metrics``, ``scores``. Each step marks its
+    quarantines), ``scores``. Its model and metrics replace the served ones when the run commits. Each step marks its
     completion; a rerun after a stop resumes the newest unfinished run at its
     first unfinished step, redoing that step in place, so the run's matrix,
     model, metrics and scores always come from the same run. Returns the
@@ -29,9 +29,10 @@ def nightly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_utilization(spark, tables_dir).write.mode("overwrite").parquet(f"{run}/utilization")
         runs.mark_step(spark, run, "utilization")
     util = spark.read.parquet(f"{run}/utilization")
-    run_training((util, read_sensor_files(spark, tables_dir), read_interruptions(spark, tables_dir)), run, RANDOM, done)
+    sources = util, read_sensor_files(spark, tables_dir), read_interruptions(spark, tables_dir)
+    run_training(sources, run, (model_path(spark, tables_dir), metrics_path(spark, tables_dir)), RANDOM, done)
     if "scores" not in done:
-        fitted = model.load_model(f"{run}/model")
+        fitted = model.load_model(saved_by(spark, run)[0])
         # the run's own aircraft-day means: the sensor files are parsed once per run
         scored = score_request_table(
             fitted, read_requests(spark, tables_dir), util, None,
@@ -39,5 +40,5 @@ def nightly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         scored.write.mode("overwrite").parquet(f"{run}/scores")
         runs.mark_step(spark, run, "scores")
-    runs.mark_step(spark, run, runs.COMMITTED)
+    serve_run(spark, run)
     return spark.read.parquet(f"{run}/scores")

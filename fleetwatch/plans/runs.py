@@ -6,6 +6,11 @@ marker under ``<run>/steps/<step>``; the run counts as committed once its
 ``committed`` marker exists. Readers take the newest committed run, so they
 never see a mix of two runs, and a restarted job resumes the newest
 uncommitted run from its first missing step.
+
+A model or a table that is served from a fixed path works the same way: each save
+is a version in a folder of its own below the path, and committing it replaces what
+readers get from there. They never meet half a save, nothing is deleted, and former
+versions stay for going back.
 """
 
 from __future__ import annotations
@@ -73,3 +78,19 @@ def resume_or_start(spark: SparkSession, runs_dir: str) -> str:
     if started and started[-1] not in committed:
         return started[-1]
     return new_run(spark, runs_dir)
+
+
+def new_version(spark: SparkSession, path: str) -> str:
+    """A folder to save the next version of ``path`` in; readers see it once :func:`serve` has been called."""
+    return f"{new_run(spark, path)}/content"
+
+
+def serve(spark: SparkSession, version: str) -> None:
+    """Let the path of ``version`` stand for it from now on."""
+    mark_step(spark, version.removesuffix("/content"), COMMITTED)
+
+
+def served(spark: SparkSession, path: str) -> str | None:
+    """The folder of the version that ``path`` stands for, or None before its first."""
+    run = latest_committed(spark, path)
+    return run and f"{run}/content"

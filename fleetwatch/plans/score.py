@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetwatch.operators import features, model
 from fleetwatch.operators import requests as req
-from fleetwatch.plans.train import latest_model
+from fleetwatch.plans.train import saved_model
 from fleetwatch.sources import read_requests, read_sensor_files, read_utilization, work_path
 
 SCORE_COLUMNS = ["request_id", "aircraft_id", "day", "status", "predicted_label"]
@@ -42,8 +42,8 @@ def predict_requests(fitted: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def score_requests(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
-    """Score every request with the model at ``model_path``, or the newest saved one over these tables."""
-    fitted = model.load_model(model_path or latest_model(spark, tables_dir))
+    """Score every request with the model at ``model_path``, or the one served over these tables."""
+    fitted = saved_model(spark, tables_dir, model_path)
     return score_request_table(
         fitted, read_requests(spark, tables_dir), read_utilization(spark, tables_dir),
         read_sensor_files(spark, tables_dir),
@@ -77,13 +77,13 @@ def score_one_request(spark: SparkSession, tables_dir: str, aircraft: str | None
     found = spark.createDataFrame(rows.collect(), rows.schema)  # one row: the files are parsed once
     if found.where(F.col("status") == req.OK).isEmpty():
         return found.select(F.col("aircraft").alias("aircraft_id"), "day", "status", F.lit(None).cast("string").alias("predicted_label"))
-    fitted = model.load_model(model_path or latest_model(spark, tables_dir))
+    fitted = saved_model(spark, tables_dir, model_path)
     return predict_requests(fitted, found).select("aircraft_id", "day", "status", "predicted_label")
 
 
 def score_all_days(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Score every aircraft-day with features and write the scored table."""
-    fitted = model.load_model(model_path or latest_model(spark, tables_dir))
+    fitted = saved_model(spark, tables_dir, model_path)
     rows = features.narrow_features(
         features.daily_features(read_utilization(spark, tables_dir), read_sensor_files(spark, tables_dir))
     )

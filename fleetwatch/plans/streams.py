@@ -13,9 +13,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatch.operators import model, sensors, utilization
+from fleetwatch.operators import sensors, utilization
 from fleetwatch.plans.sql_fragments import kept_readings_cte, with_ctes
-from fleetwatch.plans.train import latest_model
+from fleetwatch.plans.train import saved_model
 from fleetwatch.plans.utilization import current_table
 from fleetwatch.sources import read_sensor_files, read_utilization, work_path
 from fleetwatch.streaming import jobs
@@ -104,7 +104,7 @@ def stream_training_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score requests as a stream, each against the data that had arrived when it was made."""
     base = _base(spark, tables_dir, "score_requests")
-    fitted = model.load_model(latest_model(spark, tables_dir))
+    fitted = saved_model(spark, tables_dir)
     jobs.visible_kpis(utilization.keyed_kpis(read_utilization(spark, tables_dir))).write.mode("overwrite").parquet(f"{base}/kpis")
     kpis = spark.read.parquet(f"{base}/kpis")
     sums = sensors.good_files(read_sensor_files(spark, tables_dir)).select(

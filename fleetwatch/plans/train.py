@@ -1,14 +1,16 @@
 """Training runs: prepare the matrix, fit the tree, measure it, save everything.
 
 A training run writes into its own run folder (see :mod:`fleetwatch.plans.runs`):
-the keyed matrix, the CSV export, the quarantines, the model and the
-metrics. Jobs that need "the saved model" take the newest committed run over
-the same tables, training one first when there is none.
+the keyed matrix, the CSV export and the quarantines. Its model and metrics go to
+two fixed paths, where they replace those of the run before. Every job that scores
+loads the model from that path, whichever training, nightly run or promotion put it
+there; without one, it trains one first.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ BACKTEST_FROM = "2017-01-01"
 BACKTEST_TO = "2017-12-31"
 
 
-def train_and_measure(spark: SparkSession, typed: DataFrame, run: str, split: str = RANDOM) -> None:
+def train_and_measure(spark: SparkSession, typed: DataFrame, model_dir: str, metrics_dir: str, split: str = RANDOM) -> None:
     """Fit on the training part of ``typed``, save the model, write held-out metrics.
 
     ``typed`` carries FH, FC, DM, SensorAVG (narrowed) and Label, plus the
@@ -43,20 +45,32 @@ def train_and_measure(spark: SparkSession, typed: DataFrame, run: str, split: st
     parted = parted.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fitted = model.fit_tree(parted.where(F.col("part") == "train"), indexer, tree_seed=model.SPLIT_SEED)
-        model.save_model(fitted, f"{run}/model")
+        model.save_model(fitted, model_dir)
         scored = model.predict(fitted, parted.where(F.col("part") == "test"))
         measured = metrics.evaluation_metrics(
             scored.select(F.col("Label").alias("actual"), F.col("predicted_label").alias("predicted"))
         )
-        measured.write.mode("overwrite").parquet(f"{run}/metrics")
+        measured.write.parquet(metrics_dir)
     finally:
         parted.unpersist()
 
 
-def run_training(sources: tuple[DataFrame, DataFrame, DataFrame], run: str, split: str = RANDOM, done: set[str] = frozenset()) -> None:
+def model_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where the model over these tables is served from, unless a job is given another path."""
+    return work_path(spark, tables_dir, "model")
+
+
+def metrics_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where the metrics of that model are served from."""
+    return work_path(spark, tables_dir, "metrics")
+
+
+def run_training(sources: tuple[DataFrame, DataFrame, DataFrame], run: str, served: tuple[str, str], split: str = RANDOM,
+                 done: set[str] = frozenset()) -> None:
     """Run the missing steps of a training run: ``matrix``, then ``model`` (model and metrics).
 
-    ``sources`` are utilization, sensor files and interruptions.
+    ``sources`` are utilization, sensor files and interruptions. ``served`` are the paths of the
+    model and the metrics; they change once :func:`serve_run` has been called.
     """
     spark = sources[0].sparkSession
     if "matrix" not in done:
@@ -67,18 +81,37 @@ def run_training(sources: tuple[DataFrame, DataFrame, DataFrame], run: str, spli
             typed = narrow_features(spark.read.parquet(f"{run}/matrix"))
         else:
             typed = narrow_features(read_matrix_csv_as_double(spark, f"{run}/csv", "part"))
-        train_and_measure(spark, typed, run, split)
-        runs.mark_step(spark, run, "model")
+        _fit_run(typed, run, served, split)
+
+
+def _fit_run(typed: DataFrame, run: str, served: tuple[str, str], split: str) -> None:
+    spark = typed.sparkSession
+    saved = [runs.new_version(spark, path) for path in served]
+    train_and_measure(spark, typed, *saved, split)
+    spark.createDataFrame([saved], "model string, metrics string").write.mode("overwrite").json(f"{run}/saved")
+    runs.mark_step(spark, run, "model")
+
+
+def saved_by(spark: SparkSession, run: str) -> tuple[str, str]:
+    """The folders in which a run saved its model and its metrics."""
+    return tuple(spark.read.schema("model string, metrics string").json(f"{run}/saved").first())
+
+
+def serve_run(spark: SparkSession, run: str) -> None:
+    """Commit a run: its model and metrics replace those served so far."""
+    for version in saved_by(spark, run):
+        runs.serve(spark, version)
+    runs.mark_step(spark, run, runs.COMMITTED)
 
 
 def training_runs_dir(spark: SparkSession, tables_dir: str, split: str = RANDOM) -> str:
     return work_path(spark, tables_dir, "training", split)
 
 
-def new_training_run(spark: SparkSession, tables_dir: str, split: str = RANDOM) -> str:
+def new_training_run(spark: SparkSession, tables_dir: str, split: str = RANDOM, served: tuple[str, str] | None = None) -> str:
     run = runs.new_run(spark, training_runs_dir(spark, tables_dir, split))
-    run_training(read_sources(spark, tables_dir), run, split)
-    runs.mark_step(spark, run, runs.COMMITTED)
+    run_training(read_sources(spark, tables_dir), run, served or (model_path(spark, tables_dir), metrics_path(spark, tables_dir)), split)
+    serve_run(spark, run)
     return run
 
 
@@ -88,26 +121,40 @@ def latest_training_run(spark: SparkSession, tables_dir: str, split: str = RANDO
     return run if run is not None else new_training_run(spark, tables_dir, split)
 
 
-def latest_model(spark: SparkSession, tables_dir: str) -> str:
-    """Path of the newest committed model over these tables, from a training or a nightly run.
+def saved_model(spark: SparkSession, tables_dir: str, path: str | None = None) -> PipelineModel:
+    """The model served from ``path``, or from the path of these tables, training one if there is none.
 
-    Trains one if there is none. Names of runs begin with the time of their start.
+    ``path`` may also be a folder that holds a single saved model.
     """
-    found = [runs.latest_committed(spark, d) for d in (training_runs_dir(spark, tables_dir), work_path(spark, tables_dir, "nightly"))]
-    newest = max((r for r in found if r is not None), key=lambda r: r.rsplit("/", 1)[1], default=None)
-    return f"{newest or new_training_run(spark, tables_dir)}/model"
+    if path is None:
+        path = model_path(spark, tables_dir)
+        if runs.served(spark, path) is None:
+            new_training_run(spark, tables_dir)
+    return model.load_model(runs.served(spark, path) or path)
+
 
+def train_and_evaluate(spark: SparkSession, tables_dir: str, matrix_csv: str | None = None, to_model: str | None = None,
+                       to_metrics: str | None = None) -> DataFrame:
+    """Train on a random 70% of the matrix read back from its CSV export; metrics of the rest.
 
-def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train on a random 70% of the matrix read back from its CSV export; metrics of the rest."""
-    run = new_training_run(spark, tables_dir, RANDOM)
-    return spark.read.parquet(f"{run}/metrics")
+    ``matrix_csv`` names an exported matrix to train on; without it, the matrix is built from
+    the tables. The model and its metrics replace those served from ``to_model`` and
+    ``to_metrics``, or from the paths of these tables.
+    """
+    served = to_model or model_path(spark, tables_dir), to_metrics or metrics_path(spark, tables_dir)
+    if matrix_csv is None:
+        run = new_training_run(spark, tables_dir, RANDOM, served)
+    else:
+        run = runs.new_run(spark, work_path(spark, tables_dir, "training", "exported"))
+        model.split_random(read_matrix_csv_as_double(spark, matrix_csv)).write.parquet(f"{run}/matrix")
+        _fit_run(narrow_features(spark.read.parquet(f"{run}/matrix")), run, served, RANDOM)
+        serve_run(spark, run)
+    return spark.read.parquet(saved_by(spark, run)[1])
 
 
 def train_with_hash_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As :func:`train_and_evaluate`, with the reproducible key-hash split."""
-    run = new_training_run(spark, tables_dir, HASH)
-    return spark.read.parquet(f"{run}/metrics")
+    return spark.read.parquet(saved_by(spark, new_training_run(spark, tables_dir, HASH))[1])
 
 
 def _matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,12 +210,12 @@ FROM b
 
 def fit_decision_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train a run and describe its tree: one row per feature with its importance."""
-    run = new_training_run(spark, tables_dir, RANDOM)
-    fitted = model.load_model(f"{run}/model")
+    path, _ = saved_by(spark, new_training_run(spark, tables_dir, RANDOM))
+    fitted = model.load_model(path)
     tree = fitted.stages[1]
     importances = tree.featureImportances.toArray().tolist()
     rows = [
-        (f"{run}/model", name, float(importances[i]) if i < len(importances) else 0.0,
+        (path, name, float(importances[i]) if i < len(importances) else 0.0,
          int(tree.depth), int(tree.numNodes), int(tree.numClasses))
         for i, name in enumerate(model.FEATURE_COLUMNS)
     ]
@@ -180,7 +227,7 @@ def fit_decision_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
 def predict_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The saved model applied to every row of the run's matrix."""
     run = latest_training_run(spark, tables_dir)
-    fitted = model.load_model(f"{run}/model")
+    fitted = model.load_model(saved_by(spark, run)[0])
     rows = spark.read.parquet(f"{run}/matrix")
     return model.predict(fitted, rows).select("aircraft_id", "day", "Label", "p_maintenance", "predicted_label")
 
@@ -192,7 +239,7 @@ def holdout_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _holdout(spark: SparkSession, run: str) -> DataFrame:
-    fitted = model.load_model(f"{run}/model")
+    fitted = model.load_model(saved_by(spark, run)[0])
     test = spark.read.parquet(f"{run}/matrix").where(F.col("part") == "test")
     return model.predict(fitted, test).select(
         "aircraft_id", "day", F.col("Label").alias("actual"), F.col("predicted_label").alias("predicted")
@@ -206,9 +253,7 @@ def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backtest_saved_model(spark: SparkSession, tables_dir: str, model_path: str | None = None,
                          day_from: str = BACKTEST_FROM, day_to: str = BACKTEST_TO) -> DataFrame:
     """Metrics and confusion counts of a saved model over the matrix rows of a day range."""
-    if model_path is None:
-        model_path = latest_model(spark, tables_dir)
-    fitted = model.load_model(model_path)
+    fitted = saved_model(spark, tables_dir, model_path)
     rows = _matrix(spark, tables_dir).where(F.col("day").between(F.lit(day_from).cast("date"), F.lit(day_to).cast("date")))
     scored = model.predict(fitted, rows)
     return metrics.evaluation_metrics(
@@ -222,9 +267,7 @@ def fleet_model_drift(spark: SparkSession, tables_dir: str, model_path: str | No
     A drop in a month's metrics against the training run's held-out metrics
     signals that the relation between features and maintenance moved.
     """
-    if model_path is None:
-        model_path = latest_model(spark, tables_dir)
-    fitted = model.load_model(model_path)
+    fitted = saved_model(spark, tables_dir, model_path)
     scored = model.predict(fitted, _matrix(spark, tables_dir)).select(
         F.trunc("day", "month").alias("month"),
         F.col("Label").alias("actual"),

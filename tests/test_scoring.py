@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetwatch.operators import model
-from fleetwatch.plans import matrix, requests, score, train
+from fleetwatch.plans import matrix, nightly, requests, score, train
+from fleetwatch.sources import work_path
 from tests.conftest import as_multiset, data_dir, duck
 
 LABELS = {"Maintenance", "NoMaintenance"}
@@ -52,7 +53,7 @@ def test_hash_split_run_measures_its_held_out_rows(spark):
     folder = data_dir("sf0.01")
     measured = {(r.metric, r.label): r.value for r in train.train_with_hash_split(spark, folder).collect()}
     run = train.runs.latest_committed(spark, train.training_runs_dir(spark, folder, train.HASH))
-    fitted = model.load_model(f"{run}/model")
+    fitted = model.load_model(train.saved_by(spark, run)[0])
     keyed = spark.read.parquet(f"{run}/matrix")
     test = model.split_by_key_hash(keyed).where(F.col("part") == "test")
     preds = model.predict(fitted, test).select("Label", "predicted_label").collect()
@@ -76,11 +77,8 @@ def test_request_status_starts_no_job_and_moves_no_file_text(spark):
 
 
 def test_scoring_takes_the_model_of_a_nightly_run(spark):
-    from fleetwatch.plans import nightly, train
-
     folder = data_dir("sf0.001")
     scored = as_multiset(nightly.nightly_run(spark, folder).collect())
-    newest = train.latest_model(spark, folder)
-    assert "/nightly/" in newest
+    newest = train.runs.latest_committed(spark, work_path(spark, folder, "nightly"))
+    assert train.runs.served(spark, train.model_path(spark, folder)) == train.saved_by(spark, newest)[0]
     assert as_multiset(score.score_requests(spark, folder).collect()) == scored
-    assert train.latest_model(spark, folder) == newest
