@@ -5,6 +5,7 @@
 
 ``job`` is one of the names below; the result is written as Parquet to
 ``--out`` when given (replacing it), otherwise its row count is printed.
+``prepare`` takes the sensor files from a folder of landed files with ``--landing``.
 """
 
 from __future__ import annotations
@@ -31,9 +32,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables_dir", help="folder holding the source tables")
     parser.add_argument("--out", help="write the job's result here as Parquet")
+    parser.add_argument("--landing", help="prepare: read the sensor files below this folder instead of the table")
     args = parser.parse_args(argv)
+    if args.landing and args.job != "prepare":
+        parser.error("--landing goes with prepare")
     spark = SparkSession.builder.appName(f"fleetwatch-{args.job}").getOrCreate()
-    result = JOBS[args.job](spark, args.tables_dir)
+    if args.landing:
+        result = matrix.prepare_from_landing_folder(spark, args.tables_dir, args.landing)
+    else:
+        result = JOBS[args.job](spark, args.tables_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

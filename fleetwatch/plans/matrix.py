@@ -15,7 +15,7 @@ from fleetwatch.plans.sql_fragments import (
     matrix_sql,
     with_ctes,
 )
-from fleetwatch.sources import read_interruptions, read_sensor_files, read_utilization, work_path
+from fleetwatch.sources import landing, read_interruptions, read_sensor_files, read_utilization, work_path
 from fleetwatch.sources.matrix_csv import read_matrix_csv, read_matrix_csv_as_double, write_matrix_csv
 
 
@@ -77,6 +77,16 @@ def training_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 TRAINING_MATRIX_SQL = matrix_sql()
 
 
+def prepare_from_landing_folder(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+    """The default matrix from sensor files as they lie in a landing folder; the other sources are tables.
+
+    Writes the same export and quarantines as :func:`training_matrix`. Files without readings,
+    empty ones included, are set aside.
+    """
+    util, events = read_utilization(spark, tables_dir), read_interruptions(spark, tables_dir)
+    return prepare_matrix(util, landing.read_landing_folder(spark, folder), events, work_path(spark, tables_dir, "landing_matrix"))
+
+
 def training_matrix_one_row_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_path(spark, tables_dir, "training_matrix_one_row_per_key")
     return prepare_matrix(*read_sources(spark, tables_dir), out, one_row_per_key=True)

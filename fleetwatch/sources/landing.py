@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
+from collections.abc import Iterator
+from datetime import datetime
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +20,8 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     position in its file is known without a row index; empty files are rows
     too. ``path`` is the file's location relative to ``folder``;
     ``arrived_at`` is the file's modification time on storage, the moment it
-    landed, as wall-clock time of the session time zone.
+    landed, as wall-clock time of the session time zone. Hidden files and folders,
+    whose names begin with a dot or an underscore, are left out.
     """
     root = folder.rstrip("/")
     files = (
@@ -26,11 +32,50 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
     # the binaryFile path is a URI; keep what follows the landing root
     rel = F.regexp_extract("path", r"^.*?" + _root_marker(root) + r"/(.*)$", 1)
-    return files.select(
+    with_text = files.select(
         F.url_decode(rel).alias("path"),
         F.decode("content", "UTF-8").alias("content"),
         F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
     )
+    return with_text.unionByName(empty_files(spark, root))
+
+
+def empty_files(spark: SparkSession, folder: str, folders_here: int = 64) -> DataFrame:
+    """The zero-byte files below ``folder``, which Spark's file sources leave out, in the same columns.
+
+    The upper levels are listed here until they have ``folders_here`` subfolders; each of these
+    is then listed in a task.
+    """
+    uri = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
+    empty, folders = _list(uri, [""])
+    while 0 < len(folders) < folders_here:
+        more, folders = _list(uri, folders)
+        empty += more
+    found = spark.createDataFrame(empty, "path string, landed timestamp")
+    if folders:
+
+        def below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                paths, _ = _list(uri, batch.column("folder").to_pylist(), recursive=True)
+                yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in paths], pa.string()), pa.array([t for _, t in paths], pa.timestamp("us", "UTC"))], ["path", "landed"])
+
+        listed = spark.createDataFrame([(f,) for f in folders], "folder string").repartition(len(folders))
+        found = found.unionAll(listed.mapInArrow(below, "path string, landed timestamp"))
+    return found.select("path", F.lit("").alias("content"), F.col("landed").cast("timestamp_ntz").alias("arrived_at"))
+
+
+def _list(uri: str, folders: list[str], recursive: bool = False) -> tuple[list[tuple[str, datetime]], list[str]]:
+    """Empty files in ``folders`` with their times, and the subfolders; all relative to ``uri``."""
+    store, root = fs.FileSystem.from_uri(uri)
+    entries = [e for f in folders for e in store.get_file_info(fs.FileSelector(posixpath.join(root, f), recursive=recursive))]
+    named = [(posixpath.relpath(e.path, root), e) for e in entries]
+    named = [(path, e) for path, e in named if all(map(_visible, path.split("/")))]
+    return [(path, e.mtime) for path, e in named if e.is_file and e.size == 0], [path for path, e in named if e.type == fs.FileType.Directory]
+
+
+def _visible(name: str) -> bool:
+    """Whether Spark's file sources read a file or folder of this name."""
+    return not (name.startswith(".") or (name.startswith("_") and "=" not in name) or name.endswith("._COPYING_"))
 
 
 def _root_marker(root: str) -> str:

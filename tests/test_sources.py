@@ -8,9 +8,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from fleetwatch.__main__ import main
 from fleetwatch.operators import matrix
 from fleetwatch.plans import sensors as sensor_jobs
-from fleetwatch.sources import landing, matrix_csv
+from fleetwatch.sources import landing, matrix_csv, work_path
 from fleetwatch.sources.jdbc import read_jdbc_table
 from tests.builders import files, interruptions, sensor_file, utilization
 
@@ -20,19 +21,47 @@ def test_landing_folder_reads_every_file_with_relative_path(spark, tmp_path):
         sensor_file("020120-AAA-BBB-0001-XY-ABC.csv", [1, 2, 3], folder="landing/sensors/2020/01"),
         sensor_file("020120-AAA-BBB-0001-XY-ABC.csv", [1, 2, 3], folder="landing/sensors/resent"),
         sensor_file("030120-AAA-BBB-0002-xy-abc.CSV", [4, 5], folder="landing/sensors/2020/01", crlf=True),
+        ("landing/sensors/2020/01/030120-AAA-BBB-0003-XY-ABC.csv", "", None),
+        ("landing/sensors/resent/030120-AAA-BBB-0003-XY-ABC.csv", "", None),
+        ("030120-AAA-BBB-0004-XY-ABC.csv", "date;series;value\n", None),
     ]
     stamp = dt.datetime(2020, 1, 4, 6, 30, 0)
     for path, content, _ in rows:
         target = tmp_path / path
         target.parent.mkdir(parents=True, exist_ok=True)
         target.write_bytes(content.encode())
-        os.utime(target, (stamp.timestamp(), stamp.replace(tzinfo=dt.timezone.utc).timestamp()))
+        os.utime(target, (stamp.replace(tzinfo=dt.timezone.utc).timestamp(), stamp.replace(tzinfo=dt.timezone.utc).timestamp()))
     read = landing.read_landing_folder(spark, str(tmp_path))
     got = {r.path: r.content for r in read.collect()}
     assert got == {p: c for p, c, _ in rows}
     keyed = sensor_jobs.load_landing_folder(spark, str(tmp_path)).collect()
-    assert {(r.aircraft_id, r.day) for r in keyed} == {("XY-ABC", dt.date(2020, 1, 2)), ("xy-abc", dt.date(2020, 1, 3))}
-    assert all(r.arrived_at is not None for r in keyed)
+    assert {(r.aircraft_id, r.day) for r in keyed} == {("XY-ABC", dt.date(2020, 1, 2)), ("xy-abc", dt.date(2020, 1, 3)), ("XY-ABC", dt.date(2020, 1, 3))}
+    assert {r.arrived_at for r in keyed} == {stamp}
+
+
+@pytest.mark.parametrize("folders_here", [1, 64])
+def test_empty_files_are_found_at_every_level(spark, tmp_path, folders_here):
+    visible = ["top.csv", "a/one.csv", "a/b c/d/two.csv", "e/three.csv"]
+    for path in [*visible, ".hidden", "_spark/x.csv", "a/_temporary"]:
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).touch()
+    (tmp_path / "a/full.csv").write_text("x")
+    assert {r.path for r in landing.empty_files(spark, str(tmp_path), folders_here).collect()} == set(visible)
+
+
+def test_the_matrix_from_a_landing_folder(spark, tmp_path):
+    tables, root = tmp_path / "tables", tmp_path / "landing"
+    utilization(spark, ("XY-ABC", "2020-01-08", 2.5, 2, 10), ("XY-ABC", "2020-01-09", None, 1, 3)).write.parquet(f"{tables}/aircraft_utilization.parquet")
+    interruptions(spark, (1, "XY-ABC", "2020-01-10 09:00:00", "3453", "Delay")).write.parquet(f"{tables}/operation_interruption.parquet")
+    name = "080120-AAA-BBB-0001-XY-ABC.csv"
+    for folder, text in (("first", sensor_file(name, [1, 2, 99])[1]), ("resent", sensor_file(name, [6, 99])[1]), ("empty", ""), ("header", "date;series;value\n")):
+        (root / folder).mkdir(parents=True)
+        (root / folder / name).write_text(text)
+    out = str(tmp_path / "out")
+    main(["prepare", str(tables), "--landing", str(root), "--out", out])
+    assert [tuple(r) for r in spark.read.parquet(out).collect()] == [("XY-ABC", dt.date(2020, 1, 8), 2.5, 2, 10, 3.0, "Maintenance")]
+    aside = spark.read.parquet(f"{work_path(spark, str(tables), 'landing_matrix')}/quarantine/sensor_files")
+    assert {(r.path, r.reason) for r in aside.collect()} == {(f"{f}/{name}", "no_readings") for f in ("empty", "header")}
 
 
 def test_matrix_csv_round_trip_and_overwrite(spark, tmp_path):
