@@ -16,6 +16,8 @@ interruption de-duplication, one id per qualifying event.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -58,22 +60,53 @@ def read_batches(spark: SparkSession, folder: str, schema: str | None = None) ->
         return None
 
 
-def unseen_files(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
-    """Sensor files of a batch that no other batch has taken in, so that a rewritten source table repeats none."""
-    seen = read_batches(batch.sparkSession, f"{out_dir}/taken_in", "path string, batch_id long")
-    if seen is None:
-        return batch
-    return batch.join(seen.where(F.col("batch_id") != batch_id).select("path"), "path", "left_anti")
+#: So many paths, about 10 MB, may go to every task.
+MOST_PATHS = 100_000
+_INDEX = "path string, month string, batch_id long"
+
+
+def _paths(files: DataFrame) -> DataFrame:
+    """Each file's path and the month that its name carries; names without a day share one."""
+    return sensors.with_file_keys(files.select("path")).select("path", F.coalesce(F.date_format("day", "yyyy-MM"), F.lit("none")).alias("month"))
 
 
-def record_files(files: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Note the files of a batch once all its outputs are written."""
-    files.select("path").write.mode("overwrite").parquet(f"{out_dir}/taken_in/batch_id={batch_id}")
+def parse_unseen(batch: DataFrame, batch_id: int, out_dir: str, parse: Callable[[DataFrame], DataFrame],
+                 most_paths: int = MOST_PATHS) -> DataFrame:
+    """``parse(batch)`` without the files that another batch has taken in, so that a rewritten source table repeats none.
+
+    Only paths are compared, and only with the index of the months that the batch holds.
+    Usually no file comes again, and the batch is parsed as it is. A few are left out
+    by sending their paths to every task; many are left out once parsed. No file's text is shuffled.
+    """
+    spark = batch.sparkSession
+    seen = read_batches(spark, f"{out_dir}/taken_in", _INDEX)
+    if seen is None:
+        return parse(batch)
+    paths = _paths(batch)
+    months = [r.month for r in paths.select("month").distinct().collect()]  # one row for each calendar month
+    known = seen.where(F.col("month").isin(months) & (F.col("batch_id") != batch_id))
+    repeated = f"{out_dir}/repeated/batch_id={batch_id}"
+    paths.join(known, "path", "left_semi").select("path").write.mode("overwrite").parquet(repeated)
+    again = spark.read.parquet(repeated)
+    n = again.count()
+    if not n:
+        return parse(batch)
+    if n <= most_paths:
+        return parse(batch.join(F.broadcast(again), "path", "left_anti"))
+    # an anti join would be moved below the parsing, and with it the texts
+    return parse(batch).join(again.withColumn("again", F.lit(True)), "path", "left").where("again is null").drop("again")
+
+
+def record_files(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Note the new files of a batch once all its outputs are written."""
+    again = read_batches(batch.sparkSession, f"{out_dir}/repeated/batch_id={batch_id}", "path string")
+    new = _paths(batch) if again is None else _paths(batch).join(again, "path", "left_anti")
+    new.write.mode("overwrite").partitionBy("month").parquet(f"{out_dir}/taken_in/batch_id={batch_id}")
 
 
 def next_batch_id(spark: SparkSession, out_dir: str) -> int:
     """The id after the last batch that was written completely."""
-    seen = read_batches(spark, f"{out_dir}/taken_in", "path string, batch_id long")
+    seen = read_batches(spark, f"{out_dir}/taken_in", _INDEX)
     last = seen.agg(F.max("batch_id")).first()[0] if seen is not None else None
     return 0 if last is None else last + 1
 
@@ -93,15 +126,15 @@ def write_readings_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     quarantined too. Both outputs replace the folder of this batch id, so a
     replayed batch overwrites instead of appending twice.
     """
-    new = unseen_files(batch, batch_id, out_dir)
-    parsed = sensors.parse_files(new, sensors.DEFAULT_RULE, with_ts=True).persist(StorageLevel.MEMORY_AND_DISK)
+    parse = lambda files: sensors.parse_files(files, sensors.DEFAULT_RULE, with_ts=True)
+    parsed = parse_unseen(batch, batch_id, out_dir, parse).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         good = parsed.where(F.col("reason").isNull()).select("path", "aircraft_id", "day", F.explode("readings").alias("r"))
         good.select("path", "r.line_no", "aircraft_id", "day", "r.ts", "r.value").write.mode("overwrite").parquet(
             f"{out_dir}/readings/batch_id={batch_id}"
         )
         sensors.quarantine_of_parsed(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
-        record_files(parsed, batch_id, out_dir)
+        record_files(batch, batch_id, out_dir)
     finally:
         parsed.unpersist()
 
@@ -125,15 +158,14 @@ PARTIALS_SCHEMA = "aircraft_id string, day date, total double, n_readings long,
 
 def write_sensor_partials(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Append the batch's per aircraft-day sums (total, readings, files) to the partials log."""
-    new = unseen_files(batch, batch_id, out_dir)
-    good = sensors.good_files(new)
+    good = parse_unseen(batch, batch_id, out_dir, lambda files: sensors.good_files(files).select("path", "aircraft_id", "day", "total", "n"))
     partial = good.groupBy("aircraft_id", "day").agg(
         F.sum("total").alias("total"),
         F.sum("n").cast("long").alias("n_readings"),
         F.count(F.lit(1)).alias("n_files"),
     )
     partial.write.mode("overwrite").parquet(f"{out_dir}/partials/batch_id={batch_id}")
-    record_files(new, batch_id, out_dir)
+    record_files(batch, batch_id, out_dir)
 
 
 def merged_sensor_means(spark: SparkSession, out_dir: str) -> DataFrame:

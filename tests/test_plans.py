@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetwatch.operators import features, matrix, requests, sensors
 from fleetwatch.sources import read_interruptions, read_requests, read_sensor_files, read_utilization
+from fleetwatch.streaming import jobs as streams
 from tests.conftest import data_dir
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF")
@@ -53,3 +55,24 @@ def test_filters_and_columns_reach_the_scans(sources):
 def test_sensor_text_is_parsed_once_per_file(sources):
     text = plan_text(jobs(sources)["daily_features"])
     assert text.count("split(content") == 1
+
+
+@pytest.mark.parametrize("most_paths", [0, 1000])
+def test_taking_in_files_moves_no_text(spark, sources, tmp_path, most_paths):
+    files, out = sources[1], str(tmp_path)
+    taken = files.where(F.crc32("path") % 3 == 0)
+    streams.write_readings_batch(taken, 0, out)
+    limits = {name: spark.conf.get(name) for name in ("spark.sql.autoBroadcastJoinThreshold",)}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for parse in (sensors.parse_files, lambda f: sensors.good_files(f).select("path", "total", "n")):
+            new = streams.parse_unseen(files, 1, out, parse, most_paths)
+            assert not [line for line in plan_text(new).splitlines() if "Exchange" in line and "content" in line]
+            assert ("Exchange hashpartitioning(path" in plan_text(new)) == (most_paths == 0)
+            below = plan_text(new).split("Exchange hashpartitioning(path")[1:2]
+            assert not below or "split(content" in below[0]  # parsed before it is shuffled
+            want = parse(files).select("path").subtract(taken.select("path"))
+            assert sorted(new.select("path").collect()) == sorted(want.collect())
+    finally:
+        for name, value in limits.items():
+            spark.conf.set(name, value)
