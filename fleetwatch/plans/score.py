@@ -50,6 +50,18 @@ def score_requests(spark: SparkSession, tables_dir: str, model_path: str | None
     )
 
 
+def score_requests_dedup(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """As :func:`score_requests`, with each distinct requested aircraft-day going through the model once."""
+    asked = read_requests(spark, tables_dir)
+    keys = req.key_availability(asked, read_utilization(spark, tables_dir), read_sensor_files(spark, tables_dir))
+    usable = F.col("has_utilization") & F.col("has_sensor")
+    filled = keys.withColumns({c: F.when(usable, F.col(c)).otherwise(F.lit(0)) for c in ("FH", "FC", "DM", "SensorAVG")})
+    answered = model.predict(saved_model(spark, tables_dir, model_path), filled)
+    rows = req.with_status(asked, answered)
+    label = F.when(F.col("status") == req.OK, F.col("predicted_label")).alias("predicted_label")
+    return rows.select("request_id", F.col("aircraft").alias("aircraft_id"), "day", "status", label)
+
+
 def score_one_request(spark: SparkSession, tables_dir: str, aircraft: str | None = None,
                       day_text: str | None = None, model_path: str | None = None) -> DataFrame:
     """Interactive form: one typed registration and ``ddmmyy`` day, exactly one result row.

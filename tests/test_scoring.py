@@ -22,6 +22,11 @@ def test_score_requests_statuses_match_their_sql(spark):
         assert (r.predicted_label in LABELS) if r.status == "ok" else r.predicted_label is None
 
 
+def test_scoring_each_key_once_answers_every_request_alike(spark):
+    folder = data_dir("odd")
+    assert as_multiset(score.score_requests_dedup(spark, folder).collect()) == as_multiset(score.score_requests(spark, folder).collect())
+
+
 def test_score_all_days_and_fleet_risk(spark):
     folder = data_dir("sf0.01")
     scored = score.score_all_days(spark, folder).collect()
