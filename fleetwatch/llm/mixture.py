@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwatch.llm.row_keys import with_row_keys
+from fleetwatch.llm.row_keys import distinct_ids, original_ids
 
 WORD = "[^\\x20\\x09-\\x0D]+"
 _GAP = "[\\x20\\x09-\\x0D]*+"
@@ -108,13 +108,15 @@ def mix(documents: DataFrame, **options) -> DataFrame:
 
     Options are those of ``plan_mix``. Columns stay as they are, whatever their
     names; a reading cut at its source's target has the text up to that word. A
-    document with no words is never read. Needs distinct doc_ids, but any number may be null.
+    document with no words is never read. Rows that repeat a doc_id, or have none, are separate documents.
     """
-    keyed = with_row_keys(documents, "text", "source")
-    key = F.struct("doc_id", F.when(F.col("__copy") > 0, F.struct("__key", "__copy")).alias("unnamed"))
-    plan = plan_mix(keyed.select(key.alias("doc_id"), "text", "source"), **options)
+    keyed, replaced = distinct_ids(documents, "doc_id", "text", "source")
+    plan = plan_mix(keyed, **options)
     reads = plan.select(F.col("doc_id").alias("__id"), F.col("size").alias("__size"), F.explode("reads").alias("__read"))
     cut = F.regexp_substr("text", F.concat(F.lit(f"^{_GAP}(?:{WORD}+{_GAP}){{"), F.col("__read.words"), F.lit("}+")))
     text = F.when(F.col("__read.words") < F.col("__size"), cut).otherwise(F.col("text"))
-    joined = keyed.withColumn("__row", key).join(reads, F.col("__row") == F.col("__id")).withColumn("text", text)
-    return joined.repartitionByRange("__read.position", "__id").sortWithinPartitions("__read.position", "__id").select(*documents.columns)
+    others = [c for c in documents.columns if c not in ("doc_id", "text")]
+    packed = keyed.select("doc_id", "text", F.struct(*others).alias("__others"))  # whatever their names
+    joined = original_ids(packed.join(reads, F.col("doc_id") == F.col("__id")).withColumn("text", text), replaced, "doc_id")
+    ordered = joined.repartitionByRange("__read.position", "__id").sortWithinPartitions("__read.position", "__id")
+    return ordered.select(*((F.col("__others")[c] if c in others else F.col(c)).alias(c) for c in documents.columns))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatch.llm.components import components
+from fleetwatch.llm.row_keys import distinct_ids, original_ids
 from fleetwatch.llm.shared_files import checkpointed
 
 #: At least so many passes, and more where a large label would miss a larger share of its pairs than MISSED.
@@ -187,15 +188,21 @@ def _partners(grouped: DataFrame, least: float, share: int) -> DataFrame:
     return counted.groupBy("vec_id").agg(F.sum("partners").alias("partners"))
 
 
-def near_vectors(embeddings: DataFrame, least: float = 0.98, passes: int | None = None, block: int = BLOCK, share: int = SHARE, seed: int = 11) -> DataFrame:
+def near_vectors(embeddings: DataFrame, least: float = 0.98, **options) -> DataFrame:
     """vec_id, n_links and component_id for each row of ``embeddings`` (vec_id, embedding, label).
 
     Links join vectors of equal label with a cosine of ``least`` or more; component_id is the smallest
     vec_id reachable. Equal vectors are compared once and all count as links. A null label, or a
     vector that is null, empty, zero or holds null or non-finite numbers, links with nothing. Vectors are
-    compared with those of their own length. Needs distinct vec_ids; other columns are ignored.
-    ``passes`` follows from the largest label if not given; ``block`` is a multiple of 16.
+    compared with those of their own length. Rows that repeat a vec_id, or have none, are separate
+    vectors, and come after all others. Other columns are ignored. ``options`` are ``passes``, which
+    follows from the largest label if not given, ``block``, a multiple of 16, ``share`` and ``seed``.
     """
+    rows, replaced = distinct_ids(embeddings.select("vec_id", "embedding", "label"), "vec_id", "embedding", "label")
+    return original_ids(_near_vectors(rows, least, **options), replaced, "vec_id", "component_id")
+
+
+def _near_vectors(embeddings: DataFrame, least: float, passes: int | None = None, block: int = BLOCK, share: int = SHARE, seed: int = 11) -> DataFrame:
     rows = embeddings.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("vector"))
     usable = rows.where(F.col("label").isNotNull() & valid(F.col("vector")) & F.exists("vector", lambda x: x != 0))
     usable = usable.select("vec_id", F.struct("label", F.size("vector").alias("size")).alias("kind"), F.xxhash64("label", "vector").alias("copy"), "vector")

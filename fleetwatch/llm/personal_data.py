@@ -104,7 +104,7 @@ def _votes(kind: str, m: Column, base: bool) -> Column:
 
 
 def with_candidates(documents: DataFrame) -> DataFrame:
-    """``documents`` with ``candidates``: every proposed span, by kind as in KINDS, then base before wider forms, then start."""
+    """``documents`` with ``__candidates``: every proposed span, by kind as in KINDS, then base before wider forms, then start."""
     text = F.coalesce(F.col("text"), F.lit(""))
     digit = text.rlike("[0-9]")
     may = {"email": F.contains(text, F.lit("@")), "ip": digit & F.contains(text, F.lit(".")), "card": text.rlike("[0-9][ -]?[0-9]"), "phone": F.contains(text, F.lit("+"))}
@@ -118,7 +118,7 @@ def with_candidates(documents: DataFrame) -> DataFrame:
         placed = F.transform(F.arrays_zip(m.alias("m"), before.alias("p")), lambda x: F.struct(x["m"]["value"].alias("value"), (x["p"] + x["m"]["gap"]).alias("start"), x["m"]["before"].alias("before"), x["m"]["after"].alias("after")))
         parts.append(F.when(F.size(m) > 0, F.transform(placed, _voter(kind, base))))
     empty = F.array().cast("array<struct<kind:string,start:bigint,end:bigint,base:boolean,form:int,gazetteer:int,context:int,edges:int>>")
-    return found.withColumn("candidates", F.concat(*(F.coalesce(p, empty) for p in parts))).drop(*(s[0] for s in sources))
+    return found.withColumn("__candidates", F.concat(*(F.coalesce(p, empty) for p in parts))).drop(*(s[0] for s in sources))
 
 
 def reliabilities(patterns: dict[tuple, int], rounds: int = 50) -> dict[tuple, float]:
@@ -175,10 +175,10 @@ def find_personal_data(documents: DataFrame, least: float = 0.5) -> DataFrame:
 
     Positions count characters; ``end`` is exclusive. A span outside the base rules
     is added where the classifier gives it ``least`` probability, its form holds, and no base
-    span of its kind overlaps it. Null and empty texts have no spans. Other columns stay.
+    span of its kind overlaps it. Null and empty texts have no spans. Other columns stay, but for one named spans.
     """
     votes = ["kind", *LABELERS]
-    counted = with_candidates(documents.select("text")).select(F.explode("candidates").alias("c")).groupBy(*(F.col("c")[v].alias(v) for v in votes)).count().collect()
+    counted = with_candidates(documents.select("text")).select(F.explode("__candidates").alias("c")).groupBy(*(F.col("c")[v].alias(v) for v in votes)).count().collect()
     weights = fit_classifier({tuple(r[v] for v in votes): r["count"] for r in counted})
 
     def accepted(c: Column) -> Column:
@@ -191,13 +191,13 @@ def find_personal_data(documents: DataFrame, least: float = 0.5) -> DataFrame:
 
     slim = lambda c: F.struct(c["kind"].alias("kind"), c["start"].alias("start"), c["end"].alias("end"), c["base"].alias("base"))
     found = with_candidates(documents)
-    base = F.filter("candidates", lambda c: c["base"])
+    base = F.filter("__candidates", lambda c: c["base"])
     free = lambda c: ~F.exists(base, lambda b: (b["kind"] == c["kind"]) & (b["start"] < c["end"]) & (c["start"] < b["end"]))
-    more = F.filter("candidates", lambda c: ~c["base"] & accepted(c) & free(c))
+    more = F.filter("__candidates", lambda c: ~c["base"] & accepted(c) & free(c))
     number = lambda kind: F.array_position(F.array(*map(F.lit, KINDS)), kind)
     ordered = lambda spans: F.transform(F.array_sort(F.transform(spans, lambda c: F.struct(number(c["kind"]), c["start"], slim(c).alias("s")))), lambda x: x["s"])
     spans = F.when(F.size(more) == 0, F.transform(base, slim)).otherwise(ordered(F.concat(base, more)))
-    return found.withColumn("spans", spans).drop("candidates")
+    return found.withColumn("spans", spans).drop("__candidates")
 
 
 def redact(documents: DataFrame) -> DataFrame:
@@ -206,7 +206,8 @@ def redact(documents: DataFrame) -> DataFrame:
     Of spans that overlap, the later one is replaced as far as it is still there. ``n_chars`` follows where the
     table has it; other columns stay.
     """
-    found = find_personal_data(documents)
+    others = F.struct(F.lit(0).alias("__none"), *(c for c in documents.columns if c != "text"))  # whatever their names
+    found = find_personal_data(documents.select("text", others.alias("__others")))
     by_start = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
     start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
     step = lambda a, s: F.struct(
@@ -217,6 +218,7 @@ def redact(documents: DataFrame) -> DataFrame:
     )
     whole = F.aggregate(by_start, start, step, lambda a: F.concat(F.array_join(a["parts"], ""), F.substring("text", (a["at"] + 1).cast("int"), F.length("text"))))
     found = found.withColumn("text", F.when(F.size("spans") > 0, whole).otherwise(F.col("text")))
-    if "n_chars" in documents.columns:
-        found = found.withColumn("n_chars", F.when(F.size("spans") > 0, F.length("text").cast(documents.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return found.select(*documents.columns)
+    columns = {c: F.col("__others")[c] for c in documents.columns if c != "text"} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(F.size("spans") > 0, F.length("text").cast(documents.schema["n_chars"].dataType)).otherwise(columns["n_chars"])
+    return found.select(*(columns[c].alias(c) for c in documents.columns))

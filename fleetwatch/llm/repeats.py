@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatch.llm.chunks import gather
-from fleetwatch.llm.row_keys import with_row_keys
+from fleetwatch.llm.row_keys import distinct_ids, original_ids
 from fleetwatch.llm.words import Words, slices, windows, words_of
 
 
@@ -46,10 +46,15 @@ def remove_repeats(documents: DataFrame, length: int = 20) -> DataFrame:
 
     A word goes if it lies in a window of ``length`` words (an even number) that also starts earlier: in a
     document of smaller doc_id, or before in the same one. Windows are judged on the whole input. Null and
-    empty texts have no words; texts shorter than a window lose none. Needs distinct
-    doc_ids; documents without one come after all others. Other columns are ignored.
+    empty texts have no words; texts shorter than a window lose none. Rows that repeat a doc_id, or
+    have none, are separate documents, and come after all others. Other columns are ignored.
     """
-    documents = with_row_keys(documents.select("doc_id", "text"), "text").drop("doc_id")
+    rows, replaced = distinct_ids(documents.select("doc_id", "text"), "doc_id", "text")
+    return original_ids(_remove_repeats(rows, length), replaced, "doc_id")
+
+
+def _remove_repeats(documents: DataFrame, length: int) -> DataFrame:
+    documents = documents.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(0)))  # never null, so joins add no filter
 
     def halves(batches):
         for batch in batches:
@@ -58,8 +63,8 @@ def remove_repeats(documents: DataFrame, length: int = 20) -> DataFrame:
                 hashes, _, at = _anchors(words, length)
                 at = np.unique(at)
                 doc = words.document[at]
-                ids, copies = (part.column(c).to_numpy(zero_copy_only=False)[doc].astype(np.int64) for c in ("__key", "__copy"))
-                yield pa.RecordBatch.from_arrays([pa.array(hashes[at].view(np.int64)), pa.array(ids), pa.array(at - words.first[doc] + (copies << 32))], ["hash", "__key", "place"])
+                ids = part.column("doc_id").to_numpy()[doc]
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[at].view(np.int64)), pa.array(ids), pa.array(at - words.first[doc])], ["hash", "doc_id", "place"])
 
     def full(batches):
         for batch in batches:
@@ -67,21 +72,19 @@ def remove_repeats(documents: DataFrame, length: int = 20) -> DataFrame:
                 words = words_of(part.column("text"))
                 _, start, at = _anchors(words, length)
                 row, place = _lists(part.column("places"))
-                place = place & 0xFFFFFFFF
                 repeated = np.zeros(len(words.hashes) + 1, bool)
                 repeated[words.first[row] + place] = True
                 start = start[repeated[at]]
                 hashes = windows(words, length)[0][start]
                 doc = words.document[start]
-                ids, copies = (part.column(c).to_numpy(zero_copy_only=False)[doc].astype(np.int64) for c in ("__key", "__copy"))
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(ids), pa.array(start - words.first[doc] + (copies << 32))], ["hash", "__key", "place"])
+                ids = part.column("doc_id").to_numpy()[doc]
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(ids), pa.array(start - words.first[doc])], ["hash", "doc_id", "place"])
 
     def keep(batches):
         for batch in batches:
             for part in slices(batch, "text"):
                 words = words_of(part.column("text"))
                 row, place = _lists(part.column("places"))
-                place = place & 0xFFFFFFFF
                 change = np.zeros(len(words.hashes) + 1, np.int64)
                 np.add.at(change, words.first[row] + place, 1)
                 np.add.at(change, words.first[row] + place + length, -1)
@@ -94,23 +97,19 @@ def remove_repeats(documents: DataFrame, length: int = 20) -> DataFrame:
                 bounds = np.append(0, cut)[kept].tolist()
                 flat = flat.tobytes()
                 texts = pa.array([flat[a : max(a, b - 1)].decode() for a, b in zip(bounds, bounds[1:])], pa.string())
-                ids = pa.array(part.column("__key").to_numpy(), mask=part.column("__copy").to_numpy() > 0)
-                yield pa.RecordBatch.from_arrays([ids, pa.array(words.counts), pa.array(words.counts - np.diff(kept)), texts], ["doc_id", "n_words", "n_removed", "text"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(words.counts), pa.array(words.counts - np.diff(kept)), texts], ["doc_id", "n_words", "n_removed", "text"])
 
     # Explicit shuffles that several steps below read, each written once. Counts look at
     # whole rows for that reason too: equal plans are shared, narrower ones are not. The joins
     # would add their own null filters to one reader only, so both state them here.
-    # A place has the number of its document's copy in its upper half.
-    keys = ["__key", "__copy"]
-    texts = documents.repartition(*keys)
-    copy = F.coalesce(F.shiftright("place", 32).cast("int"), F.lit(0)).alias("__copy")  # never null, so joins add no filter
-    here = F.struct(copy, "__key", "place")
-    schema = "hash long, __key long, place long"
-    places = lambda found: found.groupBy("__key", copy).agg(F.collect_list("place").alias("places"))
-    stated = "hash is not null and __key is not null"
+    texts = documents.repartition("doc_id")
+    here = F.struct("doc_id", "place")
+    schema = "hash long, doc_id long, place long"
+    places = lambda found: found.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    stated = "hash is not null and doc_id is not null"
     found = documents.mapInArrow(halves, schema).where(stated).repartition("hash")
     several = found.groupBy("hash").agg(F.min(here).alias("first"), F.max(here).alias("last")).where("first != last").select("hash")
-    candidates = texts.join(places(found.join(several, "hash")), keys).mapInArrow(full, schema).where(stated).repartition("hash")
+    candidates = texts.join(places(found.join(several, "hash")), "doc_id").mapInArrow(full, schema).where(stated).repartition("hash")
     first = candidates.groupBy("hash").agg(F.min(here).alias("first"))
     later = candidates.join(first, "hash").where(here != F.col("first"))
-    return texts.join(places(later), keys, "left").mapInArrow(keep, "doc_id long, n_words long, n_removed long, text string")
+    return texts.join(places(later), "doc_id", "left").mapInArrow(keep, "doc_id long, n_words long, n_removed long, text string")

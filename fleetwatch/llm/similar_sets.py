@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatch.llm.components import components
+from fleetwatch.llm.row_keys import distinct_ids, original_ids
 from fleetwatch.llm.shared_files import new_folder
 from fleetwatch.llm.words import slices, windows, words_of
 
@@ -288,9 +289,14 @@ def similar_documents(documents: DataFrame, length: int = 4, percent: int = 85)
     Two documents are linked when the Jaccard similarity of their sets of ``length``-word shingles is at least
     ``percent`` hundredths; component_id is the smallest doc_id reachable over links. Words are
     lower-cased (A-Z). A document with fewer words has one shingle of all of them; a null or empty
-    text has none and is linked with nothing. Needs distinct doc_ids; other columns are ignored.
+    text has none and is linked with nothing. Rows that repeat a doc_id, or have none, are separate
+    documents, and come after all others. Other columns are ignored.
     """
-    documents = documents.select("doc_id", "text")
+    rows, replaced = distinct_ids(documents.select("doc_id", "text"), "doc_id", "text")
+    return original_ids(_similar_documents(rows, length, percent), replaced, "doc_id", "component_id")
+
+
+def _similar_documents(documents: DataFrame, length: int, percent: int) -> DataFrame:
     classes = documents.sparkSession.sparkContext.broadcast(_frequency_classes(documents, length))
     summaries = _stored(_summaries(documents, length, percent, classes), "n-gram-starts")
     firsts = summaries.where("copy_key is not null").groupBy("copy_key").agg(F.min(F.when(F.col("starts").isNotNull(), F.col("doc_id"))).alias("first"))
@@ -303,7 +309,11 @@ def similar_documents(documents: DataFrame, length: int = 4, percent: int = 85)
     return summaries.select("doc_id", "n_shingles").join(found, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
-def keep_one(documents: DataFrame, **options) -> DataFrame:
-    """``documents`` without those that are linked to one of a smaller doc_id, directly or through others."""
-    found = similar_documents(documents, **options).where("doc_id != component_id").select(F.col("doc_id").alias("__copy"))
-    return documents.join(found, documents["doc_id"] == found["__copy"], "left_anti")
+def keep_one(documents: DataFrame, length: int = 4, percent: int = 85) -> DataFrame:
+    """``documents`` without those that are linked to one of a smaller doc_id, directly or through others.
+
+    Of rows that repeat a doc_id, and of rows without one, each is kept or left out by itself.
+    """
+    rows, replaced = distinct_ids(documents, "doc_id", "text")
+    found = _similar_documents(rows.select("doc_id", "text"), length, percent).where("doc_id != component_id").select(F.col("doc_id").alias("__copy"))
+    return original_ids(rows.join(found, rows["doc_id"] == found["__copy"], "left_anti"), replaced, "doc_id")

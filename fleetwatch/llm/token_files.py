@@ -6,7 +6,8 @@ Each shard holds the documents of one range of ids in ascending order:
   where the vocabulary allows it, else unsigned 32-bit, little-endian;
 * ``.offsets``: where each document begins, and the last ends, as 64-bit
   integers counted from the shard's first id;
-* ``.documents``: the documents' ids as 64-bit integers.
+* ``.documents``: the documents' ids as 64-bit integers;
+* ``.named``: one byte for each document, 0 if it has no id.
 
 A shard's base, the number of ids in all shards before it, is a prefix sum
 over the shards' sizes.
@@ -22,6 +23,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ from fleetwatch.llm.chunks import ChunkCache
 from fleetwatch.llm.shared_files import map_array, new_folder, write_arrays
 from fleetwatch.llm.words import slices
 
+#: A task begins a new shard after so many ids.
+SHARD = 1 << 24
 
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 _ALNUM = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
@@ -106,42 +110,47 @@ def write_token_files(spark: SparkSession, documents: DataFrame, tokenizer_file:
     """Encode ``documents`` (doc_id, text), append ``end_id`` to each, and write them in order of doc_id.
 
     A null or empty text holds the end id alone. Rows that repeat a doc_id stay
-    separate documents. Other columns are ignored. An empty table has no shards.
+    separate documents, and documents without one come first. Other columns are ignored. An empty table has no shards.
     """
     folder = new_folder(spark, "token-files")
 
+    def stored(held: list[tuple], place: int) -> pa.RecordBatch:
+        ids, sizes, documents, named = (np.concatenate(x) for x in zip(*held))
+        name = write_arrays(folder, ids=ids, offsets=np.append(0, np.cumsum(sizes)).astype("<i8"), documents=documents.astype("<i8"), named=named.astype("u1"))
+        return pa.RecordBatch.from_pydict({"partition": [TaskContext.get().partitionId()], "place": [place], "name": [name], "n_ids": [len(ids)], "dtype": [ids.dtype.str], "n_documents": [len(sizes)]})
+
     def write(batches):
-        ids, sizes, documents = [], [], []
-        dtype = "<u4"
+        held, n, place = [], 0, 0
         for batch in batches:
             for part in slices(batch, "text"):
                 cache_, dtype = _cache(tokenizer_file)
                 found, bounds = cache_.texts(part.column("text"))
-                ids.append(np.insert(found, bounds[1:], end_id).astype(dtype))
-                sizes.append(np.diff(bounds) + 1)
-                documents.append(part.column("doc_id").to_numpy(zero_copy_only=False))
-        if sizes:
-            offsets = np.append(0, np.cumsum(np.concatenate(sizes))).astype("<i8")
-            documents = np.concatenate(documents).astype("<i8")
-            name = write_arrays(folder, ids=np.concatenate(ids), offsets=offsets, documents=documents)
-            yield pa.RecordBatch.from_pydict({"first": [int(documents[0])], "name": [name], "n_ids": [int(offsets[-1])], "dtype": [dtype], "n_documents": [len(documents)]})
+                documents = part.column("doc_id")
+                held.append((np.insert(found, bounds[1:], end_id).astype(dtype), np.diff(bounds) + 1, documents.fill_null(0).to_numpy(), documents.is_valid().to_numpy(zero_copy_only=False)))
+                n += len(held[-1][0])
+                if n >= SHARD:
+                    yield stored(held, place)
+                    held, n, place = [], 0, place + 1
+        if held:
+            yield stored(held, place)
 
     shards = (
-        documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-        .mapInArrow(write, "first long, name string, n_ids long, dtype string, n_documents long")
+        documents.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+        .mapInArrow(write, "partition long, place long, name string, n_ids long, dtype string, n_documents long")
         .collect()
     )
-    shards.sort(key=lambda s: s.first)
+    shards.sort(key=lambda s: (s.partition, s.place))
     bases = np.append(0, np.cumsum([s.n_ids for s in shards], dtype=np.int64)).tolist()
     return TokenFiles(folder, tuple((s.name, base, s.dtype, s.n_documents) for s, base in zip(shards, bases)))
 
 
 def read_documents(files: TokenFiles, shard: tuple[str, int, str, int], first: int = 0, last: int | None = None):
-    """Documents ``first`` to ``last`` of a shard: (doc_id, ids before it in the corpus, its ids)."""
+    """Documents ``first`` to ``last`` of a shard: (doc_id or None, ids before it in the corpus, its ids)."""
     name, base, dtype, _ = shard
-    ids, offsets, documents = (map_array(files.folder, name, k, t) for k, t in (("ids", dtype), ("offsets", "<i8"), ("documents", "<i8")))
+    kinds = ("ids", dtype), ("offsets", "<i8"), ("documents", "<i8"), ("named", "u1")
+    ids, offsets, documents, named = (map_array(files.folder, name, k, t) for k, t in kinds)
     for i in range(first, len(documents) if last is None else last):
-        yield int(documents[i]), base + int(offsets[i]), ids[offsets[i] : offsets[i + 1]]
+        yield int(documents[i]) if named[i] else None, base + int(offsets[i]), ids[offsets[i] : offsets[i + 1]]
 
 
 def token_table(spark: SparkSession, files: TokenFiles) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatch.llm.near_vectors import valid
+from fleetwatch.llm.row_keys import distinct_ids, original_ids
 from fleetwatch.llm.shared_files import checkpointed
 
 SEGMENTS = 2
@@ -45,10 +46,16 @@ def top_k(embeddings: DataFrame, is_query: F.Column, k: int = 5, scale: int = 25
     Each number x of a vector counts as floor(scale * x), and the score is the inner product of these. A
     row is not its own result, ties go to the smaller vec_id, and a query gets fewer results only where there are fewer
     rows. Vectors that are null or hold null or non-finite numbers take no part; the shorter of two vectors
-    counts as ending in zeros. Needs distinct vec_ids; other columns are ignored.
+    counts as ending in zeros. Rows that repeat a vec_id, or have none, are separate vectors, and come after
+    all others where scores are equal. Other columns are ignored.
     """
+    rows, replaced = distinct_ids(embeddings.select("vec_id", "embedding", is_query.alias("asks")), "vec_id", "embedding")
+    return original_ids(_top_k(rows, k, scale), replaced, "query_id", "vec_id")
+
+
+def _top_k(embeddings: DataFrame, k: int, scale: int) -> DataFrame:
     whole = lambda x: F.floor(scale * x.cast("double")).cast("long")
-    rows = checkpointed(embeddings.where(valid(F.col("embedding"))).select("vec_id", F.transform("embedding", whole).alias("vector"), is_query.alias("asks")))
+    rows = checkpointed(embeddings.where(valid(F.col("embedding"))).select("vec_id", F.transform("embedding", whole).alias("vector"), "asks"))
     # of equal vectors, no query needs more than the k + 1 with the smallest ids
     place = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     candidates = rows.withColumn("place", place).where(F.col("place") <= k + 1).select("vec_id", "vector")
