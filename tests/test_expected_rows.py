@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from fleetwatch.operators import interruptions, requests, trends, utilization
-from tests.builders import T0, interruptions as events, requests as reqs, utilization as util
+from fleetwatch.operators import interruptions, labels, matrix, model, requests, sensors, trends, utilization
+from tests.builders import T0, files, interruptions as events, requests as reqs, sensor_file, utilization as util
 
 D = dt.date.fromisoformat
 LATER = T0 + dt.timedelta(days=1)
@@ -75,3 +75,32 @@ def test_interruption_rate_counts_corrected_hours_and_each_event_once(spark):
     ev = events(spark, sent, sent, (2, "XY-ABC", "2020-02-01 00:00:00", "3453", "Delay"))
     found = trends.interruption_rate(u, ev).orderBy("month").collect()
     assert [(r.flight_hours, r.aircraft, r.interruptions, r.per_1000_fh) for r in found] == [(10.0, 2, 1, 100.0), (0.0, 0, 1, None)]
+
+
+def test_file_means_leave_out_the_last_reading_and_bad_files(spark):
+    name = "080120-AAA-BBB-000{}-XY-ABC.csv"
+    landed = files(spark, sensor_file(name.format(1), [1, 2, 6, 99]), sensor_file(name.format(2), ["+4", 99], crlf=True), sensor_file(name.format(3), [1, "x", 99]), sensor_file(name.format(4), [99]))
+    found = rows(sensors.file_sensor_mean(landed), "path", "aircraft_id", "day", "mean", "n")
+    day = D("2020-01-08")
+    assert found == [(f"landing/sensors/{name.format(i)}", "XY-ABC", day, mean, n) for i, mean, n in ((1, 3.0, 3), (2, 4.0, 1))]
+
+
+def test_features_are_packed_in_order_and_narrowed(spark):
+    u = util(spark, ("XY-ABC", "2020-01-08", 0.1, 2, 10))
+    m = matrix.training_matrix(u, files(spark, sensor_file("080120-AAA-BBB-0001-XY-ABC.csv", [20, 20.5, 99])), events(spark))
+    (found,) = model.assemble_features(m).collect()
+    assert (found.features, found.Label) == ([0.10000000149011612, 2.0, 10.0, 20.25], "NoMaintenance")
+
+
+def test_readings_of_the_next_day_are_off_day(spark):
+    name = "080120-AAA-BBB-0001-XY-ABC.csv"
+    text = "date;series;value\n2020-01-08 23:58:00.000;eventData;1\n2020-01-09 00:03:00.000;eventData;2\nnever;eventData;3\n2020-01-09 00:08:00.000;eventData;4\n"
+    (found,) = sensors.off_day_readings(files(spark, (name, text, T0))).collect()
+    assert (found.off_day, found.total, found.first_off_ts) == (1, 3, dt.datetime(2020, 1, 9, 0, 3))
+
+
+def test_labels_change_only_for_days_without_an_earlier_report(spark):
+    u = util(spark, *[("XY-ABC", f"2020-01-{d:02d}", 1.0, 1, 1) for d in (3, 4, 9, 10, 12)])
+    ev = events(spark, (1, "XY-ABC", MORNING, "3453", "Delay", T0), (2, "XY-ABC", "2020-01-12 09:00:00", "3453", "Delay", LATER), (3, "XY-ABC", "2020-01-12 10:00:00", "3453", "Safety", LATER))
+    found = rows(labels.relabel_on_late_interruptions(u, ev, T0), "day", "label_at_cutoff", "label_final", "late_events")
+    assert found == [(D("2020-01-12"), "NoMaintenance", "Maintenance", 2)]
