@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetwatch.operators import sensors, utilization
 from fleetwatch.plans.sql_fragments import kept_readings_cte, with_ctes
