@@ -8,7 +8,7 @@ six days before: those aircraft-days get the ``Maintenance`` label.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatch.settings import HORIZON_DAYS, MONITORED_SUBSYSTEM, UNSCHEDULED_KINDS
@@ -168,3 +168,22 @@ def interruption_marks_per_aircraft(events: DataFrame, horizon_days: int = HORIZ
         F.col("distinct_ids").cast("long").alias("distinct_ids"),
         F.col("marked_days").cast("long").alias("marked_days"),
     )
+
+
+def chronic_defects(events: DataFrame, within_days: int = HORIZON_DAYS) -> DataFrame:
+    """Series of at least two unscheduled interruptions of one aircraft's subsystem, each less than ``within_days`` days after the last.
+
+    Rows with equal registration, subsystem and start are one event. ``grounded`` tells
+    whether any report of the series kept the aircraft on the ground.
+    """
+    key = [F.col("aircraftregistration").alias("aircraft_id"), "subsystem"]
+    counted = events.where(F.col("kind").isin(*UNSCHEDULED_KINDS) & F.col("starttime").isNotNull() & F.col("subsystem").isNotNull())
+    once = counted.groupBy(*key, "starttime").agg(F.max(F.col("kind") == "AircraftOnGround").alias("grounded"))
+    in_order = Window.partitionBy("aircraft_id", "subsystem").orderBy("starttime")  # distinct starts of one subsystem
+    gap = F.datediff("starttime", F.lag("starttime").over(in_order))
+    series = once.withColumn("begins", F.when(gap < within_days, 0).otherwise(1)).withColumn("series", F.sum("begins").over(in_order))
+    return (
+        series.groupBy("aircraft_id", "subsystem", "series")
+        .agg(F.min("starttime").alias("first_start"), F.max("starttime").alias("last_start"), F.count(F.lit(1)).alias("events"), F.max("grounded").alias("grounded"))
+        .where("events > 1").drop("series")
+    )

@@ -89,3 +89,27 @@ SELECT e.aircraft_id, CAST(events AS BIGINT) AS events, CAST(distinct_ids AS BIG
        CAST(marked_days AS BIGINT) AS marked_days
 FROM e JOIN m USING (aircraft_id)
 """
+
+
+def chronic_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return interruptions.chronic_defects(read_interruptions(spark, tables_dir))
+
+
+CHRONIC_DEFECTS_SQL = """
+WITH once AS (
+  SELECT aircraftregistration AS aircraft_id, subsystem, starttime, bool_or(kind = 'AircraftOnGround') AS grounded
+  FROM operation_interruption
+  WHERE kind IN ('Delay', 'Safety', 'AircraftOnGround') AND starttime IS NOT NULL AND subsystem IS NOT NULL
+  GROUP BY ALL
+),
+begun AS (
+  SELECT *, CASE WHEN CAST(starttime AS DATE) - CAST(lag(starttime) OVER w AS DATE) <= 6 THEN 0 ELSE 1 END AS begins
+  FROM once WINDOW w AS (PARTITION BY aircraft_id, subsystem ORDER BY starttime)
+),
+series AS (
+  SELECT *, sum(begins) OVER (PARTITION BY aircraft_id, subsystem ORDER BY starttime) AS series FROM begun
+)
+SELECT aircraft_id, subsystem, min(starttime) AS first_start, max(starttime) AS last_start,
+       CAST(count(*) AS BIGINT) AS events, bool_or(grounded) AS grounded
+FROM series GROUP BY aircraft_id, subsystem, series HAVING count(*) > 1
+"""

@@ -104,3 +104,16 @@ def test_labels_change_only_for_days_without_an_earlier_report(spark):
     ev = events(spark, (1, "XY-ABC", MORNING, "3453", "Delay", T0), (2, "XY-ABC", "2020-01-12 09:00:00", "3453", "Delay", LATER), (3, "XY-ABC", "2020-01-12 10:00:00", "3453", "Safety", LATER))
     found = rows(labels.relabel_on_late_interruptions(u, ev, T0), "day", "label_at_cutoff", "label_final", "late_events")
     assert found == [(D("2020-01-12"), "NoMaintenance", "Maintenance", 2)]
+
+
+def test_a_series_goes_on_while_each_event_follows_within_a_week(spark):
+    at = lambda i, start, kind="Delay", subsystem="2100": (i, "XY-ABC", start, subsystem, kind)
+    ev = events(
+        spark,
+        at(1, "2020-01-01 23:00:00"), at(2, "2020-01-07 01:00:00"), at(2, "2020-01-07 01:00:00"), at(3, "2020-01-07 01:00:00", "AircraftOnGround"), at(4, "2020-01-13 05:00:00"),
+        at(5, "2020-01-20 05:00:00"), at(6, "2020-01-21 05:00:00", "Inspection"), at(7, "2020-01-21 05:00:00", subsystem="2100 "), at(8, "2020-01-21 05:00:00", subsystem=None),
+        at(9, "2020-03-01 01:00:00", "Safety"), at(10, "2020-03-01 02:00:00", "Safety"),
+    )
+    T = dt.datetime.fromisoformat
+    found = rows(interruptions.chronic_defects(ev), "subsystem", "first_start", "last_start", "events", "grounded")
+    assert found == [("2100", T("2020-01-01 23:00:00"), T("2020-01-13 05:00:00"), 3, True), ("2100", T("2020-03-01 01:00:00"), T("2020-03-01 02:00:00"), 2, False)]
