@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from fleetwatch.plans import interruptions, matrix, requests, sensors, train, trends, utilization
+from fleetwatch.plans import interruptions, matrix, outcomes, requests, sensors, train, trends, utilization
 from tests.conftest import as_multiset, data_dir, duck
 
 CASES = [
@@ -27,6 +27,8 @@ CASES = [
     (interruptions.qualifying_interruptions, interruptions.QUALIFYING_INTERRUPTIONS_SQL),
     (interruptions.qualifying_near_misses, interruptions.QUALIFYING_NEAR_MISSES_SQL),
     (interruptions.horizon_marks, interruptions.HORIZON_MARKS_SQL),
+    (interruptions.chronic_defects, interruptions.CHRONIC_DEFECTS_SQL),
+    (outcomes.signal_before_interruption, outcomes.SIGNAL_BEFORE_INTERRUPTION_SQL),
     (interruptions.interruption_marks_per_aircraft, interruptions.INTERRUPTION_MARKS_PER_AIRCRAFT_SQL),
     (matrix.training_matrix, matrix.TRAINING_MATRIX_SQL),
     (matrix.training_matrix_one_row_per_key, matrix.TRAINING_MATRIX_ONE_ROW_PER_KEY_SQL),
