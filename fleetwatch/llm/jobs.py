@@ -50,7 +50,7 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = personal_data.find_personal_data(table(spark, tables_dir, "documents").select("doc_id", "text"))
     base = F.filter("spans", lambda s: s["base"])
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.aggregate(base, F.lit(0).cast("long"), _counter(k)).alias(f"n_{k}") for k in personal_data.KINDS]
+    counts = [F.aggregate(base, F.lit(0).cast("long"), _counter(k)).alias(f"n_{k}") for k in personal_data.BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
 
 
@@ -79,9 +79,10 @@ def piece_digests(documents: DataFrame, model_file: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of each document the source mix takes, and when training first reads it."""
+    """How many words of each document the source mix takes, in the order in which training first reads them; unread ones come first."""
     plan = mixture.plan_mix(table(spark, tables_dir, "documents"))
-    return plan.select("doc_id", "size", "source_size", "target", "taken", F.get("reads", F.lit(0))["position"].alias("first_position"))
+    found = plan.select("doc_id", "size", "source_size", "target", "taken", F.get("reads", F.lit(0))["position"].alias("first_position"))
+    return found.repartitionByRange("first_position", "doc_id").sortWithinPartitions("first_position", "doc_id")
 
 
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatch.llm.row_keys import distinct_ids, original_ids
+from fleetwatch.llm.shared_files import checkpointed
 
 WORD = "[^\\x20\\x09-\\x0D]+"
 _GAP = "[\\x20\\x09-\\x0D]*+"
@@ -80,7 +81,7 @@ def plan_mix(documents: DataFrame, amount: float = 1.5, most: float = 2.0, sched
     that repeat a doc_id are separate documents.
     """
     sized = documents.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-    sized = sized.withColumn("draw", F.xxhash64("doc_id", F.lit(seed))).withColumn("range", F.shiftright("draw", 52))
+    sized = checkpointed(sized).withColumn("draw", F.xxhash64("doc_id", F.lit(seed))).withColumn("range", F.shiftright("draw", 52))
     key = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))  # joins null sources too
     ranges = sized.groupBy("source", "range").agg(F.sum("size").alias("words"))
     before = F.sum("words").over(Window.partitionBy("source").orderBy("range")) - F.col("words")

@@ -1,28 +1,35 @@
 """Find personal data by weak supervision, with DataFrame operations alone.
 
-Patterns propose spans of four kinds: email, ip, card and phone. Four labelers
-vote on every span (yes, no, or no opinion):
+Patterns propose spans: email, ip, card and phone by base rules, wider forms of
+these four, and social security numbers, bank accounts and secrets such as
+access keys. Four labelers vote on every span (yes, no, or no opinion):
 
-* form: the value passes the checks of its kind (parts of an address, Luhn sum, number of digits);
-* gazetteer: a known top-level domain, calling code, card issuer or public network;
+* form: the value passes the checks of its kind (parts of an address, checksum, number of digits);
+* gazetteer: a known top-level domain, calling code, card issuer, public network or key prefix;
 * context: a cue word such as "mail", "call" or "card" stands shortly before it;
 * edges: it stands free, not inside a longer word or number.
 
 Expectation-maximisation over the counts of vote patterns, of which there are at
-most 81 for each kind, estimates how reliable each labeler is. Its
-probabilities train a logistic span classifier, which decides about spans
-outside the base rules. Spans that meet the base rules always stay.
+most 81 for each kind, estimates how reliable each labeler is. Its probabilities are the
+labels for the final classifier, naive Bayes over what a span looks like: its shape, its
+length, the word before it and the characters around it. The classifier decides about spans outside
+the base rules. Spans that meet the base rules always stay.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-KINDS = ("email", "ip", "card", "phone")
+from fleetwatch.llm.shared_files import checkpointed
+
+#: Kinds with base rules, and all kinds in the order of results.
+BASE_KINDS = ("email", "ip", "card", "phone")
+KINDS = (*BASE_KINDS, "ssn", "iban", "secret")
 LABELERS = ("form", "gazetteer", "context", "edges")
 
 # The look-behinds and possessive loops change no match; they keep long runs linear.
@@ -32,23 +39,46 @@ BASE = {
     "card": r"[0-9](?:[\x20-]?+[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Forms outside the base rules that people also use, with a plain string that each text with one contains.
+#: Prefixes by which services mark their keys and tokens, with what follows them.
+KEYS = "|".join((
+    "(?:AKIA|ASIA)[0-9A-Z]{16}(?![0-9A-Za-z])", "AIza[0-9A-Za-z_-]{35}", "gh[oprsu]_[0-9A-Za-z]{36,}+", "github_pat_[0-9A-Za-z_]{22,}+",
+    "glpat-[0-9A-Za-z_-]{20,}+", "npm_[0-9A-Za-z]{36}", "xox[abeoprs]-[0-9A-Za-z-]{10,}+", "[rs]k_(?:live|test)_[0-9A-Za-z]{10,}+", "sk-[0-9A-Za-z_-]{20,}+",
+    r"eyJ[0-9A-Za-z_-]{8,}+\.[0-9A-Za-z_-]{8,}+\.[0-9A-Za-z_-]{8,}+",
+))
+#: Forms outside the base rules that people also use.
 WIDER = {
-    "email": (r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?[\[(]at[\])] ?[A-Za-z0-9-]++(?:(?:\.| ?[\[(]dot[\])] ?)[A-Za-z0-9-]++)++", "at"),
-    "phone": (r"(?<![0-9+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9])", "-"),
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?[\[(]at[\])] ?[A-Za-z0-9-]++(?:(?:\.| ?[\[(]dot[\])] ?)[A-Za-z0-9-]++)++",
+    "ip": r"(?<![0-9A-Za-z:.])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![0-9A-Za-z:])",
+    "card": r"(?<![0-9.])[0-9]{4}([./])[0-9]{4}\1[0-9]{4}\1[0-9]{1,7}(?![0-9])",
+    "phone": r"(?<![0-9+.-])(?:(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}|00[1-9][0-9 ()-]{7,17}[0-9])(?![0-9])",
+    "ssn": r"(?<![0-9.-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
+    "iban": r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
+    "secret": rf"(?<![0-9A-Za-z_/+-])(?:{KEYS}|(?i:pass(?:word|wd|phrase)|pwd|(?:api|access|secret|private)[_ -]?key|(?:access|auth|api|bearer)[_ -]?token|client[_ -]?secret)[\"']?+ ?[:=] ?[\"']?+[^\s\"']{{8,}}+)"
+    "|-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
 }
 CUES = {
     "email": "mail|contact|write|reply",
     "ip": r"\bip\b|address|host|server|login",
     "card": "card|visa|credit|payment",
     "phone": r"phone|call|\btel|mobile|fax|contact",
+    "ssn": r"social|security|\bssn\b|tax",
+    "iban": r"iban|account|bank|transfer",
+    "secret": r"key|token|secret|password|credential|login",
 }
+#: What the gazetteer knows. For kinds that are not here it has no opinion.
 GAZETTEER = {
-    "email": r"(?i)\.(com|org|net|edu|gov|info|io|de|fr|es|uk|eu)$",
-    "ip": r"^(?!0|10\.|127\.|192\.168\.|22[4-9]|2[3-5][0-9])",
-    "card": r"^(4|5[1-5]|2[2-7]|3[47]|6(011|5))",
-    "phone": r"^\+(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])|^[(0-9]",
+    # generic top-level domains; all of two letters belong to countries
+    "email": r"(?i)(\.|dot[\])] ?)(com|org|net|edu|gov|mil|int|info|biz|name|pro|aero|asia|cat|coop|jobs|mobi|museum|post|tel|travel|app|dev|[a-z]{2})$",
+    # networks that are not reserved for private, local, test or multicast use
+    "ip": r"^(?!0+\.|10\.|127\.|100\.(6[4-9]|[7-9][0-9]|1[01][0-9]|12[0-7])\.|169\.254\.|172\.(1[6-9]|2[0-9]|3[01])\.|192\.(168|0\.[02]|88\.99)\.|198\.(1[89]|51\.100)\.|203\.0\.113\.|22[4-9]\.|2[3-5][0-9]\.)([0-9]+\.|[23][0-9A-Fa-f]{3}:)",
+    # first digits of the card networks
+    "card": r"^(4|5[0-8]|6[0-9]|2[2-7]|3[04-9])",
+    # assigned calling codes; numbers without one are national
+    "phone": r"^(\+|00)(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|21[1-368]|2[2-6][0-9]|29[0179]|3[57][0-9]|38[0-35-79]|42[013]|50[0-9]|59[0-9]|6[789][0-9]|8[05][0-9]|8[78][0-9]|9[679][0-9])|^[(1-9]",
+    "secret": f"^({KEYS}|-----BEGIN)",
 }
+#: The classifier looks at this many features of a span; the values of each fall into so many buckets.
+FEATURES, BUCKETS = 5, 256
 
 
 def _positions(sizes: Column) -> Column:
@@ -83,23 +113,43 @@ def _voter(kind: str, base: bool):
     return lambda m: _votes(kind, m, base)
 
 
+def _valid_account(value: Column) -> Column:
+    """Whether a bank account number, its first four characters put last, leaves 1 when divided by 97."""
+    plain = F.regexp_replace(value, " ", "")
+    turned = F.concat(F.substring(plain, 5, 40), F.left(plain, F.lit(4)))
+    number = lambda c: F.when(c.rlike("[0-9]"), F.ascii(c) - 48).otherwise(F.ascii(c) - 55)
+    step = lambda rest, c: (rest * F.when(c.rlike("[0-9]"), 10).otherwise(100) + number(c)) % 97
+    return F.aggregate(F.regexp_extract_all(turned, F.lit("."), F.lit(0)), F.lit(0), step) == 1
+
+
+def _features(kind: str, m: Column) -> Column:
+    """The bucket of each feature of a span. The first feature has one bucket only: how common true spans of the kind are."""
+    shape = F.regexp_replace(F.regexp_replace(m["value"], "\\p{L}+", "a"), "[0-9]", "9")
+    values = F.left(shape, F.lit(40)), F.length(m["value"]), F.regexp_extract(m["before"], "(\\p{L}+)[^\\p{L}]*$", 1), F.concat(F.right(m["before"], F.lit(1)), F.lit("_"), m["after"])
+    first = KINDS.index(kind) * FEATURES * BUCKETS
+    return F.array(F.lit(first), *((first + i * BUCKETS + F.pmod(F.xxhash64(v), F.lit(BUCKETS))).cast("int") for i, v in enumerate(values, 1)))
+
+
 def _votes(kind: str, m: Column, base: bool) -> Column:
-    """A span with its place and votes: 1 yes, 0 no, null no opinion."""
-    digits = F.regexp_replace(m["value"], "[^0-9]", "")
+    """A span with its place, votes (1 yes, 0 no, null no opinion) and features."""
+    digits = F.regexp_replace(F.regexp_replace(m["value"], "^00", ""), "[^0-9]", "") if kind == "phone" and not base else F.regexp_replace(m["value"], "[^0-9]", "")
     part = "0*(?:[0-9]{1,2}|1[0-9][0-9]|2[0-4][0-9]|25[0-5])"
     form = {
-        "email": F.lit(True),
-        "ip": m["value"].rlike(rf"^{part}\.{part}\.{part}\.{part}$"),
-        "card": F.length(digits).between(13, 19) & F.call_function("luhn_check", digits),
-        "phone": F.length(digits).between(9, 15),
-    }[kind]
+        "email": lambda: F.lit(True),
+        "ip": lambda: m["value"].rlike(rf"^{part}\.{part}\.{part}\.{part}$" if base else "[0-9].*:.*:.*:"),
+        "card": lambda: F.length(digits).between(13, 19) & F.call_function("luhn_check", digits),
+        "phone": lambda: F.length(digits).between(9, 15),
+        "ssn": lambda: m["value"].rlike("^(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)"),
+        "iban": lambda: _valid_account(m["value"]),
+        "secret": lambda: m["value"].rlike(f"^(?:{KEYS}|-----BEGIN)|[:=].*[0-9]"),
+    }[kind]()
     free = ~m["before"].rlike("[\\p{L}0-9]$") & ~m["after"].rlike("^[\\p{L}0-9]")
     bit = lambda c: c.cast("int")
     return F.struct(
         F.lit(kind).alias("kind"), m["start"].alias("start"), (m["start"] + F.length(m["value"])).alias("end"),
         (form if base else F.lit(False)).alias("base"),
-        bit(form).alias("form"), bit(m["value"].rlike(GAZETTEER[kind])).alias("gazetteer"),
-        F.when(m["before"].rlike(CUES[kind]), 1).alias("context"), bit(free).alias("edges"),
+        bit(form).alias("form"), (bit(m["value"].rlike(GAZETTEER[kind])) if kind in GAZETTEER else F.lit(None).cast("int")).alias("gazetteer"),
+        F.when(m["before"].rlike(CUES[kind]), 1).alias("context"), bit(free).alias("edges"), _features(kind, m).alias("features"),
     )
 
 
@@ -108,8 +158,8 @@ def with_candidates(documents: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     digit = text.rlike("[0-9]")
     may = {"email": F.contains(text, F.lit("@")), "ip": digit & F.contains(text, F.lit(".")), "card": text.rlike("[0-9][ -]?[0-9]"), "phone": F.contains(text, F.lit("+"))}
-    sources = [(f"__{k}", k, True, _matches(text, BASE[k], may[k])) for k in KINDS]
-    sources += [(f"__wider_{k}", k, False, _matches(text, p, F.contains(text, F.lit(s)) & (digit if k == "phone" else F.contains(text, F.lit("dot")) | F.contains(text, F.lit("(at)")) | F.contains(text, F.lit("[at]"))))) for k, (p, s) in WIDER.items()]
+    sources = [(f"__{k}", k, True, _matches(text, BASE[k], may[k])) for k in BASE_KINDS]
+    sources += [(f"__wider_{k}", k, False, _matches(text, p, text.rlike(p))) for k, p in WIDER.items()]
     found = documents.select("*", *(c.alias(n) for n, _, _, c in sources))
     parts = []
     for name, kind, base, _ in sorted(sources, key=lambda s: KINDS.index(s[1])):
@@ -117,7 +167,7 @@ def with_candidates(documents: DataFrame) -> DataFrame:
         before = _positions(F.transform(m, lambda x: x["gap"] + F.length(x["value"])))
         placed = F.transform(F.arrays_zip(m.alias("m"), before.alias("p")), lambda x: F.struct(x["m"]["value"].alias("value"), (x["p"] + x["m"]["gap"]).alias("start"), x["m"]["before"].alias("before"), x["m"]["after"].alias("after")))
         parts.append(F.when(F.size(m) > 0, F.transform(placed, _voter(kind, base))))
-    empty = F.array().cast("array<struct<kind:string,start:bigint,end:bigint,base:boolean,form:int,gazetteer:int,context:int,edges:int>>")
+    empty = F.array().cast("array<struct<kind:string,start:bigint,end:bigint,base:boolean,form:int,gazetteer:int,context:int,edges:int,features:array<int>>>")
     return found.withColumn("__candidates", F.concat(*(F.coalesce(p, empty) for p in parts))).drop(*(s[0] for s in sources))
 
 
@@ -151,22 +201,28 @@ def reliabilities(patterns: dict[tuple, int], rounds: int = 50) -> dict[tuple, f
     return truth
 
 
-def _features(pattern: tuple) -> list[float]:
-    return [1.0, *(float(pattern[0] == k) for k in KINDS), *(0.0 if v is None else 2.0 * v - 1 for v in pattern[1:])]
+def fit_classifier(documents: DataFrame) -> list[float]:
+    """The weight of each bucket of each feature: how much it raises the log odds that a span is personal data.
 
-
-def fit_classifier(patterns: dict[tuple, int], steps: int = 400, rate: float = 0.5) -> list[float]:
-    """Weights of a logistic classifier of kind and votes, fitted to the estimated probabilities."""
-    truth = reliabilities(patterns)
-    total = sum(patterns.values()) or 1
-    weights = [0.0] * (1 + len(KINDS) + len(LABELERS))
-    for _ in range(steps):
-        slope = [0.01 * w for w in weights]
-        for p, n in patterns.items():
-            x = _features(p)
-            miss = 1 / (1 + math.exp(-sum(w * v for w, v in zip(weights, x)))) - truth[p]
-            slope = [s + n / total * miss * v for s, v in zip(slope, x)]
-        weights = [w - rate * s for w, s in zip(weights, slope)]
+    Learns from the spans of all documents. They are counted by votes and features first, then by votes and bucket,
+    so that no text is read twice and only counts reach the driver.
+    """
+    votes = ["kind", *LABELERS]
+    spans = with_candidates(documents.select("text")).select(F.explode("__candidates").alias("c"))
+    alike = checkpointed(spans.groupBy(*(F.col("c")[v].alias(v) for v in (*votes, "features"))).count())
+    counted = alike.select(*votes, "count", F.explode("features").alias("bucket")).groupBy(*votes, "bucket").agg(F.sum("count").alias("count"))
+    priors = {KINDS.index(k) * FEATURES * BUCKETS for k in KINDS}
+    patterns = {tuple(r[v] for v in votes): r["count"] for r in counted.where(F.col("bucket").isin(priors)).collect()}
+    truth = {"".join("-" if v is None else str(v) for v in p): share for p, share in reliabilities(patterns).items()}
+    share = F.from_json(F.lit(json.dumps(truth)), "map<string,double>")[F.concat(*(F.coalesce(F.col(v).cast("string"), F.lit("-")) for v in votes))]
+    sums = {r["bucket"]: (r["true"], r["all"]) for r in counted.groupBy("bucket").agg(F.sum(share * F.col("count")).alias("true"), F.sum("count").alias("all")).collect()}
+    odds = lambda p: math.log(p / (1 - p))
+    weights = [0.0] * (len(KINDS) * FEATURES * BUCKETS)
+    for bucket, (true, number) in sums.items():
+        prior = bucket - bucket % (FEATURES * BUCKETS)
+        usual = (sums[prior][0] + 1) / (sums[prior][1] + 2)
+        # rare values say little: each counts as if seen ten times more among usual spans
+        weights[bucket] = odds(usual) if bucket == prior else odds((true + 10 * usual) / (number + 10)) - odds(usual)
     return weights
 
 
@@ -177,16 +233,10 @@ def find_personal_data(documents: DataFrame, least: float = 0.5) -> DataFrame:
     is added where the classifier gives it ``least`` probability, its form holds, and no base
     span of its kind overlaps it. Null and empty texts have no spans. Other columns stay, but for one named spans.
     """
-    votes = ["kind", *LABELERS]
-    counted = with_candidates(documents.select("text")).select(F.explode("__candidates").alias("c")).groupBy(*(F.col("c")[v].alias(v) for v in votes)).count().collect()
-    weights = fit_classifier({tuple(r[v] for v in votes): r["count"] for r in counted})
+    weights = F.split(F.lit(",".join(f"{w:.3f}" for w in fit_classifier(documents))), ",").cast("array<double>")
 
     def accepted(c: Column) -> Column:
-        score = F.lit(weights[0])
-        for k, w in zip(KINDS, weights[1:]):
-            score = score + F.when(c["kind"] == k, w).otherwise(0.0)
-        for v, w in zip(LABELERS, weights[1 + len(KINDS):]):
-            score = score + F.coalesce((2 * c[v] - 1) * w, F.lit(0.0))
+        score = F.aggregate(c["features"], F.lit(0.0), lambda total, bucket: total + F.get(weights, bucket))
         return (score >= math.log(least / (1 - least))) & (c["form"] == 1)
 
     slim = lambda c: F.struct(c["kind"].alias("kind"), c["start"].alias("start"), c["end"].alias("end"), c["base"].alias("base"))
