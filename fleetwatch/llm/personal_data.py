@@ -18,8 +18,10 @@ the base rules. Spans that meet the base rules always stay.
 
 from __future__ import annotations
 
+import functools
 import json
 import math
+import operator
 from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
@@ -49,13 +51,17 @@ KEYS = "|".join((
 WIDER = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?[\[(]at[\])] ?[A-Za-z0-9-]++(?:(?:\.| ?[\[(]dot[\])] ?)[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9A-Za-z:.])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![0-9A-Za-z:])",
-    "card": r"(?<![0-9.])[0-9]{4}([./])[0-9]{4}\1[0-9]{4}\1[0-9]{1,7}(?![0-9])",
-    "phone": r"(?<![0-9+.-])(?:(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}|00[1-9][0-9 ()-]{7,17}[0-9])(?![0-9])",
+    "phone": r"(?<![0-9+.-])(?:(?:\([0-9]{3}\) ?|[0-9]{3}-)[0-9]{3}-[0-9]{4}|00[1-9][0-9 ()-]{7,17}[0-9])(?![0-9])",
     "ssn": r"(?<![0-9.-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "iban": r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
     "secret": rf"(?<![0-9A-Za-z_/+-])(?:{KEYS}|(?i:pass(?:word|wd|phrase)|pwd|(?:api|access|secret|private)[_ -]?key|(?:access|auth|api|bearer)[_ -]?token|client[_ -]?secret)[\"']?+ ?[:=] ?[\"']?+[^\s\"']{{8,}}+)"
     "|-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
 }
+#: Of these strings each text with a wider form contains one; looking for them is faster than the pattern.
+SIGNS = {
+    "email": ("at)", "at]"), "ip": (":",), "phone": ("-", "00"), "ssn": ("-",), "iban": ("",),
+    "secret": ("AKIA", "ASIA", "AIza", "eyJ", "_", "-", ":", "="),
+}
 CUES = {
     "email": "mail|contact|write|reply",
     "ip": r"\bip\b|address|host|server|login",
@@ -159,7 +165,9 @@ def with_candidates(documents: DataFrame) -> DataFrame:
     digit = text.rlike("[0-9]")
     may = {"email": F.contains(text, F.lit("@")), "ip": digit & F.contains(text, F.lit(".")), "card": text.rlike("[0-9][ -]?[0-9]"), "phone": F.contains(text, F.lit("+"))}
     sources = [(f"__{k}", k, True, _matches(text, BASE[k], may[k])) for k in BASE_KINDS]
-    sources += [(f"__wider_{k}", k, False, _matches(text, p, text.rlike(p))) for k, p in WIDER.items()]
+    signs = lambda kind: functools.reduce(operator.or_, (F.contains(text, F.lit(sign)) for sign in SIGNS[kind]))
+    more = {"email": F.lit(True), "ip": text.rlike(":[0-9A-Fa-f]{0,4}:")}
+    sources += [(f"__wider_{k}", k, False, _matches(text, p, signs(k) & more.get(k, digit) & text.rlike(p))) for k, p in WIDER.items()]
     found = documents.select("*", *(c.alias(n) for n, _, _, c in sources))
     parts = []
     for name, kind, base, _ in sorted(sources, key=lambda s: KINDS.index(s[1])):
@@ -208,7 +216,8 @@ def fit_classifier(documents: DataFrame) -> list[float]:
     so that no text is read twice and only counts reach the driver.
     """
     votes = ["kind", *LABELERS]
-    spans = with_candidates(documents.select("text")).select(F.explode("__candidates").alias("c"))
+    # an inner explode would add a filter that finds all candidates a second time
+    spans = with_candidates(documents.select("text")).select(F.explode_outer("__candidates").alias("c")).where("c is not null")
     alike = checkpointed(spans.groupBy(*(F.col("c")[v].alias(v) for v in (*votes, "features"))).count())
     counted = alike.select(*votes, "count", F.explode("features").alias("bucket")).groupBy(*votes, "bucket").agg(F.sum("count").alias("count"))
     priors = {KINDS.index(k) * FEATURES * BUCKETS for k in KINDS}
