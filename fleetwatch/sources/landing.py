@@ -1,9 +1,12 @@
-"""Sensor files as they land on storage: one row per file with its whole text."""
+"""Sensor files as they land on storage: one row per file with its whole text.
+
+A landing folder may hold millions of small files. Tasks list it, and tasks read
+the files; the driver learns only how many there are.
+"""
 
 from __future__ import annotations
 
 import posixpath
-import re
 from collections.abc import Iterator
 from datetime import datetime
 
@@ -12,6 +15,14 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwatch.settings import shared_dir
+
+#: What one task reads at most, about: files, and bytes.
+FILES_PER_TASK = 20_000
+BYTES_PER_TASK = 128 << 20
+#: Bytes of text that a task hands on at once.
+BYTES_AT_ONCE = 8 << 20
+
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read every file below ``folder`` (subfolders included) as ``path, content, arrived_at``.
@@ -23,61 +34,81 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     landed, as wall-clock time of the session time zone. Hidden files and folders,
     whose names begin with a dot or an underscore, are left out.
     """
-    root = folder.rstrip("/")
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select("path", "modificationTime", "content")
-    )
-    # the binaryFile path is a URI; keep what follows the landing root
-    rel = F.regexp_extract("path", r"^.*?" + _root_marker(root) + r"/(.*)$", 1)
-    with_text = files.select(
-        F.url_decode(rel).alias("path"),
-        F.decode("content", "UTF-8").alias("content"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
-    )
-    return with_text.unionByName(empty_files(spark, root))
-
-
-def empty_files(spark: SparkSession, folder: str, folders_here: int = 64) -> DataFrame:
-    """The zero-byte files below ``folder``, which Spark's file sources leave out, in the same columns.
-
-    The upper levels are listed here until they have ``folders_here`` subfolders; each of these
-    is then listed in a task.
+    uri = _uri(folder)
+    files = list_files(spark, folder)
+    found = files.agg(F.count("*").alias("n"), F.coalesce(F.sum("size"), F.lit(0)).alias("bytes")).first()
+    tasks = max(min(found.n, spark.sparkContext.defaultParallelism), found.n // FILES_PER_TASK, found.bytes // BYTES_PER_TASK, 1)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            first, contents, held = 0, [], 0
+            for path in batch.column("path").to_pylist():
+                with store.open_input_stream(posixpath.join(root, path), compression=None) as file:
+                    contents.append(file.read())
+                held += len(contents[-1])
+                if held >= BYTES_AT_ONCE or first + len(contents) == batch.num_rows:
+                    part = batch.slice(first, len(contents))
+                    yield pa.RecordBatch.from_arrays([part.column("path"), pa.array(contents, pa.binary()), part.column("landed")], ["path", "content", "landed"])
+                    first, contents, held = first + len(contents), [], 0
+
+    texts = files.select("path", "landed").repartition(tasks).mapInArrow(read, "path string, content binary, landed timestamp")
+    return texts.select("path", F.decode("content", "UTF-8").alias("content"), F.col("landed").cast("timestamp_ntz").alias("arrived_at"))
+
+
+def list_files(spark: SparkSession, folder: str, folders_apart: int = 64) -> DataFrame:
+    """``path, size, landed`` of every file below ``folder``, as of now: the list is kept in the shared folder.
+
+    Level after level is listed, each folder in a task, until a level has ``folders_apart``
+    folders; each of these is then listed with all that lies below.
     """
-    uri = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
-    empty, folders = _list(uri, [""])
-    while 0 < len(folders) < folders_here:
-        more, folders = _list(uri, folders)
-        empty += more
-    found = spark.createDataFrame(empty, "path string, landed timestamp")
-    if folders:
+    uri = _uri(folder)
+    shared_dir(spark)  # sets the folder where a local session has none
+    files, level, n = None, spark.createDataFrame([("",)], "path string"), 1
+    while n:
+        listed = level.repartition(min(n, 1000)).mapInArrow(_lister(uri, n >= folders_apart), "path string, size long, landed timestamp").checkpoint()
+        found = listed.where("size is not null")
+        files = found if files is None else files.unionAll(found)
+        level = listed.where("size is null").select("path")
+        n = level.count()
+    return files
+
+
+def _lister(uri: str, with_all_below: bool):
+    """Lists folders: their files, and their subfolders without a size, or all files below."""
 
-        def below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                paths, _ = _list(uri, batch.column("folder").to_pylist(), recursive=True)
-                yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in paths], pa.string()), pa.array([t for _, t in paths], pa.timestamp("us", "UTC"))], ["path", "landed"])
+    def rows(entries: list[tuple[str, int | None, datetime]]) -> pa.RecordBatch:
+        columns = zip(*entries) if entries else ([], [], [])
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.timestamp("us", "UTC")))], ["path", "size", "landed"])
 
-        listed = spark.createDataFrame([(f,) for f in folders], "folder string").repartition(len(folders))
-        found = found.unionAll(listed.mapInArrow(below, "path string, landed timestamp"))
-    return found.select("path", F.lit("").alias("content"), F.col("landed").cast("timestamp_ntz").alias("arrived_at"))
+    def below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            folders = batch.column("path").to_pylist()
+            while folders:
+                at = folders.pop()
+                entries = [(posixpath.join(at, e.base_name), e) for e in store.get_file_info(fs.FileSelector(posixpath.join(root, at))) if _visible(e.base_name)]
+                subfolders = [path for path, e in entries if e.type == fs.FileType.Directory]
+                yield rows([(path, e.size, e.mtime) for path, e in entries if e.is_file])
+                if with_all_below:
+                    folders += subfolders
+                else:
+                    yield rows([(path, None, None) for path in subfolders])
 
+    return below
 
-def _list(uri: str, folders: list[str], recursive: bool = False) -> tuple[list[tuple[str, datetime]], list[str]]:
-    """Empty files in ``folders`` with their times, and the subfolders; all relative to ``uri``."""
-    store, root = fs.FileSystem.from_uri(uri)
-    entries = [e for f in folders for e in store.get_file_info(fs.FileSelector(posixpath.join(root, f), recursive=recursive))]
-    named = [(posixpath.relpath(e.path, root), e) for e in entries]
-    named = [(path, e) for path, e in named if all(map(_visible, path.split("/")))]
-    return [(path, e.mtime) for path, e in named if e.is_file and e.size == 0], [path for path, e in named if e.type == fs.FileType.Directory]
+
+def empty_files(spark: SparkSession, folder: str, folders_apart: int = 64) -> DataFrame:
+    """The zero-byte files below ``folder`` in the columns of :func:`read_landing_folder`."""
+    empty = list_files(spark, folder, folders_apart).where("size = 0")
+    return empty.select("path", F.lit("").alias("content"), F.col("landed").cast("timestamp_ntz").alias("arrived_at"))
+
+
+def _uri(folder: str) -> str:
+    folder = folder.rstrip("/")
+    return folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
 
 
 def _visible(name: str) -> bool:
     """Whether Spark's file sources read a file or folder of this name."""
     return not (name.startswith(".") or (name.startswith("_") and "=" not in name) or name.endswith("._COPYING_"))
-
-
-def _root_marker(root: str) -> str:
-    """Regex matching the landing root inside a file URI."""
-    return re.escape(root.split("://", 1)[-1].lstrip("/").removeprefix("file:").lstrip("/"))

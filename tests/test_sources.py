@@ -49,6 +49,23 @@ def test_empty_files_are_found_at_every_level(spark, tmp_path, folders_here):
     assert {r.path for r in landing.empty_files(spark, str(tmp_path), folders_here).collect()} == set(visible)
 
 
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_path):
+    for i in range(40 * spark.sparkContext.defaultParallelism):
+        (tmp_path / f"{i % 3}").mkdir(exist_ok=True)
+        (tmp_path / f"{i % 3}" / f"{i}+1.csv").write_text(str(i))
+    read = landing.read_landing_folder(spark, str(tmp_path))
+    assert read.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert sorted((r.path, r.content) for r in read.collect()) == sorted((f"{i % 3}/{i}+1.csv", str(i)) for i in range(40 * spark.sparkContext.defaultParallelism))
+
+
+def test_the_files_of_a_landing_folder_are_listed_in_tasks(spark, tmp_path, monkeypatch):
+    (tmp_path / "a/b").mkdir(parents=True)
+    (tmp_path / "a/b/full.csv").write_text("x")
+    (tmp_path / "a/empty.csv").touch()
+    monkeypatch.setattr(landing.fs, "FileSystem", None)  # in this process only
+    assert {(r.path, r.size) for r in landing.list_files(spark, str(tmp_path)).collect()} == {("a/b/full.csv", 1), ("a/empty.csv", 0)}
+
+
 def test_the_matrix_from_a_landing_folder(spark, tmp_path):
     tables, root = tmp_path / "tables", tmp_path / "landing"
     utilization(spark, ("XY-ABC", "2020-01-08", 2.5, 2, 10), ("XY-ABC", "2020-01-09", None, 1, 3)).write.parquet(f"{tables}/aircraft_utilization.parquet")
