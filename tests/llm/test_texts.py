@@ -9,10 +9,11 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fleetwatch.llm import language_model, mixture, personal_data, pieces, repeats, similar_sets, token_files, toxicity
+from fleetwatch.llm import id_filter, language_model, mixture, personal_data, pieces, repeats, similar_sets, token_files, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, hash string, place int, component string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -126,6 +127,32 @@ def test_similar_documents_equal_all_pairs(corpus, nothing, monkeypatch, block):
     assert kept.columns == corpus.columns and {r.doc_id for r in kept.collect()} == {i for i, g in enumerate(group) if i == g}
 
 
+def test_first_n_grams_of_unrelated_documents_differ_where_counters_are_crowded(spark, monkeypatch):
+    """In a large corpus each counter holds many n-grams; their words still tell rare ones from common ones."""
+    monkeypatch.setattr(similar_sets, "COUNTERS", 1 << 9)
+    monkeypatch.setattr(similar_sets, "WORD_COUNTERS", 1 << 12)
+    rng = random.Random(3)
+    texts = [" ".join(f"w{i}x{j}" if j % 5 == 0 else rng.choice("abc") for j in range(200)) for i in range(30)]
+    order = similar_sets._order(documents(spark, texts), 4)
+    sets = list(similar_sets._sets(pa.array(texts), 4, *order))
+    firsts = [g for s in sets for g in s[: len(s) * 15 // 100].tolist()]
+    assert len(set(g for s in sets for g in s.tolist())) < sum(map(len, sets))  # they do share common n-grams
+    assert len(set(firsts)) == len(firsts)
+
+
+def test_rows_are_found_by_id_with_few_others(spark, monkeypatch):
+    table = spark.range(-20000, 20000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
+    ids = spark.range(-300, 19000, 7)
+    wanted = {r.id for r in ids.collect()}
+    possible = {r.doc_id for r in id_filter.possible_rows(table, "doc_id", ids).collect()}
+    assert wanted <= possible and len(possible) < len(wanted) + 20
+    for bits in (id_filter.BITS, 1 << 5):  # with a crowded map too
+        monkeypatch.setattr(id_filter, "BITS", bits)
+        left = [r.doc_id for r in id_filter.rows_without(table, "doc_id", ids).collect()]
+        assert sorted(left) == sorted(set(range(-20000, 20000)) - wanted)
+    assert id_filter.rows_without(table, "doc_id", ids.limit(0)).count() == 40000
+
+
 def test_language_model_prefers_what_it_has_read(corpus, nothing):
     model = language_model.train(corpus.where("doc_id % 2 = 0"))
     tokens = [[*WORD.findall(re.sub("[A-Z]", lambda m: m.group().lower(), t or "")), None] for t in odd_texts()]
