@@ -36,6 +36,11 @@ def _code(log: np.ndarray) -> np.ndarray:
     return np.clip(np.round(-log * STEPS), 0, 65535).astype(np.uint16)
 
 
+_EACH_BYTE, _TOP_BITS = np.uint64(0x0101010101010101), np.uint64(0x8080808080808080)
+#: Where the first, second and further ones of each byte value are.
+_ONE_OF_BYTE = np.array([([k for k in range(8) if byte >> k & 1] + [0] * 8)[:8] for byte in range(256)])
+
+
 class Monotone:
     """A monotone sequence of whole numbers in Elias-Fano coding: the low byte of each value as it is, and a bit
     vector with a one for each value after as many zeros as the rest of the value says."""
@@ -52,16 +57,30 @@ class Monotone:
         return {"low": values.astype(np.uint8), "high": high, "ranks": np.append(0, np.cumsum(np.bitwise_count(high), dtype=np.int64))}
 
     def __getitem__(self, i: np.ndarray) -> np.ndarray:
-        word = np.searchsorted(self.ranks, i, "right") - 1
-        left, bits, place = i - self.ranks[word], self.high[word], np.zeros(len(i), np.int64)
-        for width in (32, 16, 8, 4, 2, 1):
-            count = np.bitwise_count(bits & np.uint64((1 << width) - 1))
-            above = left >= count
-            left = left - np.where(above, count, 0)
-            place += np.where(above, width, 0)
-            bits = np.where(above, bits >> np.uint64(width), bits)
+        return self._value(i, *self._place(i))
+
+    def pairs(self, i: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values at ``i`` and at ``i + 1``: the next one of the bit vector is mostly in the same 64 bits."""
+        word, place = self._place(i)
+        rest = self.high[word] & ~((np.uint64(2) << place.astype(np.uint64)) - np.uint64(1))
+        after = self._value(i + 1, word, np.bitwise_count((rest & -rest) - np.uint64(1)))
+        beyond = np.flatnonzero(rest == 0)
+        after[beyond] = self[i[beyond] + 1]
+        return self._value(i, word, place), after
+
+    def _value(self, i: np.ndarray, word: np.ndarray, place: np.ndarray) -> np.ndarray:
         return (word * 64 + place - i << 8) + self.low[i]
 
+    def _place(self, i: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which 64 bits hold the one of each value, and where in them."""
+        word = np.searchsorted(self.ranks, i, "right") - 1
+        left, bits = (i - self.ranks[word]).astype(np.uint64), self.high[word]
+        # ones up to and with each byte, in that byte
+        ones = np.bitwise_count(bits.view(np.uint8)).view(np.uint64) * _EACH_BYTE
+        byte = np.bitwise_count(((left * _EACH_BYTE | _TOP_BITS) - ones) & _TOP_BITS).astype(np.uint64) * np.uint64(8)
+        left -= (ones << np.uint64(8)) >> byte & np.uint64(255)
+        return word, byte.astype(np.int64) + _ONE_OF_BYTE[bits >> byte & np.uint64(255), left]
+
 
 @dataclass(frozen=True)
 class Level:
@@ -116,6 +135,20 @@ def find_words(model: Model, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return ids[which], counts[which]
 
 
+def _first_not_less(values: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where in ``low`` to ``high`` of the values, sorted there, the first one is that is not below the wanted one."""
+    found, which = low.copy(), np.flatnonzero(low < high)
+    low, high, wanted = low[which], high[which], wanted[which]
+    while len(which):
+        middle = low + high >> 1
+        less = values[middle] < wanted
+        low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
+        open_ = low < high
+        found[which] = low
+        which, low, high, wanted = which[open_], low[open_], high[open_], wanted[open_]
+    return found
+
+
 def find_entries(model: Model, level: Level, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Entry of each word after its context (-1 if none), its log probability, and the context's log backoff weight."""
     entry, log, weight = np.full(len(word), -1), np.zeros(len(word)), np.zeros(len(word))
@@ -127,21 +160,16 @@ def find_entries(model: Model, level: Level, context: np.ndarray, word: np.ndarr
     for k, part in _runs(contexts, [s[1] for s in level.shards]) if level.shards else ():
         name, first_context, first_entry = level.shards[k]
         pointers, followers, codes, backoff = _shard(model.folder, name)
-        own = contexts[part] - first_context
-        low, end = pointers[own], pointers[own + 1]
-        high, wanted = end.copy(), words[part]
-        weights[part] = backoff[own] / -STEPS
-        open_ = np.flatnonzero(low < high)
-        while len(open_):
-            middle = low[open_] + high[open_] >> 1
-            less = followers[middle] < wanted[open_]
-            low[open_[less]] = middle[less] + 1
-            high[open_[~less]] = middle[~less]
-            open_ = open_[low[open_] < high[open_]]
-        hit = np.flatnonzero(low < end)
-        hit = hit[followers[low[hit]] == wanted[hit]]
-        found[np.arange(part.start, part.stop)[hit]] = low[hit] + first_entry
-        logs[np.arange(part.start, part.stop)[hit]] = codes[low[hit]] / -STEPS
+        own, wanted = contexts[part] - first_context, words[part]
+        new = np.append(True, own[1:] != own[:-1])
+        own, same = own[new], np.cumsum(new) - 1
+        low, end = (x[same] for x in pointers.pairs(own))
+        weights[part] = (backoff[own] / -STEPS)[same]
+        at = _first_not_less(followers, low, end, wanted)
+        hit = np.flatnonzero(at < end)
+        hit = hit[followers[at[hit]] == wanted[hit]]
+        found[part.start + hit] = at[hit] + first_entry
+        logs[part.start + hit] = codes[at[hit]] / -STEPS
     entry[asked], log[asked], weight[asked] = found[which], logs[which], weights[which]
     return entry, log, weight
 
@@ -175,9 +203,12 @@ def _values(planes: bytes, dtype) -> np.ndarray:
     return np.frombuffer(planes, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T.copy().view(dtype).ravel()
 
 
-def _add_up(keys: np.ndarray, counts: np.ndarray, *same: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct keys in order with the sums of their counts; ``same`` is equal for equal keys."""
-    order = np.argsort(keys, kind="stable")
+def _add_up(keys: np.ndarray, counts: np.ndarray, *same: np.ndarray, runs: bool = False) -> tuple[np.ndarray, ...]:
+    """Distinct keys in order with the sums of their counts; ``same`` is equal for equal keys.
+
+    ``runs`` says that the keys are sorted parts one after another, which the stable sort merges.
+    """
+    order = np.argsort(keys, kind="stable" if runs else None)
     keys = keys[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
     return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts, *(x[order][first] for x in same)
@@ -193,7 +224,7 @@ def _count(texts: DataFrame, sequences, n_shards: int, shard_of, build, result:
         held: list[tuple[np.ndarray, ...]] = []
 
         def flush():
-            keys, counts, codes = _add_up(*(np.concatenate(x) for x in zip(*held)))
+            keys, counts, codes = _add_up(*(np.concatenate(x) for x in zip(*held)), runs=True)
             held.clear()
             shards = shard_of(keys)
             cut = np.searchsorted(shards, np.arange(n_shards + 1)).tolist()
@@ -217,7 +248,7 @@ def _count(texts: DataFrame, sequences, n_shards: int, shard_of, build, result:
             for s, k, c, o in zip(*(x.to_pylist() for x in batch.columns)):
                 shards.setdefault(s, []).append((np.cumsum(_values(k, "<u8"), dtype=np.uint64), _values(c, "<u4").astype(np.int64), _values(o, "<u2")))
         for s in sorted(shards):
-            row = build(s, *_add_up(*(np.concatenate(x) for x in zip(*shards.pop(s)))))
+            row = build(s, *_add_up(*(np.concatenate(x) for x in zip(*shards.pop(s))), runs=True))
             yield pa.RecordBatch.from_pylist([row])
 
     counted = texts.mapInArrow(count, "shard int, keys binary, counts binary, codes binary")

@@ -166,6 +166,16 @@ def test_language_model_prefers_what_it_has_read(corpus, nothing):
     assert empty.where("n_known > 0").count() == 0
 
 
+def test_monotone_sequences_give_neighbours_together():
+    steps = np.random.default_rng(5).choice([0, 1, 70, 40_000], 5_000, p=[0.6, 0.2, 0.15, 0.05])
+    values = np.cumsum(steps)
+    coded = language_model.Monotone(**language_model.Monotone.encode(values))
+    assert coded[np.arange(len(values))].tolist() == values.tolist()
+    here, after = coded.pairs(np.arange(len(values) - 1))
+    assert here.tolist() == values[:-1].tolist()
+    assert after.tolist() == values[1:].tolist()
+
+
 def test_language_model_followers_sum_to_one(corpus):
     model = language_model.train(corpus)
     _, counts = language_model._word_shard(model.folder, model.words[0][0])
